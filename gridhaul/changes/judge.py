@@ -1,0 +1,138 @@
+"""Decide the outcome of every request in a batch.
+
+The result equals running the requests one at a time, yet all of them are judged in parallel:
+
+1. Joins put the snapshot's facts beside each request, and each request is judged on those.
+2. The accepted requests post their effects to the journal, and a window over each account tells
+   every request what the requests before it changed.
+3. The requests that were judged on outdated facts are judged again, and step 2 repeats.
+
+A request depends only on earlier ones, so each pass settles at least the earliest wrong outcome,
+and the only state in which no reading is outdated is the sequential one. The number of passes is
+the length of the longest chain in which one corrected outcome overturns the next. Chains within
+one van cost no passes, because a van's requests are judged together as one ``unit``.
+"""
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count, groupby
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridhaul.changes import journal
+from gridhaul.changes.facts import Fact, Record, with_opening_values
+from gridhaul.changes.intake import is_valid
+from gridhaul.changes.operations import Operation, by_operation, first_that_holds, is_one_of
+from gridhaul.changes.van_state import with_van_state
+from gridhaul.network import Network
+from gridhaul.operators.joins import broadcast_if_few, union_all
+from gridhaul.operators.timeline import Timeline
+from gridhaul.runtime import concurrently, saved_counting
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Lane:
+    """The requests about vans, or all the others, stored beside the snapshot's facts."""
+
+    operations: Sequence[Operation]
+    requests: DataFrame
+    size: int
+
+    @property
+    def on_vans(self) -> bool:
+        return self.operations[0].on_van
+
+
+def judge_alone(network: Network, requests: DataFrame, operations: Sequence[Operation]) -> DataFrame:
+    """Each request's outcome if it were the only one."""
+    return union_all(
+        _with_outcome(_with_helpers(_beside_facts(network, requests, family, ()), family), family).select(
+            "seq", "op", "outcome"
+        )
+        for family in _families(operations)
+    )
+
+
+def prepare(
+    network: Network, requests: DataFrame, operations: Sequence[Operation], keep: Sequence[str]
+) -> list[Lane]:
+    """Drop redelivered copies, validate the arguments and look up the snapshot's facts, all once."""
+
+    def lane(members: Sequence[Operation]) -> Lane:
+        unit = "if(valid, xxhash64(id, tag), turn)" if members[0].on_van else "turn"
+        parts = (_beside_facts(network, requests, family, ["turn", *keep]) for family in _families(members))
+        return Lane(members, *saved_counting(union_all(parts).withColumn("unit", F.expr(unit))))
+
+    groups = [list(members) for _, members in groupby(operations, lambda operation: operation.on_van)]
+    return concurrently(requests.sparkSession, lane, groups)
+
+
+def settle(lanes: Sequence[Lane], timeline: Timeline) -> list[DataFrame]:
+    """Per lane, every request with its ``outcome`` and the facts as it found them."""
+    operations = [operation for lane in lanes for operation in lane.operations]
+    contested = journal.contested_facts(operations)
+
+    def judged(lane: Lane, requests: DataFrame, readings: DataFrame | None) -> DataFrame:
+        if readings is None:
+            requests = requests.withColumn("readings", F.expr(journal.NO_READINGS))
+        else:
+            requests = journal.with_readings(requests, readings, contested)
+        requests = _with_helpers(requests, lane.operations)
+        if lane.on_vans:
+            requests = with_van_state(requests, lane.operations)
+        return _with_outcome(requests, lane.operations)
+
+    def entries(lane: Lane, requests: DataFrame, readings: DataFrame | None) -> DataFrame:
+        return journal.entries_of(judged(lane, requests, readings), lane.operations, contested)
+
+    readings = None
+    if contested:
+        book = journal.reread(union_all(entries(lane, lane.requests, None) for lane in lanes), timeline)
+        for number in () if _first_claim_wins(operations, contested) else count(1):
+            book, stale = saved_counting(book, "stale")
+            _log.info("pass %d left %d outdated readings", number, stale)
+            if not stale:
+                break
+            units = broadcast_if_few(book.where("stale").select("unit"), stale)
+            readings = journal.readings_by_turn(book.join(units, "unit", "left_semi"))
+            redone = [entries(lane, lane.requests.join(units, "unit", "left_semi"), readings) for lane in lanes]
+            kept = book.join(units, "unit", "left_anti").drop("stale")
+            book = journal.reread(union_all([kept, *redone]), timeline)
+        readings = journal.readings_by_turn(book)
+    return [judged(lane, lane.requests, readings).drop("readings", "unit", "valid") for lane in lanes]
+
+
+def _first_claim_wins(operations: Sequence[Operation], contested: Sequence[Fact]) -> bool:
+    """Whether one reading of the journal is already exact.
+
+    When a single operation competes for a single record, the earliest request that passes on the
+    snapshot is right, and what the later ones post only repeats its effect.
+    """
+    return len(operations) == 1 and len(contested) == 1 and isinstance(contested[0], Record)
+
+
+def _families(operations: Sequence[Operation]) -> list[list[Operation]]:
+    return [list(members) for _, members in groupby(operations, lambda operation: operation.family)]
+
+
+def _beside_facts(
+    network: Network, requests: DataFrame, family: Sequence[Operation], keep: Sequence[str]
+) -> DataFrame:
+    arguments = dict.fromkeys(name for operation in family for name in operation.arguments)
+    facts = dict.fromkeys(fact for operation in family for fact in operation.consults)
+    unique = requests.where(is_one_of(family)).selectExpr("seq", "op", *keep, *arguments).distinct()
+    return with_opening_values(unique.selectExpr("*", f"{is_valid(family)} as valid"), network, facts)
+
+
+def _with_helpers(requests: DataFrame, operations: Sequence[Operation]) -> DataFrame:
+    helpers = [f"{value} as {name}" for operation in operations for name, value in operation.derives.items()]
+    return requests.selectExpr("*", *helpers) if helpers else requests
+
+
+def _with_outcome(requests: DataFrame, operations: Sequence[Operation]) -> DataFrame:
+    verdicts = {operation.name: first_that_holds(operation.refusals, "'accepted'") for operation in operations}
+    return requests.selectExpr("*", f"if(valid, {by_operation(verdicts)}, 'invalid_input') as outcome")
