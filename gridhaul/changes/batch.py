@@ -1,17 +1,16 @@
 """Apply or preview a batch of requests."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.changes import judge
-from gridhaul.changes.effects import changed_tables
+from gridhaul.changes.effects import network_after
 from gridhaul.changes.ledger import Ledger
-from gridhaul.changes.operations import Operation, is_one_of, named
+from gridhaul.changes.operations import Operation, is_one_of, named, written_by
 from gridhaul.network import Network
 from gridhaul.operators.joins import broadcast_if_few, union_all
 from gridhaul.operators.timeline import Timeline, cut_points, in_turn
@@ -27,25 +26,26 @@ class Applied:
 
     Attributes:
         before: The network to which the batch was applied.
+        after: The network that it left.
         ledger: The judged requests with what each one found.
         outcomes: ``seq``, ``op``, any kept columns and ``outcome``, once per request.
         timeline: For running totals over the ledger's ``turn``.
     """
 
     before: Network
+    after: Network
     ledger: Ledger
     outcomes: DataFrame
     timeline: Timeline
 
-    @cached_property
+    @property
     def changed(self) -> dict[str, DataFrame]:
         """The new state of the tables that the batch's operations write."""
-        return changed_tables(self.before, self.ledger)
+        return self.after.tables(*written_by(self.ledger.operations))
 
-    @property
-    def network(self) -> Network:
-        """The whole network afterwards."""
-        return self.before.replace(self.changed)
+    def reading(self, written: Mapping[str, DataFrame]) -> "Applied":
+        """The same result, with tables of ``after`` taken from where they were written."""
+        return replace(self, after=self.after.replace(written))
 
 
 def apply_requests(
@@ -71,7 +71,7 @@ def apply_requests(
     else:
         arguments = (name for operation in operations for name in operation.arguments)
         used = dict.fromkeys(["seq", "op", *order, *keep, *arguments])
-        ordered, _ = in_turn(requests.where(is_one_of(operations)).selectExpr(*used).distinct(), *order)
+        ordered = in_turn(requests.where(is_one_of(operations)).selectExpr(*used).distinct(), *order)
 
     lanes = judge.prepare(network, ordered, operations, keep)
     turns = union_all(lane.requests.select("turn") for lane in lanes)
@@ -84,7 +84,7 @@ def apply_requests(
     outcomes = [rows.selectExpr("seq", "op", *keep, "outcome") for _, rows in ledger.sections]
     if ops is None:
         outcomes.append(_unknown(requests, keep))
-    return Applied(network, ledger, union_all(outcomes), timeline)
+    return Applied(network, network_after(network, ledger), ledger, union_all(outcomes), timeline)
 
 
 def apply_batches(network: Network, batches: Sequence[tuple[str, DataFrame]]) -> Applied:
@@ -138,7 +138,7 @@ def _settle_in_stretches(
     ledgers = []
     for low, high in pairwise(["null", *cuts, "null"]):
         if ledgers:
-            tables = changed_tables(network, ledgers[-1])
+            tables = network_after(network, ledgers[-1]).tables(*written_by(operations))
             saved = concurrently(ordered.sparkSession, as_table, tables.values())
             network = network.replace(dict(zip(tables, saved)))
         stretch = ordered.where(f"(turn > {low}) is not false and (turn <= {high}) is not false")

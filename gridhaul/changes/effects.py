@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.changes.ledger import Ledger
-from gridhaul.changes.operations import by_operation
+from gridhaul.changes.operations import by_operation, written_by
 from gridhaul.network import Network
 from gridhaul.operators.joins import latest, lookup, merge, union_all
 from gridhaul.schema import LINE_KEY, SNAPSHOT, VAN_KEY
@@ -53,8 +53,8 @@ LINE_AFTER = {
 }
 
 
-def changed_tables(network: Network, ledger: Ledger) -> dict[str, DataFrame]:
-    """The new state of each table that the ledger's operations write."""
+def network_after(network: Network, ledger: Ledger) -> Network:
+    """The network once the ledger's accepted requests have taken effect."""
     builders = {
         "drivers": _drivers,
         "workers": _workers,
@@ -64,12 +64,14 @@ def changed_tables(network: Network, ledger: Ledger) -> dict[str, DataFrame]:
         "vans": _vans,
         "contain": _contain,
     }
-    tables = {}
-    for name, table in SNAPSHOT.items():
-        if any(name in operation.writes for operation in ledger.operations):
-            rows = builders[name](network, ledger) if name in builders else _extended(network, ledger, name)
-            tables[name] = rows.selectExpr(*table.columns)
-    return tables
+
+    def table_after(name: str) -> DataFrame:
+        if name not in written_by(ledger.operations):
+            return network[name]
+        rows = builders[name](network, ledger) if name in builders else _extended(network, ledger, name)
+        return rows.selectExpr(*SNAPSHOT[name].columns)
+
+    return Network(table_after)
 
 
 def new_row(op: str, table: str) -> dict[str, str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridhaul.functions.lists import entries, links
 from gridhaul.network import Network
-from gridhaul.operators.joins import lookup
+from gridhaul.operators.joins import counted, lookup
 
 
 @dataclass(frozen=True)
@@ -85,10 +85,6 @@ def _known(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr("*", f"struct(true as known) as {name}")
 
 
-def _counted(rows: DataFrame, name: str, *key: str) -> DataFrame:
-    return rows.groupBy(*key).agg(F.expr(f"count(*) as {name}"))
-
-
 def _jobs(network: Network) -> DataFrame:
     return links(network.workers, "work_for", "id")
 
@@ -125,20 +121,20 @@ DRIVER = Record(
 LICENSEES = Tally(
     "licensees",
     ("license_id",),
-    lambda network: _counted(network.drivers, "licensees", "license_id"),
+    lambda network: counted(network.drivers, "licensees", "license_id"),
     threshold="1",
 )
 ALL_WORKERS = Tally(
     "all_workers",
     (),
-    lambda network: _counted(network.workers, "all_workers"),
+    lambda network: counted(network.workers, "all_workers"),
     needed="username is null",
     threshold="1",
 )
 ALL_DRIVERS = Tally(
     "all_drivers",
     (),
-    lambda network: _counted(network.drivers, "all_drivers"),
+    lambda network: counted(network.drivers, "all_drivers"),
     needed="username is null",
     threshold="1",
 )
@@ -158,7 +154,7 @@ PLOT = Record(
 PARKED = Tally(
     "parked",
     ("label",),
-    lambda network: _counted(network.vans, "parked", "located_at"),
+    lambda network: counted(network.vans, "parked", "located_at"),
     needed="site is null or site.space is not null",
     threshold="site.space",
 )
@@ -194,7 +190,7 @@ MANAGER = Record(
     lambda network: network.delivery_services.selectExpr("id", "struct(manager as username) as manager"),
 )
 MANAGED = Tally(
-    "managed", ("username",), lambda network: _counted(network.delivery_services, "managed", "manager")
+    "managed", ("username",), lambda network: counted(network.delivery_services, "managed", "manager")
 )
 JOB = Record("job", ("username", "id"), lambda network: _known(_jobs(network), "job"))
 EMPLOYERS = Tally(
@@ -206,7 +202,7 @@ EMPLOYERS = Tally(
 STAFF = Tally(
     "staff",
     ("id",),
-    lambda network: _counted(_jobs(network), "staff", "id"),
+    lambda network: counted(_jobs(network), "staff", "id"),
     needed="username is null",
     threshold="1",
 )
@@ -217,17 +213,17 @@ PRODUCT = Record(
 CARRIERS = Tally(
     "carriers",
     ("barcode",),
-    lambda network: _counted(network.contain, "carriers", "barcode"),
+    lambda network: counted(network.contain, "carriers", "barcode"),
     threshold="1",
 )
 
 VANS_DRIVEN = Tally(
-    "vans_driven", ("username",), lambda network: _counted(network.vans, "vans_driven", "driven_by")
+    "vans_driven", ("username",), lambda network: counted(network.vans, "vans_driven", "driven_by")
 )
 VANS_DRIVEN_HERE = Tally(
     "vans_driven_here",
     ("username", "id"),
-    lambda network: _counted(network.vans, "vans_driven_here", "driven_by", "id"),
+    lambda network: counted(network.vans, "vans_driven_here", "driven_by", "id"),
 )
 
 # Only a van's own requests change the facts below, so they take no postings:

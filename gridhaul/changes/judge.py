@@ -122,9 +122,9 @@ def _families(operations: Sequence[Operation]) -> list[list[Operation]]:
 def _beside_facts(
     network: Network, requests: DataFrame, family: Sequence[Operation], keep: Sequence[str]
 ) -> DataFrame:
-    arguments = dict.fromkeys(name for operation in family for name in operation.arguments)
+    columns = dict.fromkeys(["seq", "op", *keep, *(name for operation in family for name in operation.arguments)])
     facts = dict.fromkeys(fact for operation in family for fact in operation.consults)
-    unique = requests.where(is_one_of(family)).selectExpr("seq", "op", *keep, *arguments).distinct()
+    unique = requests.where(is_one_of(family)).selectExpr(*columns).distinct()
     return with_opening_values(unique.selectExpr("*", f"{is_valid(family)} as valid"), network, facts)
 
 

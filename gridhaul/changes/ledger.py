@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gridhaul.changes.operations import Operation, is_one_of
 from gridhaul.operators.joins import union_all
@@ -38,3 +38,7 @@ class Ledger:
 
     def accepted(self, *names: str) -> DataFrame:
         return self.of(*names).where("outcome = 'accepted'")
+
+    def where(self, condition: Column) -> "Ledger":
+        """A part of the ledger, such as the requests of one week."""
+        return Ledger([(operations, rows.where(condition)) for operations, rows in self.sections])

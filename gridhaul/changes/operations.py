@@ -326,6 +326,9 @@ _RULEBOOK = (
 
 OPERATIONS = {operation.name: operation for operation in _RULEBOOK}
 
+# The daily work of the vans, in the order of a tour.
+DELIVERY_OPS = ("load_van", "refuel_van", "drive_van", "purchase_product")
+
 
 def named(names: Iterable[str] | None) -> list[Operation]:
     """The operations with these names; all of them for ``None``."""
@@ -335,6 +338,12 @@ def named(names: Iterable[str] | None) -> list[Operation]:
     return [operation for operation in _RULEBOOK if operation.name in names]
 
 
+def written_by(operations: Iterable[Operation]) -> list[str]:
+    """The tables that these operations change."""
+    written = {name for operation in operations for name in operation.writes}
+    return [name for name in SNAPSHOT if name in written]
+
+
 def is_one_of(operations: Iterable[Operation]) -> str:
     """SQL for whether a request is of one of these operations."""
     return f"op in ({', '.join(repr(operation.name) for operation in operations)})"

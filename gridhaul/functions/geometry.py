@@ -3,6 +3,11 @@
 Point = tuple[str, str]
 
 
+def point(name: str) -> Point:
+    """The two columns that hold a named point."""
+    return f"{name}_x", f"{name}_y"
+
+
 def length(dx: str, dy: str) -> str:
     """The Euclidean length of an offset."""
     return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"

@@ -40,6 +40,6 @@ class Network:
         """This network with some of its tables exchanged."""
         return Network(lambda name: tables[name] if name in tables else self[name])
 
-    def tables(self) -> dict[str, DataFrame]:
-        """All eleven tables by name."""
-        return {name: self[name] for name in SNAPSHOT}
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables, by default all eleven."""
+        return {name: self[name] for name in names or SNAPSHOT}

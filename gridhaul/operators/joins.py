@@ -14,6 +14,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def counted(rows: DataFrame, name: str, *key: str) -> DataFrame:
+    """The number of rows per key, in a column ``name``."""
+    return rows.groupBy(*key).agg(F.expr(f"count(*) as {name}"))
+
+
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast narrow ``rows`` if their known count allows it; otherwise leave them to a shuffle."""
     return F.broadcast(rows) if at_most <= rows_per_task(rows.sparkSession) else rows

@@ -5,16 +5,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhaul.operators.joins import union_all
 from gridhaul.runtime import checkpoint, rows_per_task, saved_counting
 
 
-def in_turn(rows: DataFrame, *order: str | Column) -> tuple[DataFrame, int]:
-    """Add ``turn``, a number with gaps that rises in the given order, and count the rows."""
-    return saved_counting(rows.orderBy(*order).withColumn("turn", F.monotonically_increasing_id()))
+def in_turn(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Add ``turn``, a number with gaps that rises in the given order; the checkpoint pins it down."""
+    return checkpoint(rows.orderBy(*order).withColumn("turn", F.monotonically_increasing_id()))
 
 
 def cut_points(rows: DataFrame, size: int) -> list[int]:
@@ -82,7 +82,14 @@ class Timeline:
         )
 
 
-def ranked(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number the rows of each key from 1 in the given order, however many rows a key has."""
-    rows, size = in_turn(rows, *key, *order)
-    return Timeline.of(rows, size).running(rows, key, sums={name: "1L"}).drop("turn")
+def ranked(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], name: str, step: str = "1L") -> DataFrame:
+    """Number the rows of each key from 1 in the given order, however many rows a key has.
+
+    With a ``step``, the number is the running sum of that expression instead.
+    """
+    rows, size = saved_counting(rows)
+    if size <= rows_per_task(rows.sparkSession):
+        so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumn(name, F.sum(F.expr(step)).over(so_far))
+    rows = in_turn(rows, *key, *order)
+    return Timeline.of(rows, size).running(rows, key, sums={name: step}).drop("turn")

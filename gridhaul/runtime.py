@@ -45,15 +45,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but by way of a Parquet table.
+def as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but by way of a Parquet table, which another session may read back.
 
     Use it in loops that join a result with itself. A checkpoint inherits the estimated size of
     its plan, which such a loop squares each time; a table has its true size.
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def saved_counting(

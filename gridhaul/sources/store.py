@@ -81,8 +81,10 @@ class Store:
         )
 
         def write(name: str) -> None:
-            path = table_path(self.folder(version), name)
-            tables[name].write.parquet(path, partitionBy=version.partition_by.get(name))
+            column = version.partition_by.get(name)
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = tables[name].hint("rebalance", column) if column else tables[name]
+            rows.write.parquet(table_path(self.folder(version), name), partitionBy=column)
 
         concurrently(self.spark, write, tables)
         return version
