@@ -172,7 +172,9 @@ def _services(network: Network, ledger: Ledger) -> DataFrame:
     services = _extended(network, ledger, "delivery_services")
     if "manage_service" not in ledger:
         return services
-    appointments = latest(ledger.accepted("manage_service").select("id", "username", "turn"), ["id"], "turn")
+    # An appointment to a service that does not exist at the time is accepted but has no effect.
+    effective = ledger.accepted("manage_service").where("manager is not null")
+    appointments = latest(effective.select("id", "username", "turn"), ["id"], "turn")
     return services.join(appointments, "id", "left").withColumn(
         "manager", F.expr("if(turn is null, manager, username)")
     )

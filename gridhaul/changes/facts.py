@@ -17,12 +17,12 @@ from gridhaul.operators.joins import counted, lookup
 
 @dataclass(frozen=True)
 class Posting:
-    """A change that an accepted request makes to one key of a fact; all parts are SQL."""
+    """A change that an accepted request makes to one key of a fact. Its texts are SQL."""
 
     topic: str
     key: tuple[str, ...]
-    amount: str | None = None
-    record: tuple[str, ...] | None = None
+    amount: int = 0
+    record: str | None = None
     when: str = "true"
 
 
@@ -34,14 +34,12 @@ class Fact:
         name: The column in which a request sees the value.
         key: The request columns that select it.
         opening: Its values in a snapshot: the key columns first, then a column ``name``.
-        needed: SQL for the requests to which changes of the value can matter.
         alias_of: Set if this is another fact consulted under a different key.
     """
 
     name: str
     key: tuple[str, ...]
     opening: Callable[[Network], DataFrame]
-    needed: str = "true"
     alias_of: str | None = None
 
     @property
@@ -64,21 +62,30 @@ class Record(Fact):
 
     permanent: bool = False
 
-    def put(self, *fields: str, when: str = "true") -> Posting:
-        return Posting(self.topic, self.key, record=fields or ("true",), when=when)
+    def put(self, when: str = "true", **fields: str) -> Posting:
+        values = ", ".join(f"{value} as {name}" for name, value in fields.items())
+        return Posting(self.topic, self.key, record=f"to_json(struct({values}))" if fields else "'{}'", when=when)
 
     def clear(self) -> Posting:
-        return Posting(self.topic, self.key, record=())
+        return Posting(self.topic, self.key, record="''")
 
 
 @dataclass(frozen=True)
 class Tally(Fact):
-    """A count. With a ``threshold``, the rules only ask whether the count has reached it."""
+    """A count. Its attributes are SQL and only spare requests from being judged again in vain.
 
+    Attributes:
+        needed: The requests to which the count can matter at all.
+        threshold: Set if the rules only ask whether the count has reached this value.
+        decisive: Set if the count matters only to the judged requests that meet this condition.
+    """
+
+    needed: str = "true"
     threshold: str | None = None
+    decisive: str | None = None
 
     def add(self, amount: int, key: tuple[str, ...] | None = None, when: str = "true") -> Posting:
-        return Posting(self.topic, key or self.key, amount=str(amount), when=when)
+        return Posting(self.topic, key or self.key, amount=amount, when=when)
 
 
 def _known(rows: DataFrame, name: str) -> DataFrame:
@@ -157,6 +164,7 @@ PARKED = Tally(
     lambda network: counted(network.vans, "parked", "located_at"),
     needed="site is null or site.space is not null",
     threshold="site.space",
+    decisive="outcome in ('accepted', 'no_space')",
 )
 BUSINESS = Record(
     "business",

@@ -6,20 +6,25 @@ location, and two kinds of entries:
 * a *posting* (``fact`` is null) is a change made by a request that is held to be accepted;
 * a *reading* is what the postings of earlier turns add up to for a request that consults the fact.
 
-Tallies travel in ``amount``. Records travel in ``record`` as a list of texts, empty once deleted.
+Tallies travel in ``amount``, as the change since the snapshot; ``threshold`` is the amount at which
+the request's outcome would turn. Records travel in ``record`` as JSON, or as '' once deleted.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridhaul.changes.facts import Fact, Posting, Record, Tally
-from gridhaul.changes.operations import Operation, by_operation
+from gridhaul.changes.operations import Operation, is_one_of
+from gridhaul.operators.joins import union_all
 from gridhaul.operators.timeline import Timeline
 
-NO_READINGS = "cast(null as map<string, struct<amount: bigint, record: array<string>>>)"
+READINGS_TYPE = "map<string, struct<amount: bigint, record: string>>"
+# No tally comes near this amount, in either direction.
+UNREACHABLE = 2**60
 
 
 def contested_facts(operations: Sequence[Operation]) -> list[Fact]:
@@ -29,33 +34,34 @@ def contested_facts(operations: Sequence[Operation]) -> list[Fact]:
     return [fact for fact in consulted if fact.topic in topics]
 
 
-def entries_of(judged: DataFrame, operations: Sequence[Operation], contested: Sequence[Fact]) -> DataFrame:
-    """The readings on which the requests were judged, and the postings of the accepted ones."""
+def entries(operations: Sequence[Operation], contested: Sequence[Fact]) -> Column | None:
+    """A generator of the readings on which a request was judged and, if it is accepted, its postings."""
     topics = {fact.topic for fact in contested}
-    lists = {}
+    makers = defaultdict(list)
     for operation in operations:
-        entries = [
-            *(_reading(fact) for fact in operation.consults if fact in contested),
-            *(_posting(posting) for posting in operation.posts if posting.topic in topics),
-        ]
-        if entries:
-            lists[operation.name] = f"array({', '.join(entries)})"
-    entries = by_operation(lists, otherwise=f"array({_entry('null')})")
-    return judged.where("valid").selectExpr(
-        "turn", "unit", f"inline(filter({entries}, entry -> entry.account is not null))"
-    )
-
-
-def reread(journal: DataFrame, timeline: Timeline) -> DataFrame:
-    """Bring every reading up to date, and mark as ``stale`` those that may change an outcome."""
-    totals = timeline.running(
+        readings = [_reading(fact) for fact in operation.consults if fact in contested]
+        for entry in [*readings, *(_posting(posting) for posting in operation.posts if posting.topic in topics)]:
+            makers[entry].append(operation)
+    if not makers:
+        return None
+    made = ", ".join(f"if({is_one_of(ops)} and ({when}), {entry}, null)" for (when, entry), ops in makers.items())
+    return F.expr(f"inline(filter(array({made}), entry -> valid and entry.account is not null))")
+
+
+def with_totals(journal: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add ``posted_amount`` and ``posted_record``: where each entry's account stands at its turn."""
+    return timeline.running(
         journal,
         ["account"],
         sums={"posted_amount": "if(fact is null, amount, 0L)"},
         lasts={"posted_record": "if(fact is null, record, null)"},
         order="turn, fact nulls last",
     )
-    amount_differs = "nvl((amount >= threshold) <> (posted_amount >= threshold), amount <> posted_amount)"
+
+
+def reread(totals: DataFrame) -> DataFrame:
+    """Bring every reading up to its total, and mark as ``stale`` those that may change an outcome."""
+    amount_differs = "coalesce((amount >= threshold) <> (posted_amount >= threshold), amount <> posted_amount)"
     return totals.selectExpr(
         *("turn", "unit", "account", "fact", "threshold"),
         "if(fact is null, amount, posted_amount) as amount",
@@ -64,36 +70,38 @@ def reread(journal: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def readings_by_turn(journal: DataFrame) -> DataFrame:
-    """Per request, a map of the few facts in which it sees something other than the snapshot."""
+def with_readings(requests: DataFrame, journal: DataFrame) -> DataFrame:
+    """Give each request a map of the few ``readings`` that differ from the snapshot.
+
+    Readings and requests meet in one shuffle by ``unit``, and come out sorted by it and ``turn``.
+    """
+    readings = journal.where("fact is not null and (amount <> 0 or record is not null)").selectExpr(
+        "unit", "turn", "struct(fact, struct(amount, record)) as reading"
+    )
     return (
-        journal.where("fact is not null and (amount <> 0 or record is not null)")
-        .groupBy("turn")
-        .agg(F.expr("map_from_entries(collect_list(struct(fact, struct(amount, record)))) as readings"))
+        union_all([requests, readings])
+        .repartition("unit")
+        .selectExpr("*", "map_from_entries(collect_list(reading) over (partition by unit, turn)) as readings")
+        .where("reading is null")
+        .drop("reading")
     )
 
 
-def with_readings(requests: DataFrame, readings: DataFrame, contested: Sequence[Fact]) -> DataFrame:
-    """Move the facts beside the requests from their snapshot values to the values read."""
-    schema = requests.schema
-    current = {}
-    for fact in contested:
-        if fact.name not in schema.names:
-            continue
+def values_read(schema: StructType, contested: Sequence[Fact]) -> dict[str, Column]:
+    """For each contested fact among the columns, its snapshot value moved on by the ``readings``."""
+
+    def value(fact: Fact) -> str:
         if isinstance(fact, Tally):
-            current[fact.name] = F.expr(f"{fact.name} + {_amount_read(fact)}")
-        else:
-            current[fact.name] = F.expr(_current_record(fact, schema[fact.name].dataType))
-    return requests.join(readings, "turn", "left").withColumns(current)
+            return f"{fact.name} + {_amount_read(fact)}"
+        record, fields = _record_read(fact), schema[fact.name].dataType.simpleString()
+        return f"case when {record} is null then {fact.name} when {record} <> '' then from_json({record}, '{fields}') end"
 
+    return {fact.name: F.expr(value(fact)) for fact in contested if fact.name in schema.names}
 
-def _current_record(fact: Fact, fields: StructType) -> str:
-    record = _record_read(fact)
-    values = ", ".join(
-        f"cast({record}[{position}] as {field.dataType.simpleString()}) as {field.name}"
-        for position, field in enumerate(fields)
-    )
-    return f"case when {record} is null then {fact.name} when size({record}) > 0 then struct({values}) end"
+
+def is_about(topics: Sequence[str]) -> str:
+    """SQL for whether an entry's account belongs to one of the topics."""
+    return f"substring_index(account, '|', -1) in ({', '.join(map(repr, topics))})"
 
 
 def _amount_read(fact: Fact) -> str:
@@ -104,37 +112,45 @@ def _record_read(fact: Fact) -> str:
     return f"readings['{fact.name}'].record"
 
 
-def _reading(fact: Fact) -> str:
-    needed, threshold = fact.needed, "null"
-    if isinstance(fact, Record) and fact.permanent:
-        needed = f"{fact.name} is null or {_record_read(fact)} is not null"
-    if isinstance(fact, Tally) and fact.threshold:
+def _reading(fact: Fact) -> tuple[str, str]:
+    """When a request takes a reading of the fact, and the entry for it."""
+    account, name = _account(fact.topic, fact.key), f"'{fact.name}'"
+    if isinstance(fact, Record):
+        # A permanent record that the snapshot holds cannot change.
+        needed = f"{fact.name} is null or {_record_read(fact)} is not null" if fact.permanent else "true"
+        return needed, _entry(account, fact=name, record=_record_read(fact))
+    threshold = "cast(null as bigint)"
+    if fact.threshold:
         threshold = f"try_subtract({fact.threshold}, {fact.name} - {_amount_read(fact)})"
-    account = _account(fact.topic, fact.key, needed)
-    if isinstance(fact, Tally):
-        return _entry(account, f"'{fact.name}'", threshold, amount=_amount_read(fact))
-    return _entry(account, f"'{fact.name}'", record=_record_read(fact))
+    if fact.decisive:
+        threshold = f"if({fact.decisive}, {threshold}, {UNREACHABLE})"
+    return fact.needed, _entry(account, fact=name, threshold=threshold, amount=_amount_read(fact))
 
 
-def _posting(posting: Posting) -> str:
-    account = _account(posting.topic, posting.key, f"outcome = 'accepted' and {posting.when}")
-    if posting.record is None:
-        return _entry(account, amount=posting.amount)
-    return _entry(account, record=f"array({', '.join(f'string({value})' for value in posting.record)})")
+def _posting(posting: Posting) -> tuple[str, str]:
+    """When a request makes the posting, and the entry for it."""
+    account, when = _account(posting.topic, posting.key), f"outcome = 'accepted' and {posting.when}"
+    return when, _entry(account, record=posting.record) if posting.record else _entry(account, amount=f"{posting.amount}L")
 
 
-def _account(topic: str, key: Sequence[str], when: str) -> str:
-    """One text per topic and key; null if ``when`` fails or a part of the key is null.
+def _account(topic: str, key: Sequence[str]) -> str:
+    """One text per topic and key, or null if a part of the key is.
 
     The lengths of the parts keep ("ab", "c") and ("a", "bc") apart.
     """
-    parts = [f"string({part})" for part in key]
-    lengths = [f"'|', length({part})" for part in parts[:-1]]
-    return f"if({when}, concat({', '.join([*parts, *lengths, repr('|' + topic)])}), null)"
-
-
-def _entry(account: str, fact="null", threshold="null", amount="0", record="null") -> str:
+    parts = [f"cast({part} as string)" for part in key]
+    lengths = [f"'|', cast(length({part}) as string)" for part in parts[:-1]]
+    return f"concat({', '.join([*parts, *lengths, repr('|' + topic)])})"
+
+
+def _entry(
+    account: str,
+    fact: str = "cast(null as string)",
+    threshold: str = "cast(null as bigint)",
+    amount: str = "0L",
+    record: str = "cast(null as string)",
+) -> str:
     return (
-        f"struct(string({account}) as account, string({fact}) as fact, bigint({threshold}) as threshold,"
-        f" bigint({amount}) as amount, cast({record} as array<string>) as record)"
+        f"named_struct('account', {account}, 'fact', {fact}, 'threshold', {threshold},"
+        f" 'amount', {amount}, 'record', {record})"
     )

@@ -10,7 +10,8 @@ The result equals running the requests one at a time, yet all of them are judged
 A request depends only on earlier ones, so each pass settles at least the earliest wrong outcome,
 and the only state in which no reading is outdated is the sequential one. The number of passes is
 the length of the longest chain in which one corrected outcome overturns the next. Chains within
-one van cost no passes, because a van's requests are judged together as one ``unit``.
+one van cost no passes, because a van's requests are judged together as one ``unit``, and
+:mod:`gridhaul.changes.lookahead` cuts short the queues for one parking lot or one name.
 """
 
 import logging
@@ -21,11 +22,10 @@ from itertools import count, groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhaul.changes import journal
-from gridhaul.changes.facts import Fact, Record, with_opening_values
+from gridhaul.changes import journal, lookahead, van_state
+from gridhaul.changes.facts import PARKED, Fact, Record, with_opening_values
 from gridhaul.changes.intake import is_valid
 from gridhaul.changes.operations import Operation, by_operation, first_that_holds, is_one_of
-from gridhaul.changes.van_state import with_van_state
 from gridhaul.network import Network
 from gridhaul.operators.joins import broadcast_if_few, union_all
 from gridhaul.operators.timeline import Timeline
@@ -50,9 +50,9 @@ class Lane:
 def judge_alone(network: Network, requests: DataFrame, operations: Sequence[Operation]) -> DataFrame:
     """Each request's outcome if it were the only one."""
     return union_all(
-        _with_outcome(_with_helpers(_beside_facts(network, requests, family, ()), family), family).select(
-            "seq", "op", "outcome"
-        )
+        _beside_facts(network, requests, family, ())
+        .selectExpr("*", *_helpers(family))
+        .selectExpr("seq", "op", _outcome(family))
         for family in _families(operations)
     )
 
@@ -65,7 +65,7 @@ def prepare(
     def lane(members: Sequence[Operation]) -> Lane:
         unit = "if(valid, xxhash64(id, tag), turn)" if members[0].on_van else "turn"
         parts = (_beside_facts(network, requests, family, ["turn", *keep]) for family in _families(members))
-        return Lane(members, *saved_counting(union_all(parts).withColumn("unit", F.expr(unit))))
+        return Lane(members, *saved_counting(union_all(parts).selectExpr("*", f"{unit} as unit")))
 
     groups = [list(members) for _, members in groupby(operations, lambda operation: operation.on_van)]
     return concurrently(requests.sparkSession, lane, groups)
@@ -75,44 +75,72 @@ def settle(lanes: Sequence[Lane], timeline: Timeline) -> list[DataFrame]:
     """Per lane, every request with its ``outcome`` and the facts as it found them."""
     operations = [operation for lane in lanes for operation in lane.operations]
     contested = journal.contested_facts(operations)
+    judges = [_Judge(lane, contested) for lane in lanes]
+    involved = [judge for judge in judges if judge.entry is not None]
 
-    def judged(lane: Lane, requests: DataFrame, readings: DataFrame | None) -> DataFrame:
-        if readings is None:
-            requests = requests.withColumn("readings", F.expr(journal.NO_READINGS))
-        else:
-            requests = journal.with_readings(requests, readings, contested)
-        requests = _with_helpers(requests, lane.operations)
-        if lane.on_vans:
-            requests = with_van_state(requests, lane.operations)
-        return _with_outcome(requests, lane.operations)
-
-    def entries(lane: Lane, requests: DataFrame, readings: DataFrame | None) -> DataFrame:
-        return journal.entries_of(judged(lane, requests, readings), lane.operations, contested)
-
-    readings = None
-    if contested:
-        book = journal.reread(union_all(entries(lane, lane.requests, None) for lane in lanes), timeline)
-        for number in () if _first_claim_wins(operations, contested) else count(1):
+    def reread(entries: Sequence[DataFrame]) -> DataFrame:
+        totals = journal.with_totals(union_all(entries), timeline)
+        return journal.reread(lookahead.with_queues_walked(totals) if PARKED in contested else totals)
+
+    book = reread([judge.first_entries() for judge in involved]) if contested else None
+    if not _first_claim_wins(operations, contested):
+        for number in count(1):
             book, stale = saved_counting(book, "stale")
             _log.info("pass %d left %d outdated readings", number, stale)
             if not stale:
                 break
             units = broadcast_if_few(book.where("stale").select("unit"), stale)
-            readings = journal.readings_by_turn(book.join(units, "unit", "left_semi"))
-            redone = [entries(lane, lane.requests.join(units, "unit", "left_semi"), readings) for lane in lanes]
             kept = book.join(units, "unit", "left_anti").drop("stale")
-            book = journal.reread(union_all([kept, *redone]), timeline)
-        readings = journal.readings_by_turn(book)
-    return [judged(lane, lane.requests, readings).drop("readings", "unit", "valid") for lane in lanes]
+            book = reread([kept, *(judge.entries_again(book, units) for judge in involved)])
+    return [judge.verdicts(book if judge in involved else None) for judge in judges]
+
+
+class _Judge:
+    """Applies the rules to one lane. Its expressions are built once and serve every pass."""
+
+    def __init__(self, lane: Lane, contested: Sequence[Fact]):
+        self.entry = journal.entries(lane.operations, contested)
+        self._lane = lane
+        self._rivals = lookahead.rival_topics(lane.operations, contested)
+        self._values_read = journal.values_read(lane.requests.schema, contested)
+        self._outcome = F.expr(_outcome(lane.operations))
+        helpers = [*_helpers(lane.operations), van_state.cleared(lane.operations)] if lane.on_vans else []
+        self._helpers = [F.expr(helper) for helper in helpers]
+
+    def first_entries(self) -> DataFrame:
+        entries = self._judged(self._lane.requests, None).select("turn", "unit", self.entry)
+        return lookahead.without_late_claims(entries, self._rivals) if self._rivals else entries
+
+    def entries_again(self, book: DataFrame, units: DataFrame) -> DataFrame:
+        requests, book = (rows.join(units, "unit", "left_semi") for rows in (self._lane.requests, book))
+        return self._judged(requests, book).select("turn", "unit", self.entry)
+
+    def verdicts(self, book: DataFrame | None) -> DataFrame:
+        return self._judged(self._lane.requests, book).drop("readings", "unit", "valid", "cleared")
+
+    def _judged(self, requests: DataFrame, book: DataFrame | None) -> DataFrame:
+        if book is not None:
+            requests = journal.with_readings(requests, book)
+        elif self._lane.on_vans:
+            requests = requests.repartition("unit")
+        if self._values_read:
+            if book is None:
+                requests = requests.selectExpr("*", f"{lookahead.FIRST_READINGS} as readings")
+            requests = requests.withColumns(self._values_read)
+        if self._lane.on_vans:
+            requests = van_state.with_van_state(requests.select("*", *self._helpers))
+        return requests.select("*", self._outcome)
 
 
 def _first_claim_wins(operations: Sequence[Operation], contested: Sequence[Fact]) -> bool:
-    """Whether one reading of the journal is already exact.
+    """Whether the first reading of the journal is already exact.
 
-    When a single operation competes for a single record, the earliest request that passes on the
-    snapshot is right, and what the later ones post only repeats its effect.
+    When one operation competes with itself for one record, the earliest request that passes on
+    the snapshot is right, and what the later ones post only repeats its effect.
     """
-    return len(operations) == 1 and len(contested) == 1 and isinstance(contested[0], Record)
+    topics = {fact.topic for fact in contested}
+    involved = [op for op in operations if any(part.topic in topics for part in (*op.consults, *op.posts))]
+    return len(involved) <= 1 and len(contested) <= 1 and all(isinstance(fact, Record) for fact in contested)
 
 
 def _families(operations: Sequence[Operation]) -> list[list[Operation]]:
@@ -128,11 +156,10 @@ def _beside_facts(
     return with_opening_values(unique.selectExpr("*", f"{is_valid(family)} as valid"), network, facts)
 
 
-def _with_helpers(requests: DataFrame, operations: Sequence[Operation]) -> DataFrame:
-    helpers = [f"{value} as {name}" for operation in operations for name, value in operation.derives.items()]
-    return requests.selectExpr("*", *helpers) if helpers else requests
+def _helpers(operations: Sequence[Operation]) -> list[str]:
+    return [f"{value} as {name}" for operation in operations for name, value in operation.derives.items()]
 
 
-def _with_outcome(requests: DataFrame, operations: Sequence[Operation]) -> DataFrame:
+def _outcome(operations: Sequence[Operation]) -> str:
     verdicts = {operation.name: first_that_holds(operation.refusals, "'accepted'") for operation in operations}
-    return requests.selectExpr("*", f"if(valid, {by_operation(verdicts)}, 'invalid_input') as outcome")
+    return f"if(valid, {by_operation(verdicts)}, 'invalid_input') as outcome"

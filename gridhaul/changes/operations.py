@@ -63,7 +63,7 @@ _RULEBOOK = (
         arguments=_PERSONAL,
         consults=(f.PERSON, f.EMPLOYEE),
         refusals={"username_taken": "person is not null", "already_employee": "employee is not null"},
-        posts=(f.PERSON.put("true"),),
+        posts=(f.PERSON.put(is_owner="true"),),
         writes=("users",),
     ),
     Operation(
@@ -75,7 +75,7 @@ _RULEBOOK = (
             "username_taken": "person is not null or employee is not null",
             "tax_id_taken": "taxpayer is not null",
         },
-        posts=(f.PERSON.put("false"), f.EMPLOYEE.put(), f.TAXPAYER.put()),
+        posts=(f.PERSON.put(is_owner="false"), f.EMPLOYEE.put(), f.TAXPAYER.put()),
         writes=("users", "employees"),
     ),
     Operation(
@@ -89,7 +89,7 @@ _RULEBOOK = (
             "already_driver": "driver is not null",
             "license_taken": "licensees > 0",
         },
-        posts=(f.DRIVER.put("license_id"), f.LICENSEES.add(1), f.ALL_DRIVERS.add(1)),
+        posts=(f.DRIVER.put(license_id="license_id"), f.LICENSEES.add(1), f.ALL_DRIVERS.add(1)),
         writes=("drivers",),
     ),
     Operation(
@@ -121,7 +121,7 @@ _RULEBOOK = (
         optional=("space",),
         consults=(f.SITE, f.PLOT),
         refusals={"label_taken": "site is not null", "coords_taken": "plot is not null"},
-        posts=(f.SITE.put("x_coord", "y_coord", "space"), f.PLOT.put()),
+        posts=(f.SITE.put(x="x_coord", y="y_coord", space="space"), f.PLOT.put()),
         writes=("locations",),
     ),
     Operation(
@@ -134,7 +134,7 @@ _RULEBOOK = (
             "no_location": "site is null",
             "bad_rating": "rating not between 1 and 5",
         },
-        posts=(f.BUSINESS.put("label"),),
+        posts=(f.BUSINESS.put(location="label"),),
         writes=("businesses",),
     ),
     Operation(
@@ -163,7 +163,7 @@ _RULEBOOK = (
             "not_worker": "if(username is null, all_workers < 1, worker is null)",
             "already_manager": "managed > 0",
         },
-        posts=(f.SERVICE.put("label", *_SITE), f.MANAGER.put("username"), f.MANAGED.add(1)),
+        posts=(f.SERVICE.put(home_base="label", x="site.x", y="site.y"), f.MANAGER.put(username="username"), f.MANAGED.add(1)),
         writes=("delivery_services",),
     ),
     Operation(
@@ -200,7 +200,7 @@ _RULEBOOK = (
             "works_elsewhere": "employers > 1",
         },
         posts=(
-            f.MANAGER.put("username", when="manager is not null"),
+            f.MANAGER.put(username="username", when="manager is not null"),
             f.MANAGED.add(1, when="manager is not null"),
             f.MANAGED.add(-1, key=("manager.username",)),
         ),

@@ -12,7 +12,6 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridhaul.changes import facts as f
 from gridhaul.changes.operations import Operation, by_operation
@@ -43,21 +42,22 @@ _OUTPUTS = (f.VAN.name, f.PAYLOAD.name, f.LINE.name, "leg")
 _Request = namedtuple("_Request", [path.replace(".", "_") for path in _INPUTS])
 
 
-def with_van_state(requests: DataFrame, operations: Sequence[Operation]) -> DataFrame:
-    """Replace the snapshot's ``van``, ``payload``, ``line`` and ``leg`` by what each request finds."""
+def cleared(operations: Sequence[Operation]) -> str:
+    """SQL for a column ``cleared``: whether only the state of its van can still stop a request."""
 
     def passes_other_rules(operation: Operation) -> str:
         others = [when for code, when in operation.refusals.items() if code not in _STATE_REFUSALS]
         return " and ".join(["valid", *(f"({when}) is not true" for when in others)])
 
-    cleared = by_operation({operation.name: passes_other_rules(operation) for operation in operations})
-    requests = requests.withColumn("cleared", F.expr(cleared))
-    return (
-        requests.repartition("unit")
-        .sortWithinPartitions("unit", "id", "tag", "turn")
-        .mapInArrow(_scan, requests.schema.toNullable())
-        .drop("cleared")
-    )
+    return f"{by_operation({operation.name: passes_other_rules(operation) for operation in operations})} as cleared"
+
+
+def with_van_state(requests: DataFrame) -> DataFrame:
+    """Replace the snapshot's ``van``, ``payload``, ``line`` and ``leg`` by what each request finds.
+
+    The requests must have the column of :func:`cleared` and be partitioned by ``unit``.
+    """
+    return requests.sortWithinPartitions("unit", "turn").mapInArrow(_scan, requests.schema.toNullable())
 
 
 class _Van:
@@ -123,13 +123,16 @@ class _Van:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    key = van = None
+    # A unit is a hash of the van's key, so once in a long while it holds two vans.
+    unit, vans = None, {}
     for batch in batches:
         found = []
         for request in map(_Request._make, zip(*(_values(batch, path) for path in _INPUTS))):
-            if (request.unit, request.id, request.tag) != key:
-                key, van = (request.unit, request.id, request.tag), _Van(request)
-            found.append(van.step(request))
+            if request.unit != unit:
+                unit, vans = request.unit, {}
+            if (key := (request.id, request.tag)) not in vans:
+                vans[key] = _Van(request)
+            found.append(vans[key].step(request))
         columns = dict(zip(batch.schema.names, batch.columns))
         for name, values in zip(_OUTPUTS, zip(*found)):
             if name in columns:

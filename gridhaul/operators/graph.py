@@ -84,8 +84,9 @@ def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
         if not new:
             break
         reached.append(found)
+        upper = jumps.selectExpr("a", "b as via")
         jumps = jumps.join(found.selectExpr("node as b"), "b", "left_anti")
-        upper, lower = jumps.selectExpr("a", "b as via"), jumps.selectExpr("a as via", "b")
+        lower = jumps.selectExpr("a as via", "b")
         if _join_size(upper, lower, "via") <= budget:
             jumps = upper.join(lower, "via").select("a", "b").distinct()
             stride *= 2
