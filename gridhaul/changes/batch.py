@@ -13,8 +13,8 @@ from gridhaul.changes.ledger import Ledger
 from gridhaul.changes.operations import Operation, is_one_of, named, written_by
 from gridhaul.network import Network
 from gridhaul.operators.joins import broadcast_if_few, union_all
-from gridhaul.operators.timeline import Timeline, cut_points, in_turn
-from gridhaul.runtime import as_table, checkpoint, concurrently, rows_per_task, saved_counting
+from gridhaul.operators.timeline import cut_points, hot_keys, in_turn
+from gridhaul.runtime import as_table, concurrently, rows_per_task, saved_counting
 
 BY_ISSUE = ("seq",)
 BY_ARRIVAL = ("received_at", "seq")
@@ -29,14 +29,12 @@ class Applied:
         after: The network that it left.
         ledger: The judged requests with what each one found.
         outcomes: ``seq``, ``op``, any kept columns and ``outcome``, once per request.
-        timeline: For running totals over the ledger's ``turn``.
     """
 
     before: Network
     after: Network
     ledger: Ledger
     outcomes: DataFrame
-    timeline: Timeline
 
     @property
     def changed(self) -> dict[str, DataFrame]:
@@ -74,17 +72,15 @@ def apply_requests(
         ordered = in_turn(requests.where(is_one_of(operations)).selectExpr(*used).distinct(), *order)
 
     lanes = judge.prepare(network, ordered, operations, keep)
-    turns = union_all(lane.requests.select("turn") for lane in lanes)
-    timeline = Timeline.of(turns, sum(lane.size for lane in lanes))
     if cuts := _cuts_for_busy_vans(lanes):
-        ledger = _settle_in_stretches(network, ordered, operations, keep, timeline, cuts)
+        ledger = _settle_in_stretches(network, ordered, operations, keep, cuts)
     else:
-        ledger = _settle(lanes, timeline)
+        ledger = judge.settle(lanes)
 
     outcomes = [rows.selectExpr("seq", "op", *keep, "outcome") for _, rows in ledger.sections]
     if ops is None:
         outcomes.append(_unknown(requests, keep))
-    return Applied(network, network_after(network, ledger), ledger, union_all(outcomes), timeline)
+    return Applied(network, network_after(network, ledger), ledger, union_all(outcomes))
 
 
 def apply_batches(network: Network, batches: Sequence[tuple[str, DataFrame]]) -> Applied:
@@ -109,17 +105,11 @@ def _unknown(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
     return strangers.selectExpr("seq", "op", *keep, "'unknown_op' as outcome").distinct()
 
 
-def _settle(lanes: Sequence[judge.Lane], timeline: Timeline) -> Ledger:
-    sections = concurrently(lanes[0].requests.sparkSession, checkpoint, judge.settle(lanes, timeline))
-    return Ledger([(lane.operations, rows) for lane, rows in zip(lanes, sections)])
-
-
 def _cuts_for_busy_vans(lanes: Sequence[judge.Lane]) -> list[int]:
     """Where to cut the batch so that no van has more requests in a stretch than a task should take."""
     for lane in lanes:
-        limit = rows_per_task(lane.requests.sparkSession)
-        if lane.on_vans and lane.size > limit:
-            busy, vans = saved_counting(lane.requests.groupBy("unit").count().where(f"count > {limit}"))
+        if lane.on_vans and lane.size > rows_per_task(lane.requests.sparkSession):
+            busy, vans = saved_counting(hot_keys(lane.requests, ["unit"]))
             if vans:
                 theirs = lane.requests.join(broadcast_if_few(busy, vans), "unit", "left_semi")
                 return cut_points(theirs, busy.selectExpr("sum(count)").first()[0])
@@ -131,7 +121,6 @@ def _settle_in_stretches(
     ordered: DataFrame,
     operations: Sequence[Operation],
     keep: Sequence[str],
-    timeline: Timeline,
     cuts: Sequence[int],
 ) -> Ledger:
     """Settle consecutive stretches of the batch, each on the state the last one left. This is exact."""
@@ -142,6 +131,7 @@ def _settle_in_stretches(
             saved = concurrently(ordered.sparkSession, as_table, tables.values())
             network = network.replace(dict(zip(tables, saved)))
         stretch = ordered.where(f"(turn > {low}) is not false and (turn <= {high}) is not false")
-        ledgers.append(_settle(judge.prepare(network, stretch, operations, keep), timeline))
+        ledgers.append(judge.settle(judge.prepare(network, stretch, operations, keep)))
     sections = zip(*(ledger.sections for ledger in ledgers))
-    return Ledger([(parts[0][0], union_all(rows for _, rows in parts)) for parts in sections])
+    joined = [(parts[0][0], union_all(rows for _, rows in parts)) for parts in sections]
+    return Ledger(joined, sum(ledger.size for ledger in ledgers))

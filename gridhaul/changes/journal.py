@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from gridhaul.changes.facts import Fact, Posting, Record, Tally
 from gridhaul.changes.operations import Operation, is_one_of
 from gridhaul.operators.joins import union_all
-from gridhaul.operators.timeline import Timeline
+from gridhaul.operators.timeline import running
 
 READINGS_TYPE = "map<string, struct<amount: bigint, record: string>>"
 # No tally comes near this amount, in either direction.
@@ -48,10 +48,11 @@ def entries(operations: Sequence[Operation], contested: Sequence[Fact]) -> Colum
     return F.expr(f"inline(filter(array({made}), entry -> valid and entry.account is not null))")
 
 
-def with_totals(journal: DataFrame, timeline: Timeline) -> DataFrame:
+def with_totals(journal: DataFrame, at_most: int) -> DataFrame:
     """Add ``posted_amount`` and ``posted_record``: where each entry's account stands at its turn."""
-    return timeline.running(
+    return running(
         journal,
+        at_most,
         ["account"],
         sums={"posted_amount": "if(fact is null, amount, 0L)"},
         lasts={"posted_record": "if(fact is null, record, null)"},

@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.changes import journal, lookahead, van_state
-from gridhaul.changes.facts import PARKED, Fact, Record, with_opening_values
+from gridhaul.changes.facts import PARKED, Fact, Record, Tally, with_opening_values
 from gridhaul.changes.intake import is_valid
+from gridhaul.changes.ledger import Ledger
 from gridhaul.changes.operations import Operation, by_operation, first_that_holds, is_one_of
 from gridhaul.network import Network
 from gridhaul.operators.joins import broadcast_if_few, union_all
-from gridhaul.operators.timeline import Timeline
-from gridhaul.runtime import concurrently, saved_counting
+from gridhaul.runtime import checkpoint, concurrently, rows_per_task, saved_counting
 
 _log = logging.getLogger(__name__)
 
@@ -71,52 +71,101 @@ def prepare(
     return concurrently(requests.sparkSession, lane, groups)
 
 
-def settle(lanes: Sequence[Lane], timeline: Timeline) -> list[DataFrame]:
-    """Per lane, every request with its ``outcome`` and the facts as it found them."""
+def settle(lanes: Sequence[Lane]) -> Ledger:
+    """Every request with its ``outcome`` and the facts as it found them."""
+    spark = lanes[0].requests.sparkSession
     operations = [operation for lane in lanes for operation in lane.operations]
     contested = journal.contested_facts(operations)
     judges = [_Judge(lane, contested) for lane in lanes]
-    involved = [judge for judge in judges if judge.entry is not None]
+    involved = [judge for judge in judges if judge.uses_journal]
+    size = sum(lane.size for lane in lanes)
 
     def reread(entries: Sequence[DataFrame]) -> DataFrame:
-        totals = journal.with_totals(union_all(entries), timeline)
+        totals = journal.with_totals(union_all(entries), size)
         return journal.reread(lookahead.with_queues_walked(totals) if PARKED in contested else totals)
 
-    book = reread([judge.first_entries() for judge in involved]) if contested else None
-    if not _first_claim_wins(operations, contested):
-        for number in count(1):
-            book, stale = saved_counting(book, "stale")
-            _log.info("pass %d left %d outdated readings", number, stale)
-            if not stale:
-                break
-            units = broadcast_if_few(book.where("stale").select("unit"), stale)
-            kept = book.join(units, "unit", "left_anti").drop("stale")
-            book = reread([kept, *(judge.entries_again(book, units) for judge in involved)])
-    return [judge.verdicts(book if judge in involved else None) for judge in judges]
+    def revised(book: DataFrame, stale: int) -> DataFrame:
+        units = broadcast_if_few(book.where("stale").select("unit"), stale)
+        new = concurrently(spark, lambda judge: judge.judge_again(book, units), involved)
+        book = book.drop("stale")
+        if size <= rows_per_task(spark):
+            return reread([book.join(units, "unit", "left_anti"), *new])
+        # Of a large journal, only the accounts that these units touch are shuffled and read again.
+        touched = union_all([book.join(units, "unit", "left_semi"), *new]).select("account").distinct()
+        touched = broadcast_if_few(*saved_counting(touched))
+        settled = book.join(touched, "account", "left_anti").selectExpr("*", "false as stale")
+        others = book.join(touched, "account", "left_semi").join(units, "unit", "left_anti")
+        return union_all([settled, reread([others, *new])])
+
+    if involved:
+        book = reread(concurrently(spark, _Judge.judge_first, involved))
+        if _first_claim_wins(operations, contested):
+            involved[0].judge_finally(book)
+        else:
+            for number in count(1):
+                book, stale = saved_counting(book, "stale")
+                _log.info("pass %d left %d outdated readings", number, stale)
+                if not stale:
+                    break
+                book = revised(book, stale)
+    verdicts = concurrently(spark, _Judge.verdicts, judges)
+    return Ledger([(lane.operations, rows) for lane, rows in zip(lanes, verdicts)], size)
 
 
 class _Judge:
-    """Applies the rules to one lane. Its expressions are built once and serve every pass."""
+    """Keeps the latest verdicts on one lane. Its expressions are built once and serve every pass."""
 
     def __init__(self, lane: Lane, contested: Sequence[Fact]):
-        self.entry = journal.entries(lane.operations, contested)
         self._lane = lane
-        self._rivals = lookahead.rival_topics(lane.operations, contested)
+        self._entries = journal.entries(lane.operations, contested)
+        self._claims = lookahead.double_claims(lane.operations, contested)
         self._values_read = journal.values_read(lane.requests.schema, contested)
         self._outcome = F.expr(_outcome(lane.operations))
         helpers = [*_helpers(lane.operations), van_state.cleared(lane.operations)] if lane.on_vans else []
         self._helpers = [F.expr(helper) for helper in helpers]
+        self._first = None
+        self._revisions = []
 
-    def first_entries(self) -> DataFrame:
-        entries = self._judged(self._lane.requests, None).select("turn", "unit", self.entry)
-        return lookahead.without_late_claims(entries, self._rivals) if self._rivals else entries
-
-    def entries_again(self, book: DataFrame, units: DataFrame) -> DataFrame:
+    @property
+    def uses_journal(self) -> bool:
+        return self._entries is not None
+
+    def judge_first(self) -> DataFrame:
+        """Judge all requests on the snapshot and return their journal entries."""
+        judged = self._judged(self._lane.requests, None)
+        self._first = checkpoint(judged) if self._lane.on_vans else judged
+        if not self._claims:
+            return self._entries_of(self._first)
+        claiming = is_one_of(self._claims)
+        topics = [topic for topics in self._claims.values() for topic in topics]
+        claims = lookahead.without_late_claims(self._entries_of(self._first.where(claiming)), topics)
+        return union_all([claims, self._entries_of(self._first.where(f"not {claiming}"))])
+
+    def judge_again(self, book: DataFrame, units: DataFrame) -> DataFrame:
+        """Judge some units on the readings in the book and return their new entries."""
         requests, book = (rows.join(units, "unit", "left_semi") for rows in (self._lane.requests, book))
-        return self._judged(requests, book).select("turn", "unit", self.entry)
-
-    def verdicts(self, book: DataFrame | None) -> DataFrame:
-        return self._judged(self._lane.requests, book).drop("readings", "unit", "valid", "cleared")
+        self._revisions.append(checkpoint(self._judged(requests, book)))
+        return self._entries_of(self._revisions[-1])
+
+    def judge_finally(self, book: DataFrame) -> None:
+        """Judge all requests on readings that are known to be exact."""
+        self._first = self._judged(self._lane.requests, book)
+
+    def verdicts(self) -> DataFrame:
+        """Each request as it was last judged."""
+        rows = self._judged(self._lane.requests, None) if self._first is None else self._first
+        if self._revisions:
+            layers = [layer.selectExpr("*", f"{n} as layer") for n, layer in enumerate([rows, *self._revisions])]
+            newest = union_all(layers[1:]).groupBy("unit").agg(F.expr("max(layer) as newest"))
+            rows = union_all(layers).join(broadcast_if_few(*saved_counting(newest)), "unit", "left")
+            rows = rows.where("layer = coalesce(newest, 0)")
+        # A tally is only as current as the outcome needed it to be, so it does not go into the ledger.
+        tallies = {fact.name for op in self._lane.operations for fact in op.consults if isinstance(fact, Tally)}
+        working = {"readings", "unit", "valid", "cleared", "layer", "newest", *tallies}
+        return checkpoint(rows.selectExpr(*(name for name in rows.columns if name not in working)))
+
+    def _entries_of(self, judged: DataFrame) -> DataFrame:
+        return judged.select("turn", "unit", self._entries)
 
     def _judged(self, requests: DataFrame, book: DataFrame | None) -> DataFrame:
         if book is not None:

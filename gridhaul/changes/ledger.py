@@ -11,13 +11,14 @@ from gridhaul.operators.joins import union_all
 
 @dataclass(frozen=True)
 class Ledger:
-    """One row per request: ``seq``, ``op``, ``turn``, ``outcome``, its arguments, and the facts of
+    """One row per request: ``seq``, ``op``, ``turn``, ``outcome``, its arguments, and the records of
     :mod:`gridhaul.changes.facts` as they stood just before it.
 
-    It is held in sections, each with the columns of its own operations.
+    It is held in sections, each with the columns of its own operations, and has at most ``size`` rows.
     """
 
     sections: Sequence[tuple[Sequence[Operation], DataFrame]]
+    size: int
 
     @property
     def operations(self) -> list[Operation]:
@@ -41,4 +42,4 @@ class Ledger:
 
     def where(self, condition: Column) -> "Ledger":
         """A part of the ledger, such as the requests of one week."""
-        return Ledger([(operations, rows.where(condition)) for operations, rows in self.sections])
+        return Ledger([(operations, rows.where(condition)) for operations, rows in self.sections], self.size)

@@ -7,30 +7,29 @@ and leave it to the next pass to confirm or correct them.
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType
 
 from gridhaul.changes.facts import PARKED, Fact
 from gridhaul.changes.journal import READINGS_TYPE, UNREACHABLE, is_about
 from gridhaul.changes.operations import Operation
+from gridhaul.operators.timeline import scanned, values_of
 
 # The first guess is that every van finds parking, which reveals when each would leave again.
 FIRST_READINGS = f"cast(map('{PARKED.name}', struct(-{UNREACHABLE}, null)) as {READINGS_TYPE})"
-_PARKED = PARKED.name
 
 
-def rival_topics(operations: Sequence[Operation], contested: Sequence[Fact]) -> list[str]:
-    """The topics of the operations that need two things to be free, and take both."""
-    topics = []
+def double_claims(operations: Sequence[Operation], contested: Sequence[Fact]) -> dict[Operation, list[str]]:
+    """The operations that need two things to be free and take both, with the topics of those things."""
+    claims = {}
     for operation in operations:
         consulted = {fact.topic for fact in operation.consults if fact in contested}
         taken = [posting.topic for posting in operation.posts if posting.topic in consulted]
         if len(taken) > 1 and not operation.on_van:
-            topics += taken
-    return topics
+            claims[operation] = taken
+    return claims
 
 
 def without_late_claims(journal: DataFrame, topics: Sequence[str]) -> DataFrame:
@@ -40,13 +39,14 @@ def without_late_claims(journal: DataFrame, topics: Sequence[str]) -> DataFrame:
     withdrawn request are spoiled, so that it is sure to be judged again.
     """
     claims = f"collect_list(if(fact is null and {is_about(topics)}, account, null)) over (partition by turn)"
-    ranges = journal.repartitionByRange("turn").selectExpr("*", f"{claims} as claims", "false as late")
+    spoiled = {"amount": f"if(late, {UNREACHABLE}, amount)", "threshold": "if(late, null, threshold)"}
     return (
-        ranges.sortWithinPartitions("turn")
-        .mapInArrow(_mark_late, ranges.schema.toNullable())
+        journal.repartitionByRange("turn")
+        .selectExpr("*", f"{claims} as claims")
+        .sortWithinPartitions("turn")
+        .withColumn("late", scanned(_mark_late, ["turn", "claims"], BooleanType()))
         .where("not late or fact is not null")
-        .withColumns({"amount": F.expr(f"if(late, {UNREACHABLE}, amount)"), "threshold": F.expr("if(late, null, threshold)")})
-        .drop("claims", "late")
+        .selectExpr(*(f"{spoiled.get(name, name)} as {name}" for name in journal.columns))
     )
 
 
@@ -55,43 +55,40 @@ def with_queues_walked(totals: DataFrame) -> DataFrame:
 
     A van that they newly let in is not counted yet, as it is not known when it would leave.
     """
-    ordered = totals.sortWithinPartitions("account", "turn", F.asc_nulls_last("fact"))
-    return ordered.mapInArrow(_walk_queues, totals.schema.toNullable())
+    inputs = [
+        f"if({is_about([PARKED.topic])}, account, null) as lot",
+        "unit as van",
+        "fact is null and amount < 0 as leaves",
+        "if(amount < threshold, try_subtract(threshold, posted_amount), null) as room",
+    ]
+    return totals.sortWithinPartitions("account", "turn", F.asc_nulls_last("fact")).withColumn(
+        "posted_amount", F.col("posted_amount") - scanned(_count_turned_away, inputs, LongType())
+    )
 
 
-def _mark_late(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark_late(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     taken, current, late = set(), None, False
     for batch in batches:
         marks = []
-        for turn, claims in zip(batch["turn"].to_numpy().tolist(), batch["claims"].to_numpy(zero_copy_only=False)):
+        for turn, claims in zip(values_of(batch, "turn"), values_of(batch, "claims")):
             if turn != current:
                 current, late = turn, not taken.isdisjoint(claims)
                 taken.update(() if late else claims)
             marks.append(late)
-        yield batch.set_column(batch.schema.get_field_index("late"), "late", pa.array(marks, pa.bool_()))
+        yield pa.array(marks, pa.bool_())
 
 
-def _walk_queues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lot, correction, turned_away = None, 0, set()
+def _count_turned_away(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each entry, how many of the vans that its total counts as parked did not find room."""
+    current, turned_away = None, set()
     for batch in batches:
-        positions = np.flatnonzero(pc.ends_with(batch["account"], f"|{_PARKED}").to_numpy(zero_copy_only=False))
-        parking = batch.take(positions)
-        totals = batch["posted_amount"].to_numpy().copy()
-        columns = (parking["account"], parking["unit"], parking["fact"].is_valid(), parking["amount"])
-        columns += (parking["threshold"].fill_null(UNREACHABLE), parking["posted_amount"])
-        corrected = []
-        for account, van, arrives, amount, room, total in zip(
-            *(column.to_numpy(zero_copy_only=False).tolist() for column in columns)
-        ):
-            if account != lot:
-                lot, correction, turned_away = account, 0, set()
-            total += correction
-            corrected.append(total)
-            if arrives and amount < room <= total:
+        counts = []
+        for lot, van, leaves, room in zip(*(values_of(batch, field.name) for field in batch.type)):
+            if lot != current:
+                current, turned_away = lot, set()
+            counts.append(len(turned_away))
+            if leaves:
+                turned_away.discard(van)
+            elif lot is not None and room is not None and room + len(turned_away) <= 0:
                 turned_away.add(van)
-                correction -= 1
-            elif not arrives and amount < 0 and van in turned_away:
-                turned_away.remove(van)
-                correction += 1
-        totals[positions] = corrected
-        yield batch.set_column(batch.schema.get_field_index("posted_amount"), "posted_amount", pa.array(totals))
+        yield pa.array(counts, pa.int64())

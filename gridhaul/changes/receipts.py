@@ -6,6 +6,7 @@ from gridhaul.changes.batch import Applied
 from gridhaul.changes.effects import AMOUNT, LINE_AFTER, VAN_AFTER, new_row
 from gridhaul.functions.lists import entries
 from gridhaul.operators.joins import lookup, union_all
+from gridhaul.operators.timeline import running
 
 
 def _given(*names: str) -> dict[str, str]:
@@ -74,9 +75,8 @@ def receipts(applied: Applied) -> DataFrame:
     if op in _BALANCES:
         name, key, step = _BALANCES[op]
         if step:
-            accepted = applied.timeline.running(
-                accepted.selectExpr("*", f"{key} as holder"), ["holder"], sums={"so_far": step}
-            )
+            accepted = accepted.selectExpr("*", f"{key} as holder")
+            accepted = running(accepted, applied.ledger.size, ["holder"], sums={"so_far": step})
         table = applied.before[name]
         accepted = lookup(accepted, table.selectExpr(f"{table.columns[0]} as key", "struct(*) as stored"), {"key": key})
     shown = accepted.selectExpr("seq", "outcome", *(f"{sql} as {name}" for name, sql in _COLUMNS[op].items()))

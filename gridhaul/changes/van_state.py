@@ -9,12 +9,14 @@ holding one van at a time.
 import math
 from collections import namedtuple
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
-from gridhaul.changes import facts as f
 from gridhaul.changes.operations import Operation, by_operation
+from gridhaul.operators.timeline import scanned, values_of
 
 # The refusals that depend on the van's state. All others are known before the scan.
 _STATE_REFUSALS = {
@@ -38,9 +40,21 @@ _INPUTS = (
     *("payload.packages", "payload.lines", "line.quantity", "line.price"),
     *("service.home_base", "business.location", "site.x", "site.y"),
 )
-_OUTPUTS = (f.VAN.name, f.PAYLOAD.name, f.LINE.name, "leg")
 _Request = namedtuple("_Request", [path.replace(".", "_") for path in _INPUTS])
 
+# What the scan returns for a request.
+_NUMBER, _TEXT = pa.int64(), pa.string()
+_STATE = pa.struct(
+    {
+        "van": pa.struct(
+            {"fuel": _NUMBER, "capacity": _NUMBER, "sales": _NUMBER, "driven_by": _TEXT, "located_at": _TEXT}
+        ),
+        "payload": pa.struct({"packages": _NUMBER, "lines": _NUMBER}),
+        "line": pa.struct({"quantity": _NUMBER, "price": _NUMBER}),
+        "leg": _NUMBER,
+    }
+)
+
 
 def cleared(operations: Sequence[Operation]) -> str:
     """SQL for a column ``cleared``: whether only the state of its van can still stop a request."""
@@ -49,7 +63,8 @@ def cleared(operations: Sequence[Operation]) -> str:
         others = [when for code, when in operation.refusals.items() if code not in _STATE_REFUSALS]
         return " and ".join(["valid", *(f"({when}) is not true" for when in others)])
 
-    return f"{by_operation({operation.name: passes_other_rules(operation) for operation in operations})} as cleared"
+    passes = by_operation({operation.name: passes_other_rules(operation) for operation in operations})
+    return f"{passes} as cleared"
 
 
 def with_van_state(requests: DataFrame) -> DataFrame:
@@ -57,7 +72,14 @@ def with_van_state(requests: DataFrame) -> DataFrame:
 
     The requests must have the column of :func:`cleared` and be partitioned by ``unit``.
     """
-    return requests.sortWithinPartitions("unit", "turn").mapInArrow(_scan, requests.schema.toNullable())
+    present = requests.columns
+    inputs = [f"{path} as {name}" for path, name in zip(_INPUTS, _Request._fields) if path.split(".")[0] in present]
+    state = [name for name in _STATE.names if name in present]
+    return (
+        requests.sortWithinPartitions("unit", "turn")
+        .withColumn("found", scanned(_scan, inputs, from_arrow_type(_STATE)))
+        .selectExpr(f"* except (found, {', '.join(state)})", *(f"found.{name}" for name in state))
+    )
 
 
 class _Van:
@@ -122,34 +144,17 @@ class _Van:
                 self.located_at = None
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     # A unit is a hash of the van's key, so once in a long while it holds two vans.
     unit, vans = None, {}
     for batch in batches:
+        given = batch.type.names
+        columns = (values_of(batch, name) if name in given else repeat(None) for name in _Request._fields)
         found = []
-        for request in map(_Request._make, zip(*(_values(batch, path) for path in _INPUTS))):
+        for request in map(_Request._make, zip(*columns)):
             if request.unit != unit:
                 unit, vans = request.unit, {}
             if (key := (request.id, request.tag)) not in vans:
                 vans[key] = _Van(request)
             found.append(vans[key].step(request))
-        columns = dict(zip(batch.schema.names, batch.columns))
-        for name, values in zip(_OUTPUTS, zip(*found)):
-            if name in columns:
-                columns[name] = pa.array(values, columns[name].type)
-        yield pa.record_batch(columns)
-
-
-def _values(batch: pa.RecordBatch, path: str) -> list:
-    """A column or struct field as Python values, by way of numpy, which is much the faster route."""
-    name, _, field = path.partition(".")
-    if name not in batch.schema.names:
-        return [None] * batch.num_rows
-    column = batch[name]
-    if field:
-        column = column.flatten()[column.type.get_field_index(field)]
-    if not pa.types.is_integer(column.type):
-        return column.to_numpy(zero_copy_only=False).tolist()
-    values = column.fill_null(0).to_numpy().astype(object)
-    values[column.is_null().to_numpy(zero_copy_only=False)] = None
-    return values.tolist()
+        yield pa.array(found, _STATE)

@@ -1,12 +1,13 @@
-"""Running totals and ranks that never send a whole key through one task."""
+"""Running totals, ranks and scans over rows that a column ``turn`` puts in order."""
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from gridhaul.operators.joins import union_all
 from gridhaul.runtime import checkpoint, rows_per_task, saved_counting
@@ -17,79 +18,100 @@ def in_turn(rows: DataFrame, *order: str | Column) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumn("turn", F.monotonically_increasing_id()))
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should take, each with its ``count``."""
+    return rows.groupBy(*key).count().where(f"count > {rows_per_task(rows.sparkSession)}")
+
+
 def cut_points(rows: DataFrame, size: int) -> list[int]:
     """The turns that cut ``size`` rows into stretches which each fit one task."""
     stretches = math.ceil(size / rows_per_task(rows.sparkSession))
-    if stretches < 2:
-        return []
     shares = [position / stretches for position in range(1, stretches)]
     return sorted({int(turn) for turn in rows.approxQuantile("turn", shares, 0.1 / stretches)})
 
 
-@dataclass(frozen=True)
-class Timeline:
-    """The range of ``turn``, cut into blocks of bounded size."""
-
-    edges: Sequence[int] = ()
-
-    @classmethod
-    def of(cls, rows: DataFrame, size: int) -> "Timeline":
-        return cls(cut_points(rows, size))
-
-    def running(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        sums: Mapping[str, str],
-        lasts: Mapping[str, str] | None = None,
-        order: str = "turn",
-    ) -> DataFrame:
-        """Add running sums and last non-null values per key, up to and including each row.
-
-        ``sums`` and ``lasts`` map new column names to SQL expressions. ``order`` starts with
-        ``turn`` and may go on to break ties.
-
-        Each key is windowed block by block. What its earlier blocks amount to is aggregated
-        first and enters each block as an opening row.
-        """
-        lasts = lasts or {}
-        columns = rows.columns
-        inputs = [f"{value} as {name}" for name, value in {**sums, **lasts}.items()]
-        rows = rows.selectExpr("*", *inputs)
-
-        def windowed(partition: Sequence[str], ordering: str, until: str) -> list[str]:
-            frame = f"rows between unbounded preceding and {until}"
-            over = f"over (partition by {', '.join(partition)} order by {ordering} {frame})"
-            return [
-                *(f"sum({name}) {over} as {name}" for name in sums),
-                *(f"last({name}, true) {over} as {name}" for name in lasts),
-            ]
-
-        if not self.edges:
-            return rows.selectExpr(*columns, *windowed(key, order, "current row"))
-
-        blocks = Bucketizer(splits=[-math.inf, *self.edges, math.inf], inputCol="turn", outputCol="_block")
-        rows = checkpoint(blocks.transform(rows))
-        totals = rows.groupBy(*key, "_block").agg(
-            *(F.expr(f"sum({name}) as {name}") for name in sums),
-            *(F.expr(f"max_by({name}, turn) filter (where {name} is not null) as {name}") for name in lasts),
-        )
-        openings = totals.selectExpr(*key, "_block", *windowed(key, "_block", "1 preceding"))
-        return (
-            union_all([rows, openings])
-            .selectExpr(*columns, *windowed([*key, "_block"], order, "current row"))
-            .where("turn is not null")
-        )
-
-
-def ranked(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], name: str, step: str = "1L") -> DataFrame:
+def running(
+    rows: DataFrame,
+    at_most: int,
+    key: Sequence[str],
+    sums: Mapping[str, str],
+    lasts: Mapping[str, str] | None = None,
+    order: str = "turn",
+) -> DataFrame:
+    """Add running sums and last non-null values per key, up to and including each row.
+
+    ``at_most`` bounds the number of rows. ``sums`` and ``lasts`` map new column names to SQL
+    expressions. ``order`` starts with ``turn`` and may go on to break ties.
+
+    If some key is too large for a task, the turns are cut into blocks that are windowed
+    separately. What a key's earlier blocks amount to enters each block as an opening row.
+    """
+    lasts = lasts or {}
+    columns = rows.columns
+    rows = rows.selectExpr("*", *(f"{value} as {name}" for name, value in {**sums, **lasts}.items()))
+
+    def windowed(partition: Sequence[str], ordering: str, until: str) -> list[str]:
+        frame = f"rows between unbounded preceding and {until}"
+        over = f"over (partition by {', '.join(partition)} order by {ordering} {frame})"
+        return [
+            *(f"sum({name}) {over} as {name}" for name in sums),
+            *(f"last({name}, true) {over} as {name}" for name in lasts),
+        ]
+
+    size = at_most
+    if size > rows_per_task(rows.sparkSession):
+        rows, size = saved_counting(rows)
+    if _every_key_fits(rows, size, key):
+        return rows.selectExpr(*columns, *windowed(key, order, "current row"))
+
+    splits = [-math.inf, *cut_points(rows, size), math.inf]
+    rows = Bucketizer(splits=splits, inputCol="turn", outputCol="_block").transform(rows)
+    totals = rows.groupBy(*key, "_block").agg(
+        *(F.expr(f"sum({name}) as {name}") for name in sums),
+        *(F.expr(f"max_by({name}, turn) filter (where {name} is not null) as {name}") for name in lasts),
+    )
+    openings = totals.selectExpr(*key, "_block", *windowed(key, "_block", "1 preceding"))
+    return (
+        union_all([rows, openings.dropna("all", subset=[*sums, *lasts])])
+        .selectExpr(*columns, *windowed([*key, "_block"], order, "current row"))
+        .where("turn is not null")
+    )
+
+
+def ranked(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], name: str, step: str = "1L"
+) -> DataFrame:
     """Number the rows of each key from 1 in the given order, however many rows a key has.
 
     With a ``step``, the number is the running sum of that expression instead.
     """
     rows, size = saved_counting(rows)
-    if size <= rows_per_task(rows.sparkSession):
+    if _every_key_fits(rows, size, key):
         so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumn(name, F.sum(F.expr(step)).over(so_far))
-    rows = in_turn(rows, *key, *order)
-    return Timeline.of(rows, size).running(rows, key, sums={name: step}).drop("turn")
+    return running(in_turn(rows, *key, *order), size, key, sums={name: step}).drop("turn")
+
+
+def scanned(
+    scan: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], inputs: Sequence[str], result: DataType
+) -> Column:
+    """A column that ``scan`` computes in one walk through each sorted partition.
+
+    ``scan`` receives batches of a struct of the SQL ``inputs``; no other column leaves the JVM.
+    Declaring it nondeterministic keeps the optimizer from moving it or dropping the sort.
+    """
+    return F.arrow_udf(scan, result).asNondeterministic()(F.expr(f"struct({', '.join(inputs)})"))
+
+
+def values_of(batch: pa.StructArray, name: str) -> list:
+    """A field of a scanned batch as Python values, by way of numpy, which is much the faster route."""
+    column = batch.field(name)
+    if not pa.types.is_integer(column.type) or not column.null_count:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    values = column.fill_null(0).to_numpy().astype(object)
+    values[column.is_null().to_numpy(zero_copy_only=False)] = None
+    return values.tolist()
+
+
+def _every_key_fits(rows: DataFrame, size: int, key: Sequence[str]) -> bool:
+    return size <= rows_per_task(rows.sparkSession) or not hot_keys(rows, key).count()

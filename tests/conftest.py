@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.log.level", "ERROR")
         # The clocks here change during the log, and no result may depend on that.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -60,7 +61,7 @@ def medium():
 
 @pytest.fixture(scope="session")
 def tangled(tmp_path_factory):
-    return Export.write(tmp_path_factory.mktemp("tangled"), **tangled_network(seed=1))
+    return Export.write(tmp_path_factory.mktemp("tangled"), **tangled_network(seed=3))
 
 
 @pytest.fixture(scope="session")
