@@ -64,6 +64,11 @@ def parking_report(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.parking_report(read_network(spark, folder))
 
 
+def parking_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The vans at each location in tag order, one row each."""
+    return fleet.parking_list(read_network(spark, folder))
+
+
 def stranded_vans(spark: SparkSession, folder: str) -> DataFrame:
     """Vans that cannot get back to base, and the value of their cargo."""
     return fleet.stranded_vans(read_network(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridhaul.functions.geometry import leg_fuel, point
 from gridhaul.network import Network
 from gridhaul.operators.joins import lookup, union_all
+from gridhaul.operators.timeline import ranked
 from gridhaul.schema import VAN_KEY
 
 
@@ -68,6 +69,17 @@ def parking_report(network: Network) -> DataFrame:
     )
 
 
+def parking_list(network: Network) -> DataFrame:
+    """The vans at each location in tag order, one row each, marking those beyond its parking places.
+
+    This is the list of the location report in a form that suits a yard of any size.
+    """
+    vans = lookup(network.vans.selectExpr(*VAN_KEY, "located_at as label"), network.locations, ["label"], "inner")
+    return ranked(vans.select("label", "space", *VAN_KEY), ["label"], ["tag", "id"], "position").selectExpr(
+        "label", "position", *VAN_KEY, "(position > space) is true as over_space"
+    )
+
+
 def stranded_vans(network: Network) -> DataFrame:
     """The vans that lack the fuel or a known route to get home, and the value of the goods on them."""
     values = network.contain.groupBy(*VAN_KEY).agg(F.expr("sum(quantity * price) as payload_value"))

@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = "spark.gridhaul.rowsPerTask"
 
 
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. They also run on any other session."""
+    return (
+        SparkSession.builder.appName(name)
+        # One pass over a mixed batch generates more classes than the default cache of 100 holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.unix.domain.socket.enabled", "true")
+    )
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one group a single task or a broadcast may hold; larger groups are split."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))

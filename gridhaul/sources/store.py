@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridhaul.network import Network
 from gridhaul.operators.joins import union_all
 from gridhaul.runtime import concurrently, new_folder
 from gridhaul.sources.files import Folder
@@ -108,6 +109,10 @@ class Store:
         version = version or self.version()
         return {name: self.read(name, version) for name in version.schemas}
 
+    def network(self, opening: Network) -> Network:
+        """The current state of a network: its tables in the current version, otherwise as in ``opening``."""
+        return opening.replace(self.tables()) if self.current() else opening
+
     def appended(self, name: str, since: int = 1) -> DataFrame:
         """The rows that the versions from ``since`` on wrote to a table, such as a ledger."""
         versions = [self.version(number) for number in self.numbers() if number >= since]

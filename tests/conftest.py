@@ -2,9 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from gridhaul.runtime import ROWS_PER_TASK
+from gridhaul.runtime import ROWS_PER_TASK, session_builder
 from tests.exports import Export
 from tests.generated import tangled_network
 
@@ -12,12 +11,12 @@ from tests.generated import tangled_network
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.log.level", "ERROR")
         # The clocks here change during the log, and no result may depend on that.
         .config("spark.sql.session.timeZone", "America/St_Johns")
