@@ -66,7 +66,9 @@ def _assign(points: DataFrame, sites: Sequence[Site]) -> DataFrame:
 
 def _centres(points: DataFrame, group: str, *extras: str) -> list:
     """The ``weight`` and mean point of each of a fixed number of groups, in order."""
-    means = (f"double(sum(cast({axis}_coord as decimal(19)) * businesses)) / sum(businesses) as {axis}" for axis in "xy")
+    means = (
+        f"double(sum(cast({axis}_coord as decimal(19)) * businesses)) / sum(businesses) as {axis}" for axis in "xy"
+    )
     return sorted(points.groupBy(group).agg(*map(F.expr, ["sum(businesses) as weight", *means, *extras])).collect())
 
 

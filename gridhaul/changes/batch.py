@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from gridhaul.changes import judge
 from gridhaul.changes.effects import network_after
+from gridhaul.changes.lanes import Lane, beside_facts, grouped, prepare
 from gridhaul.changes.ledger import Ledger
-from gridhaul.changes.operations import Operation, is_one_of, named, written_by
+from gridhaul.changes.operations import Operation, arguments_of, derived_columns, is_one_of, named, outcome, written_by
 from gridhaul.network import Network
 from gridhaul.operators.joins import broadcast_if_few, union_all
 from gridhaul.operators.timeline import cut_points, hot_keys, in_turn
-from gridhaul.runtime import as_table, concurrently, rows_per_task, saved_counting
+from gridhaul.runtime import rows_per_task, saved_counting, saved_together
 
 BY_ISSUE = ("seq",)
 BY_ARRIVAL = ("received_at", "seq")
@@ -67,11 +68,10 @@ def apply_requests(
     if tuple(order) == BY_ISSUE:
         ordered = requests.selectExpr("*", "seq as turn")
     else:
-        arguments = (name for operation in operations for name in operation.arguments)
-        used = dict.fromkeys(["seq", "op", *order, *keep, *arguments])
+        used = dict.fromkeys(["seq", "op", *order, *keep, *arguments_of(operations)])
         ordered = in_turn(requests.where(is_one_of(operations)).selectExpr(*used).distinct(), *order)
 
-    lanes = judge.prepare(network, ordered, operations, keep)
+    lanes = prepare(network, ordered, operations, keep)
     if cuts := _cuts_for_busy_vans(lanes):
         ledger = _settle_in_stretches(network, ordered, operations, keep, cuts)
     else:
@@ -97,7 +97,13 @@ def apply_batches(network: Network, batches: Sequence[tuple[str, DataFrame]]) ->
 
 def preview_requests(network: Network, requests: DataFrame) -> DataFrame:
     """``seq``, ``op`` and the ``outcome`` that each request would have if it were the only one."""
-    return union_all([judge.judge_alone(network, requests, named(None)), _unknown(requests, ())])
+    verdicts = (
+        beside_facts(network, requests, family)
+        .selectExpr("*", *derived_columns(family))
+        .selectExpr("seq", "op", outcome(family))
+        for family in grouped(named(None), "family")
+    )
+    return union_all([*verdicts, _unknown(requests, ())])
 
 
 def _unknown(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -105,7 +111,7 @@ def _unknown(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
     return strangers.selectExpr("seq", "op", *keep, "'unknown_op' as outcome").distinct()
 
 
-def _cuts_for_busy_vans(lanes: Sequence[judge.Lane]) -> list[int]:
+def _cuts_for_busy_vans(lanes: Sequence[Lane]) -> list[int]:
     """Where to cut the batch so that no van has more requests in a stretch than a task should take."""
     for lane in lanes:
         if lane.on_vans and lane.size > rows_per_task(lane.requests.sparkSession):
@@ -127,11 +133,10 @@ def _settle_in_stretches(
     ledgers = []
     for low, high in pairwise(["null", *cuts, "null"]):
         if ledgers:
-            tables = network_after(network, ledgers[-1]).tables(*written_by(operations))
-            saved = concurrently(ordered.sparkSession, as_table, tables.values())
-            network = network.replace(dict(zip(tables, saved)))
+            changed = network_after(network, ledgers[-1]).tables(*written_by(operations))
+            network = network.replace(saved_together(changed))
         stretch = ordered.where(f"(turn > {low}) is not false and (turn <= {high}) is not false")
-        ledgers.append(judge.settle(judge.prepare(network, stretch, operations, keep)))
+        ledgers.append(judge.settle(prepare(network, stretch, operations, keep)))
     sections = zip(*(ledger.sections for ledger in ledgers))
     joined = [(parts[0][0], union_all(rows for _, rows in parts)) for parts in sections]
     return Ledger(joined, sum(ledger.size for ledger in ledgers))

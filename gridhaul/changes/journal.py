@@ -34,7 +34,13 @@ def contested_facts(operations: Sequence[Operation]) -> list[Fact]:
     return [fact for fact in consulted if fact.topic in topics]
 
 
-def entries(operations: Sequence[Operation], contested: Sequence[Fact]) -> Column | None:
+def users(operations: Sequence[Operation], contested: Sequence[Fact]) -> list[Operation]:
+    """The operations that consult or change a contested fact."""
+    topics = {fact.topic for fact in contested}
+    return [op for op in operations if any(part.topic in topics for part in (*op.consults, *op.posts))]
+
+
+def entries(operations: Sequence[Operation], contested: Sequence[Fact]) -> Column:
     """A generator of the readings on which a request was judged and, if it is accepted, its postings."""
     topics = {fact.topic for fact in contested}
     makers = defaultdict(list)
@@ -42,8 +48,6 @@ def entries(operations: Sequence[Operation], contested: Sequence[Fact]) -> Colum
         readings = [_reading(fact) for fact in operation.consults if fact in contested]
         for entry in [*readings, *(_posting(posting) for posting in operation.posts if posting.topic in topics)]:
             makers[entry].append(operation)
-    if not makers:
-        return None
     made = ", ".join(f"if({is_one_of(ops)} and ({when}), {entry}, null)" for (when, entry), ops in makers.items())
     return F.expr(f"inline(filter(array({made}), entry -> valid and entry.account is not null))")
 
@@ -94,8 +98,9 @@ def values_read(schema: StructType, contested: Sequence[Fact]) -> dict[str, Colu
     def value(fact: Fact) -> str:
         if isinstance(fact, Tally):
             return f"{fact.name} + {_amount_read(fact)}"
-        record, fields = _record_read(fact), schema[fact.name].dataType.simpleString()
-        return f"case when {record} is null then {fact.name} when {record} <> '' then from_json({record}, '{fields}') end"
+        record = _record_read(fact)
+        parsed = f"from_json({record}, '{schema[fact.name].dataType.simpleString()}')"
+        return f"case when {record} is null then {fact.name} when {record} <> '' then {parsed} end"
 
     return {fact.name: F.expr(value(fact)) for fact in contested if fact.name in schema.names}
 
@@ -131,7 +136,9 @@ def _reading(fact: Fact) -> tuple[str, str]:
 def _posting(posting: Posting) -> tuple[str, str]:
     """When a request makes the posting, and the entry for it."""
     account, when = _account(posting.topic, posting.key), f"outcome = 'accepted' and {posting.when}"
-    return when, _entry(account, record=posting.record) if posting.record else _entry(account, amount=f"{posting.amount}L")
+    if posting.record:
+        return when, _entry(account, record=posting.record)
+    return when, _entry(account, amount=f"{posting.amount}L")
 
 
 def _account(topic: str, key: Sequence[str]) -> str:

@@ -2,7 +2,7 @@
 
 The result equals running the requests one at a time, yet all of them are judged in parallel:
 
-1. Joins put the snapshot's facts beside each request, and each request is judged on those.
+1. Each request is judged on the snapshot's facts.
 2. The accepted requests post their effects to the journal, and a window over each account tells
    every request what the requests before it changed.
 3. The requests that were judged on outdated facts are judged again, and step 2 repeats.
@@ -16,199 +16,162 @@ one van cost no passes, because a van's requests are judged together as one ``un
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import count, groupby
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.changes import journal, lookahead, van_state
-from gridhaul.changes.facts import PARKED, Fact, Record, Tally, with_opening_values
-from gridhaul.changes.intake import is_valid
+from gridhaul.changes.facts import PARKED, Fact, Record, Tally
+from gridhaul.changes.lanes import Lane
 from gridhaul.changes.ledger import Ledger
-from gridhaul.changes.operations import Operation, by_operation, first_that_holds, is_one_of
-from gridhaul.network import Network
+from gridhaul.changes.operations import derived_columns, is_one_of, outcome
 from gridhaul.operators.joins import broadcast_if_few, union_all
 from gridhaul.runtime import checkpoint, concurrently, rows_per_task, saved_counting
 
 _log = logging.getLogger(__name__)
 
+# A large journal is patched, and not rewritten, once less than this share of the requests is stale.
+_PATCH_BELOW = 0.002
 
-@dataclass(frozen=True)
-class Lane:
-    """The requests about vans, or all the others, stored beside the snapshot's facts."""
-
-    operations: Sequence[Operation]
-    requests: DataFrame
-    size: int
-
-    @property
-    def on_vans(self) -> bool:
-        return self.operations[0].on_van
 
+def settle(lanes: Sequence[Lane]) -> Ledger:
+    """Every request with its ``outcome`` and the records as it found them."""
+    spark = lanes[0].requests.sparkSession
+    size = sum(lane.size for lane in lanes)
+    contested = journal.contested_facts([operation for lane in lanes for operation in lane.operations])
+    judges = [_Judge(lane, contested) for lane in lanes]
+    if involved := [judge for judge in judges if judge.journal_users]:
+        book = _Book(concurrently(spark, _Judge.judge_first, involved), contested, size)
+        if _first_claim_wins(involved, contested):
+            involved[0].judge_finally(book.entries)
+        else:
+            while (units := book.stale_units()) is not None:
+                again = partial(_Judge.judge_again, entries=book.entries, units=units)
+                book.replace(units, concurrently(spark, again, involved))
+    verdicts = concurrently(spark, _Judge.verdicts, judges)
+    return Ledger([(lane.operations, rows) for lane, rows in zip(lanes, verdicts)], size)
 
-def judge_alone(network: Network, requests: DataFrame, operations: Sequence[Operation]) -> DataFrame:
-    """Each request's outcome if it were the only one."""
-    return union_all(
-        _beside_facts(network, requests, family, ())
-        .selectExpr("*", *_helpers(family))
-        .selectExpr("seq", "op", _outcome(family))
-        for family in _families(operations)
-    )
 
+def _first_claim_wins(judges: Sequence["_Judge"], contested: Sequence[Fact]) -> bool:
+    """Whether the first reading of the journal is already exact.
 
-def prepare(
-    network: Network, requests: DataFrame, operations: Sequence[Operation], keep: Sequence[str]
-) -> list[Lane]:
-    """Drop redelivered copies, validate the arguments and look up the snapshot's facts, all once."""
+    When one operation competes with itself for one record, the earliest request that passes on
+    the snapshot is right, and what the later ones post only repeats its effect.
+    """
+    operations = [operation for judge in judges for operation in judge.journal_users]
+    return len(operations) == 1 and len(contested) == 1 and isinstance(contested[0], Record)
 
-    def lane(members: Sequence[Operation]) -> Lane:
-        unit = "if(valid, xxhash64(id, tag), turn)" if members[0].on_van else "turn"
-        parts = (_beside_facts(network, requests, family, ["turn", *keep]) for family in _families(members))
-        return Lane(members, *saved_counting(union_all(parts).selectExpr("*", f"{unit} as unit")))
 
-    groups = [list(members) for _, members in groupby(operations, lambda operation: operation.on_van)]
-    return concurrently(requests.sparkSession, lane, groups)
+class _Book:
+    """Keeps the journal of a batch of ``size`` requests from one pass to the next.
 
+    Its entries are ``_open``, the accounts that the last pass read again, and ``_closed``, the rest.
+    """
 
-def settle(lanes: Sequence[Lane]) -> Ledger:
-    """Every request with its ``outcome`` and the facts as it found them."""
-    spark = lanes[0].requests.sparkSession
-    operations = [operation for lane in lanes for operation in lane.operations]
-    contested = journal.contested_facts(operations)
-    judges = [_Judge(lane, contested) for lane in lanes]
-    involved = [judge for judge in judges if judge.uses_journal]
-    size = sum(lane.size for lane in lanes)
+    def __init__(self, entries: Sequence[DataFrame], contested: Sequence[Fact], size: int):
+        self._has_parking = PARKED in contested
+        self._size = self._stale = size
+        self._open = self._reread(entries)
+        self._whole = self._closed = None
 
-    def reread(entries: Sequence[DataFrame]) -> DataFrame:
-        totals = journal.with_totals(union_all(entries), size)
-        return journal.reread(lookahead.with_queues_walked(totals) if PARKED in contested else totals)
-
-    def revised(book: DataFrame, stale: int) -> DataFrame:
-        units = broadcast_if_few(book.where("stale").select("unit"), stale)
-        new = concurrently(spark, lambda judge: judge.judge_again(book, units), involved)
-        book = book.drop("stale")
-        if size <= rows_per_task(spark):
-            return reread([book.join(units, "unit", "left_anti"), *new])
-        # Of a large journal, only the accounts that these units touch are shuffled and read again.
-        touched = union_all([book.join(units, "unit", "left_semi"), *new]).select("account").distinct()
-        touched = broadcast_if_few(*saved_counting(touched))
-        settled = book.join(touched, "account", "left_anti").selectExpr("*", "false as stale")
-        others = book.join(touched, "account", "left_semi").join(units, "unit", "left_anti")
-        return union_all([settled, reread([others, *new])])
-
-    if involved:
-        book = reread(concurrently(spark, _Judge.judge_first, involved))
-        if _first_claim_wins(operations, contested):
-            involved[0].judge_finally(book)
+    @property
+    def entries(self) -> DataFrame:
+        return union_all(part.drop("stale") for part in (self._open, self._closed) if part is not None)
+
+    def stale_units(self) -> DataFrame | None:
+        """Run the pass and name the units to judge again, if there are any."""
+        self._open, self._stale = saved_counting(self._open, "stale")
+        _log.info("a pass over %d requests left %d outdated readings", self._size, self._stale)
+        return broadcast_if_few(self._open.where("stale").select("unit"), self._stale) if self._stale else None
+
+    def replace(self, units: DataFrame, new: Sequence[DataFrame]) -> None:
+        """Exchange the entries of some units."""
+        entries = self.entries
+        if self._size <= rows_per_task(entries.sparkSession) or self._stale > self._size * _PATCH_BELOW:
+            self._closed = None
         else:
-            for number in count(1):
-                book, stale = saved_counting(book, "stale")
-                _log.info("pass %d left %d outdated readings", number, stale)
-                if not stale:
-                    break
-                book = revised(book, stale)
-    verdicts = concurrently(spark, _Judge.verdicts, judges)
-    return Ledger([(lane.operations, rows) for lane, rows in zip(lanes, verdicts)], size)
+            touched = [entries.join(units, "unit", "left_semi"), *new]
+            if self._closed is None:
+                self._whole = entries
+            else:
+                touched.append(self._open)
+            accounts = broadcast_if_few(*saved_counting(union_all(touched).select("account").distinct()))
+            self._closed = self._whole.join(accounts, "account", "left_anti")
+            entries = entries.join(accounts, "account", "left_semi")
+        self._open = self._reread([entries.join(units, "unit", "left_anti"), *new])
+
+    def _reread(self, entries: Sequence[DataFrame]) -> DataFrame:
+        totals = journal.with_totals(union_all(entries), self._size)
+        return journal.reread(lookahead.with_queues_walked(totals) if self._has_parking else totals)
 
 
 class _Judge:
     """Keeps the latest verdicts on one lane. Its expressions are built once and serve every pass."""
 
     def __init__(self, lane: Lane, contested: Sequence[Fact]):
+        operations = lane.operations
+        self.journal_users = journal.users(operations, contested)
         self._lane = lane
-        self._entries = journal.entries(lane.operations, contested)
-        self._claims = lookahead.double_claims(lane.operations, contested)
+        self._entries = journal.entries(self.journal_users, contested)
+        self._claims = lookahead.double_claims(operations, contested)
         self._values_read = journal.values_read(lane.requests.schema, contested)
-        self._outcome = F.expr(_outcome(lane.operations))
-        helpers = [*_helpers(lane.operations), van_state.cleared(lane.operations)] if lane.on_vans else []
-        self._helpers = [F.expr(helper) for helper in helpers]
-        self._first = None
-        self._revisions = []
-
-    @property
-    def uses_journal(self) -> bool:
-        return self._entries is not None
+        self._helpers = [F.expr(column) for column in (*derived_columns(operations), van_state.cleared(operations))]
+        self._outcome = F.expr(outcome(operations))
+        self._all = self._judged(lane.requests)
+        self._revisions, self._revised = [], 0
 
     def judge_first(self) -> DataFrame:
-        """Judge all requests on the snapshot and return their journal entries."""
-        judged = self._judged(self._lane.requests, None)
-        self._first = checkpoint(judged) if self._lane.on_vans else judged
+        """The journal entries of all requests, as judged on the snapshot."""
+        if self._lane.on_vans:
+            self._all = checkpoint(self._all)
         if not self._claims:
-            return self._entries_of(self._first)
+            return self._entries_of(self._all)
         claiming = is_one_of(self._claims)
         topics = [topic for topics in self._claims.values() for topic in topics]
-        claims = lookahead.without_late_claims(self._entries_of(self._first.where(claiming)), topics)
-        return union_all([claims, self._entries_of(self._first.where(f"not {claiming}"))])
-
-    def judge_again(self, book: DataFrame, units: DataFrame) -> DataFrame:
-        """Judge some units on the readings in the book and return their new entries."""
-        requests, book = (rows.join(units, "unit", "left_semi") for rows in (self._lane.requests, book))
-        self._revisions.append(checkpoint(self._judged(requests, book)))
-        return self._entries_of(self._revisions[-1])
-
-    def judge_finally(self, book: DataFrame) -> None:
+        claims = lookahead.without_late_claims(self._entries_of(self._all.where(claiming)), topics)
+        if len(self._claims) == len(self.journal_users):
+            return claims
+        return union_all([claims, self._entries_of(self._all.where(f"not {claiming}"))])
+
+    def judge_again(self, entries: DataFrame, units: DataFrame) -> DataFrame:
+        """Judge some units on their current readings and return their new entries."""
+        requests, entries = (rows.join(units, "unit", "left_semi") for rows in (self._lane.requests, entries))
+        revision, size = saved_counting(self._judged(requests, entries))
+        if size:
+            self._revisions.append(revision)
+            self._revised += size
+        return self._entries_of(revision)
+
+    def judge_finally(self, entries: DataFrame) -> None:
         """Judge all requests on readings that are known to be exact."""
-        self._first = self._judged(self._lane.requests, book)
+        self._all = self._judged(self._lane.requests, entries)
 
     def verdicts(self) -> DataFrame:
         """Each request as it was last judged."""
-        rows = self._judged(self._lane.requests, None) if self._first is None else self._first
+        rows = self._all
         if self._revisions:
             layers = [layer.selectExpr("*", f"{n} as layer") for n, layer in enumerate([rows, *self._revisions])]
             newest = union_all(layers[1:]).groupBy("unit").agg(F.expr("max(layer) as newest"))
-            rows = union_all(layers).join(broadcast_if_few(*saved_counting(newest)), "unit", "left")
+            rows = union_all(layers).join(broadcast_if_few(newest, self._revised), "unit", "left")
             rows = rows.where("layer = coalesce(newest, 0)")
         # A tally is only as current as the outcome needed it to be, so it does not go into the ledger.
         tallies = {fact.name for op in self._lane.operations for fact in op.consults if isinstance(fact, Tally)}
-        working = {"readings", "unit", "valid", "cleared", "layer", "newest", *tallies}
-        return checkpoint(rows.selectExpr(*(name for name in rows.columns if name not in working)))
+        working = {"readings", "unit", "valid", "cleared", *tallies}
+        return checkpoint(rows.selectExpr(*(name for name in self._all.columns if name not in working)))
 
     def _entries_of(self, judged: DataFrame) -> DataFrame:
         return judged.select("turn", "unit", self._entries)
 
-    def _judged(self, requests: DataFrame, book: DataFrame | None) -> DataFrame:
-        if book is not None:
-            requests = journal.with_readings(requests, book)
+    def _judged(self, requests: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+        if entries is not None:
+            requests = journal.with_readings(requests, entries)
         elif self._lane.on_vans:
             requests = requests.repartition("unit")
         if self._values_read:
-            if book is None:
+            if entries is None:
                 requests = requests.selectExpr("*", f"{lookahead.FIRST_READINGS} as readings")
             requests = requests.withColumns(self._values_read)
         if self._lane.on_vans:
             requests = van_state.with_van_state(requests.select("*", *self._helpers))
         return requests.select("*", self._outcome)
-
-
-def _first_claim_wins(operations: Sequence[Operation], contested: Sequence[Fact]) -> bool:
-    """Whether the first reading of the journal is already exact.
-
-    When one operation competes with itself for one record, the earliest request that passes on
-    the snapshot is right, and what the later ones post only repeats its effect.
-    """
-    topics = {fact.topic for fact in contested}
-    involved = [op for op in operations if any(part.topic in topics for part in (*op.consults, *op.posts))]
-    return len(involved) <= 1 and len(contested) <= 1 and all(isinstance(fact, Record) for fact in contested)
-
-
-def _families(operations: Sequence[Operation]) -> list[list[Operation]]:
-    return [list(members) for _, members in groupby(operations, lambda operation: operation.family)]
-
-
-def _beside_facts(
-    network: Network, requests: DataFrame, family: Sequence[Operation], keep: Sequence[str]
-) -> DataFrame:
-    columns = dict.fromkeys(["seq", "op", *keep, *(name for operation in family for name in operation.arguments)])
-    facts = dict.fromkeys(fact for operation in family for fact in operation.consults)
-    unique = requests.where(is_one_of(family)).selectExpr(*columns).distinct()
-    return with_opening_values(unique.selectExpr("*", f"{is_valid(family)} as valid"), network, facts)
-
-
-def _helpers(operations: Sequence[Operation]) -> list[str]:
-    return [f"{value} as {name}" for operation in operations for name, value in operation.derives.items()]
-
-
-def _outcome(operations: Sequence[Operation]) -> str:
-    verdicts = {operation.name: first_that_holds(operation.refusals, "'accepted'") for operation in operations}
-    return f"if(valid, {by_operation(verdicts)}, 'invalid_input') as outcome"

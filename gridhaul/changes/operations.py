@@ -163,7 +163,11 @@ _RULEBOOK = (
             "not_worker": "if(username is null, all_workers < 1, worker is null)",
             "already_manager": "managed > 0",
         },
-        posts=(f.SERVICE.put(home_base="label", x="site.x", y="site.y"), f.MANAGER.put(username="username"), f.MANAGED.add(1)),
+        posts=(
+            f.SERVICE.put(home_base="label", x="site.x", y="site.y"),
+            f.MANAGER.put(username="username"),
+            f.MANAGED.add(1),
+        ),
         writes=("delivery_services",),
     ),
     Operation(
@@ -338,6 +342,11 @@ def named(names: Iterable[str] | None) -> list[Operation]:
     return [operation for operation in _RULEBOOK if operation.name in names]
 
 
+def arguments_of(operations: Iterable[Operation]) -> list[str]:
+    """The request columns that these operations use."""
+    return list(dict.fromkeys(name for operation in operations for name in operation.arguments))
+
+
 def written_by(operations: Iterable[Operation]) -> list[str]:
     """The tables that these operations change."""
     written = {name for operation in operations for name in operation.writes}
@@ -349,6 +358,17 @@ def is_one_of(operations: Iterable[Operation]) -> str:
     return f"op in ({', '.join(repr(operation.name) for operation in operations)})"
 
 
+def derived_columns(operations: Iterable[Operation]) -> list[str]:
+    """SQL for the helper columns that the refusals mention."""
+    return [f"{value} as {name}" for operation in operations for name, value in operation.derives.items()]
+
+
+def outcome(operations: Iterable[Operation]) -> str:
+    """SQL for a column ``outcome``, over a request's ``valid``, arguments, facts and helper columns."""
+    verdicts = {operation.name: first_that_holds(operation.refusals, "'accepted'") for operation in operations}
+    return f"if(valid, {by_operation(verdicts)}, 'invalid_input') as outcome"
+
+
 def by_operation(choices: Mapping[str, str], otherwise: str = "null") -> str:
     """SQL that picks an expression by the name of a request's operation."""
     branches = " ".join(f"when '{name}' then {choice}" for name, choice in choices.items())

@@ -30,7 +30,8 @@ def within_reach(trips: DataFrame, points: DataFrame, weights: Sequence[str]) ->
     per distinct trip that reaches anything, with the sums and the ``longest_leg`` out.
     """
     trips = checkpoint(trips.select(*_TRIP).dropna().where("fuel > 1").distinct())
-    span = _span(points, *(trips.selectExpr(f"{name}_x as x", f"{name}_y as y", "fuel") for name in ("here", "home")))
+    ends = (trips.selectExpr(f"{name}_x as x", f"{name}_y as y", "fuel") for name in ("here", "home"))
+    span = _span(union_all([points, *ends]), at_most="max(fuel)")
     levels = _levels(span)
     pyramid = _pyramid(points, [], levels, *(f"sum({name}) as {name}" for name in weights))
 
@@ -39,7 +40,8 @@ def within_reach(trips: DataFrame, points: DataFrame, weights: Sequence[str]) ->
     frontier = trips.selectExpr("*", "false as summed")
     for axis in "xy":
         middle = f"shiftright(shiftright(here_{axis}, 1) + shiftright(home_{axis}, 1), {levels[0]})"
-        frontier = frontier.selectExpr("*", f"explode(sequence({middle} - ({radius}), {middle} + {radius})) as cell_{axis}")
+        covered = f"sequence({middle} - ({radius}), {middle} + {radius})"
+        frontier = frontier.selectExpr("*", f"explode({covered}) as cell_{axis}")
 
     out, back = _Bounds(point("here")), _Bounds(point("home"))
     settled = []
@@ -78,7 +80,7 @@ def nearest(seekers: DataFrame, offers: DataFrame, key: str) -> DataFrame:
     plentiful = counted(offers, "offers", key).where(f"offers > {_FEW_OFFERS}")
     many = checkpoint(lookup(offers, plentiful, [key], "left_semi"))
 
-    levels = [level for level in _levels(_span(many)) if level] or [_STEP]
+    levels = _levels(_span(many))
     pyramid = _pyramid(many, [key], levels, "max(have) as have")
     bounds = _Bounds(point("seeker"))
     frontier = None
@@ -95,7 +97,7 @@ def nearest(seekers: DataFrame, offers: DataFrame, key: str) -> DataFrame:
             .select(*seeker, *_CELL)
         )
 
-    in_cells = many.selectExpr("*", *(f"shiftright({axis}, {_STEP}) as cell_{axis}" for axis in "xy"))
+    in_cells = many.selectExpr("*", "x as cell_x", "y as cell_y")
     few = lookup(offers, plentiful, [key], "left_anti")
     leg = fuel_for(distance(point("seeker"), ("x", "y")))
     return (
@@ -129,12 +131,10 @@ class _Bounds:
         self.attained = fuel_for(f"greatest({length(far[0], near[1])}, {length(near[0], far[1])})")
 
 
-def _span(*frames: DataFrame) -> int:
-    """The longer side of the box around all points, but no more than the greatest ``fuel``, if given."""
-    rows = union_all(frames)
+def _span(points: DataFrame, at_most: str = "null") -> int:
+    """The longer side of the box around the points, or the aggregate ``at_most`` if that is smaller."""
     side = "greatest(double(max(x)) - min(x), double(max(y)) - min(y))"
-    span = f"least({side}, max(fuel))" if "fuel" in rows.columns else side
-    return min(int(rows.selectExpr(span).first()[0] or 0), 2**62)
+    return min(int(points.selectExpr(f"least({side}, {at_most})").first()[0] or 0), 2**62)
 
 
 def _levels(span: int) -> list[int]:
@@ -144,7 +144,7 @@ def _levels(span: int) -> list[int]:
 
 
 def _pyramid(points: DataFrame, key: Sequence[str], levels: Sequence[int], *totals: str) -> DataFrame:
-    box = [f"double({edge}({axis})) as {name}_{axis}" for axis in "xy" for edge, name in (("min", "low"), ("max", "high"))]
+    box = ["double(min(x)) as low_x", "double(max(x)) as high_x", "double(min(y)) as low_y", "double(max(y)) as high_y"]
     return checkpoint(
         points.selectExpr("*", f"explode(array({', '.join(map(str, levels))})) as level")
         .groupBy(*key, "level", *(F.expr(f"shiftright({axis}, level) as cell_{axis}") for axis in "xy"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -30,6 +31,15 @@ def cut_points(rows: DataFrame, size: int) -> list[int]:
     return sorted({int(turn) for turn in rows.approxQuantile("turn", shares, 0.1 / stretches)})
 
 
+def equal_stretches(rows: DataFrame, number: str, pieces: int) -> list[tuple[int, int]]:
+    """The first and last value of up to ``pieces`` equally wide ranges that cover an integer expression."""
+    first, last = rows.selectExpr(f"min({number})", f"max({number})").first()
+    if first is None:
+        return []
+    starts = dict.fromkeys(first + (last + 1 - first) * piece // pieces for piece in range(pieces + 1))
+    return [(start, following - 1) for start, following in pairwise(starts)]
+
+
 def running(
     rows: DataFrame,
     at_most: int,

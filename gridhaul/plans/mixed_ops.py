@@ -1,14 +1,15 @@
 """Jobs that apply several operations together, on one shared state, and report on the result."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhaul.changes.batch import apply_batches, apply_requests
 from gridhaul.changes.operations import DELIVERY_OPS
+from gridhaul.operators.timeline import equal_stretches
 from gridhaul.plans.steps import apply_log, published, stored
 from gridhaul.reports import aftermath, history, standard
+from gridhaul.runtime import saved_together
 from gridhaul.sources.store import Store
 from gridhaul.sources.tables import read_network, read_requests
 
@@ -98,14 +99,13 @@ def refresh_product_report(spark: SparkSession, folder: str, output: str | None
     opening, requests = read_network(spark, folder), read_requests(spark, folder)
     store = Store(spark, output)
     if not store.current():
-        store.publish({"product_report": standard.availability(standard.offered_lines(opening))})
+        store.publish({"product_report": standard.availability(standard.offered_lines(opening, opening.vans))})
     if covered := store.version().label:
         requests = requests.where(requests.seq > int(covered))
-    first, last = requests.selectExpr("min(seq)", "max(seq)").first()
-    cuts = [] if first is None else [first - 1 + (last + 1 - first) * step // batches for step in range(batches + 1)]
-    for low, high in pairwise(dict.fromkeys(cuts)):
-        tables = store.tables()
-        applied = apply_requests(opening.replace(tables), requests.where(f"seq > {low} and seq <= {high}"), DELIVERY_OPS)
-        report = aftermath.refreshed_product_report(tables["product_report"], applied)
-        store.publish({**applied.after.tables(*_TRADE_TABLES), "product_report": report}, label=str(high))
+    for first, last in equal_stretches(requests, "seq", batches):
+        batch = requests.where(requests.seq.between(first, last))
+        applied = apply_requests(store.network(opening), batch, DELIVERY_OPS)
+        tables = saved_together(applied.after.tables(*_TRADE_TABLES))
+        report = aftermath.refreshed_product_report(store.read("product_report"), applied.reading(tables))
+        store.publish({**tables, "product_report": report}, label=str(last))
     return store.read("product_report")

@@ -50,8 +50,8 @@ def request_intake(spark: SparkSession, folder: str, output: str | None = None)
         held = union_all(store.appended(name).select("seq") for name in ("valid", "quarantine"))
         new = checkpoint(screened.join(held, "seq", "left_anti"))
     if not store.current() or not new.isEmpty():
-        tables = {"valid": new.where("status = 'valid'").drop("status", "bad_argument"), "quarantine": new.where("status <> 'valid'")}
-        store.publish(tables, partition_by={"valid": "op"})
+        valid = new.where("status = 'valid'").drop("status", "bad_argument")
+        store.publish({"valid": valid, "quarantine": new.where("status <> 'valid'")}, partition_by={"valid": "op"})
     return screened.select("seq", "op", "copies", "status", "bad_argument", "is_late")
 
 

@@ -119,17 +119,16 @@ def refreshed_product_report(report: DataFrame, applied: Applied) -> DataFrame:
     adjusted, because a price range cannot be narrowed by a difference and so that a repeated
     merge changes nothing.
     """
-    ledger = applied.ledger
+    ledger, after = applied.ledger, applied.after
     moved = ledger.accepted("drive_van").select(*VAN_KEY).distinct()
     traded = ledger.accepted("load_van", "purchase_product").selectExpr("barcode", "van.located_at as location")
-    lines = offered_lines(applied.after)
     affected = [
-        offered_lines(applied.before).join(moved, VAN_KEY, "left_semi"),
-        lines.join(moved, VAN_KEY, "left_semi"),
-        lookup(traded, applied.after.products.selectExpr("barcode", "iname as product_name"), ["barcode"], "inner"),
+        *(offered_lines(state, state.vans.join(moved, VAN_KEY, "left_semi")) for state in (applied.before, after)),
+        traded.distinct().join(after.products.selectExpr("barcode", "iname as product_name"), "barcode"),
     ]
     # As a struct, the key also matches when the product has no name.
     key = "struct(product_name, location)"
     outdated = checkpoint(union_all(rows.selectExpr(f"{key} as key") for rows in affected).distinct())
-    fresh = availability(lookup(lines, outdated, {"key": key}, "left_semi"))
+    vans_there = lookup(after.vans, outdated.select("key.location").distinct(), {"location": "located_at"}, "left_semi")
+    fresh = availability(lookup(offered_lines(after, vans_there), outdated, {"key": key}, "left_semi"))
     return lookup(report, outdated, {"key": key}, "left_anti").unionByName(fresh)

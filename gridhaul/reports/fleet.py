@@ -13,7 +13,8 @@ from gridhaul.schema import VAN_KEY
 def with_point(rows: DataFrame, network: Network, label: str, name: str, how: str = "left") -> DataFrame:
     """Add the coordinates of the location in column ``label`` as ``<name>_x`` and ``<name>_y``."""
     x, y = point(name)
-    return lookup(rows, network.locations.selectExpr("label", f"x_coord as {x}", f"y_coord as {y}"), {"label": label}, how)
+    points = network.locations.selectExpr("label", f"x_coord as {x}", f"y_coord as {y}")
+    return lookup(rows, points, {"label": label}, how)
 
 
 def with_home_base(rows: DataFrame, network: Network) -> DataFrame:

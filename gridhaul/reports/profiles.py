@@ -25,9 +25,8 @@ def column_profiles(reports: Mapping[str, DataFrame]) -> DataFrame:
     cells, names = [], []
     for report, rows in reports.items():
         values = ", ".join(f"'{name}', string({name})" for name in rows.columns)
-        cells.append(
-            rows.selectExpr(f"'{report}' as report", f"stack({len(rows.columns)}, {values}) as (column_name, value)", "1 as cell")
-        )
+        stacked = f"stack({len(rows.columns)}, {values}) as (column_name, value)"
+        cells.append(rows.selectExpr(f"'{report}' as report", stacked, "1 as cell"))
         names += [f"('{report}', '{name}')" for name in rows.columns]
     # Listing the columns as well keeps those of an empty report in the result.
     columns = spark.sql(f"select * from values {', '.join(names)} as columns(report, column_name)")

@@ -37,17 +37,16 @@ def owner_report(network: Network) -> DataFrame:
 
 def employee_report(network: Network) -> DataFrame:
     """Each employee with pay, tenure and license details, once per service they manage."""
-    managers = network.delivery_services.selectExpr("manager as username", "'yes' as manager_status")
-    return (
-        network.employees.join(network.drivers, "username", "left")
-        .join(managers, "username", "left")
-        .selectExpr(
-            *("username", "tax_id", "salary", "hired", "experience"),
-            "coalesce(license_id, 'n/a') as license_id",
-            "coalesce(string(successful_trips), 'n/a') as successful_trips",
-            "coalesce(manager_status, 'no') as manager_status",
-        )
+    employees = network.employees.join(network.drivers, "username", "left").selectExpr(
+        *("username", "tax_id", "salary", "hired", "experience"),
+        "coalesce(license_id, 'n/a') as license_id",
+        "coalesce(string(successful_trips), 'n/a') as successful_trips",
     )
+    # Two joins and not one outer join, which could not be split for a manager of very many services.
+    managers = network.delivery_services.selectExpr("manager as username")
+    managing = lookup(managers, employees, ["username"], "inner").selectExpr("*", "'yes' as manager_status")
+    others = employees.join(managers.distinct(), "username", "left_anti").selectExpr("*", "'no' as manager_status")
+    return managing.unionByName(others)
 
 
 def driver_report(network: Network) -> DataFrame:
@@ -88,26 +87,27 @@ def _occupants(network: Network) -> DataFrame:
     """Each location under the name of every business there, else of every service, else under null."""
     services = network.delivery_services.selectExpr("home_base as label", "long_name")
     businesses = network.businesses.selectExpr("location as label", "long_name")
+    shops = businesses.select("label").distinct()
     names = union_all(
         [
             lookup(businesses, counted(services, "repeats", "label"), ["label"]),
-            counted(services, "repeats", "label", "long_name").join(
-                businesses.select("label").distinct(), "label", "left_anti"
-            ),
+            lookup(counted(services, "repeats", "label", "long_name"), shops, ["label"], "left_anti"),
         ]
     )
-    unnamed = network.locations.join(union_all([services, businesses]).select("label").distinct(), "label", "left_anti")
+    unnamed = network.locations.join(shops, "label", "left_anti").join(
+        services.select("label").distinct(), "label", "left_anti"
+    )
     return union_all([lookup(names, network.locations, ["label"], "inner"), unnamed]).fillna(1, "repeats")
 
 
 def product_report(network: Network) -> DataFrame:
     """Per product name and location, the packages on offer and their price range, sorted by both."""
-    return availability(offered_lines(network)).orderBy("product_name", "location")
+    return availability(offered_lines(network, network.vans)).orderBy("product_name", "location")
 
 
-def offered_lines(network: Network) -> DataFrame:
-    """The payload lines of known vans and products, with ``product_name`` and ``location``."""
-    return network.contain.join(network.vans.selectExpr(*VAN_KEY, "located_at as location"), VAN_KEY).join(
+def offered_lines(network: Network, vans: DataFrame) -> DataFrame:
+    """The payload lines of known products on the given vans, with ``product_name`` and ``location``."""
+    return network.contain.join(vans.selectExpr(*VAN_KEY, "located_at as location"), VAN_KEY).join(
         network.products.selectExpr("barcode", "iname as product_name"), "barcode"
     )
 

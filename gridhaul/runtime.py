@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -18,6 +18,8 @@ def session_builder(name: str) -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         # One pass over a mixed batch generates more classes than the default cache of 100 holds.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Iterative jobs leave a checkpoint per pass, which Spark may drop once nothing refers to it.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.unix.domain.socket.enabled", "true")
     )
 
@@ -75,6 +77,12 @@ def saved_counting(
     return saved, observation.get["matches"]
 
 
+def saved_together(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Pass several tables through :func:`as_table` at once."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, as_table, tables.values())))
+
+
 def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

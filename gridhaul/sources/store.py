@@ -45,6 +45,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
         self._commits = Folder(spark, f"{self.root}/commits")
+        self._known: dict[int, Version] = {}
 
     def numbers(self) -> list[int]:
         """The numbers of the complete versions, oldest first."""
@@ -56,10 +57,12 @@ class Store:
 
     def version(self, number: int | None = None) -> Version:
         """A complete version, by default the current one."""
-        name = _commit_name(number or self.current())
-        if not self._commits.has(name):
-            raise FileNotFoundError(f"{self.root} has no complete version {number or ''}".rstrip())
-        return Version(**json.loads(self._commits.read(name)))
+        number = number or self.current()
+        if number not in self._known:
+            if not self._commits.has(_commit_name(number)):
+                raise FileNotFoundError(f"{self.root} has no complete version {number or 'yet'}")
+            self._known[number] = Version(**json.loads(self._commits.read(_commit_name(number))))
+        return self._known[number]
 
     def folder(self, version: Version) -> str:
         """Where a version's tables lie. It has the layout of an export, so any job can read it."""

@@ -1,11 +1,11 @@
 """The feed of requests: Parquet files that arrive in an inbox folder."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridhaul.operators.timeline import equal_stretches
 from gridhaul.schema import REQUESTS
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -47,7 +47,6 @@ def backfill(archive: DataFrame, inbox: str, job: Callable[[DataFrame], DataStre
     """
     spark = archive.sparkSession
     arrival = "timestampdiff(second, timestamp_ntz'1970-01-01 00:00:00', received_at)"
-    first, last = archive.selectExpr(f"nvl(min({arrival}), 0)", f"nvl(max({arrival}), 0) + 1").first()
-    for low, high in pairwise(first + (last - first) * step // deliveries for step in range(deliveries + 1)):
-        archive.where(f"{arrival} >= {low} and {arrival} < {high}").write.mode("append").parquet(inbox)
+    for first, last in equal_stretches(archive, arrival, deliveries) or [(0, 0)]:
+        archive.where(f"{arrival} between {first} and {last}").write.mode("append").parquet(inbox)
         catch_up(spark, job(read_feed(spark, inbox)))

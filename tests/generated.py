@@ -118,7 +118,9 @@ class _Town:
                 for name in self.some("username", 0.4)
             ],
             "locations": [(label, pick("x_coord"), pick("y_coord"), pick("space")) for label in self.some("label")],
-            "businesses": [(name, pick("rating", 0.2), pick("spent"), pick("label")) for name in self.some("long_name")],
+            "businesses": [
+                (name, pick("rating", 0.2), pick("spent"), pick("label")) for name in self.some("long_name")
+            ],
             "delivery_services": [
                 (service, pick("iname", 0.2), pick("label"), pick("username", 0.3)) for service in self.some("id")
             ],
@@ -129,7 +131,9 @@ class _Town:
                 if rng.random() < 0.65
             ],
             "contain": [
-                (*van, barcode, pick("quantity"), pick("price")) for van in vans for barcode in self.some("barcode", 0.22)
+                (*van, barcode, pick("quantity"), pick("price"))
+                for van in vans
+                for barcode in self.some("barcode", 0.22)
             ],
             "fund": [
                 (name, *self.maybe("invested", "invested_date"), business)

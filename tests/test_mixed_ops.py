@@ -99,7 +99,9 @@ def test_delivery_cycle(spark, tangled, output, stages):
         call | {"stage": stage} for stage, op in enumerate(stages, 1) for call in model.run(tangled.requests, [op])
     ]
     counts = Counter(map(van_of, accepted(judged, *stages)))
-    expected = [van | {"aboard": model.aboard(*key), "accepted_requests": counts[key]} for key, van in model.vans.items()]
+    expected = [
+        van | {"aboard": model.aboard(*key), "accepted_requests": counts[key]} for key, van in model.vans.items()
+    ]
     assert_rows(mixed_ops.delivery_cycle(spark, tangled.folder, output, stages), expected)
     tables = Store(spark, output).tables()
     assert_tables(tables, model, ["vans", "contain", "businesses", "drivers"])
@@ -114,7 +116,8 @@ def test_delivery_cycle_refuses_a_repeated_stage(spark, tangled):
 def test_sales_ledger(spark, export):
     _, judged = export.replayed(DELIVERY_OPS)
     expected = [
-        call | call["receipt"] | {"sale_date": call["issued_at"].date()} for call in accepted(judged, "purchase_product")
+        call | call["receipt"] | {"sale_date": call["issued_at"].date()}
+        for call in accepted(judged, "purchase_product")
     ]
     assert_rows(mixed_ops.sales_ledger(spark, export.folder), expected)
 
@@ -176,7 +179,8 @@ def test_service_reconciliation(spark, export):
             fuel_used=receipt.get("fuel_used", 0),
         )
     result = mixed_ops.service_reconciliation(spark, export.folder)
-    assert_rows(result, [(key, *(books[key][name] for name in result.columns[1:])) for key in opening.delivery_services])
+    figures = result.columns[1:]
+    assert_rows(result, [(key, *(books[key][name] for name in figures)) for key in opening.delivery_services])
     balanced = "opening_value + loaded_value - sold_value = closing_value"
     assert result.where(f"not ({balanced} and opening_fuel + fuel_added - fuel_used = closing_fuel)").isEmpty()
 

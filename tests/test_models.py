@@ -25,7 +25,8 @@ def test_prices_are_far_closer_than_the_median_price(spark, medium):
     estimates = analysis.price_estimate(spark, medium.folder)
     assert_rows(estimates.drop("estimated_price"), [line for line in lines if line["tag"] % 5 == 0])
     rows = estimates.collect()
-    assert median(abs(row.estimated_price - row.price) for row in rows) < median(abs(typical - row.price) for row in rows) / 3
+    error = median(abs(row.estimated_price - row.price) for row in rows)
+    assert error < median(abs(typical - row.price) for row in rows) / 3
 
 
 def test_held_out_prices_do_not_affect_the_estimates(spark, tangled, write_export):
@@ -56,14 +57,16 @@ def test_the_forecast_beats_the_mean_and_zero(spark, medium, write_export):
         return sum((row["actual"] - guess(row)) ** 2 / (1 + trained[row["id"]] / 21) for row in rows)
 
     assert loss(lambda row: row["forecast"]) < min(loss(lambda row: trained[row["id"]] / 21), loss(lambda row: 0))
-    assert_rows(analysis.demand_forecast(spark, without_the_last_week(medium, write_export).folder).drop("actual"), rows)
+    earlier = without_the_last_week(medium, write_export)
+    assert_rows(analysis.demand_forecast(spark, earlier.folder).drop("actual"), rows)
 
 
 def asked_for(export):
     """Per business, the products it asked for before the cutoff and those it asked for later."""
     model, early, late = export.model(), defaultdict(set), defaultdict(set)
     for call in export.requests:
-        if call["op"] == "purchase_product" and call["long_name"] in model.businesses and call["barcode"] in model.products:
+        known = call["long_name"] in model.businesses and call["barcode"] in model.products
+        if call["op"] == "purchase_product" and known:
             (early if is_early(call) else late)[call["long_name"]].add(call["barcode"])
     return early, late
 

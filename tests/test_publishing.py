@@ -24,7 +24,8 @@ def test_load_counts_every_relation_and_offers_it_to_sql(spark, medium):
     tables, workers = medium.tables, medium.tables["workers"]
     sizes = {name: len(tables[name]) for name in SNAPSHOT}
     sizes["business_owners"] = sum(user["is_owner"] for user in tables["users"])
-    for name, column in {"work_for": "work_for", "trains": "trainers", "worker_certifications": "certifications"}.items():
+    lists = {"work_for": "work_for", "trains": "trainers", "worker_certifications": "certifications"}
+    for name, column in lists.items():
         sizes[name] = sum(len(members(worker[column])) for worker in workers)
     counts = publishing.network_load(spark, medium.folder).collect()
     assert {row.relation: row.rows_loaded + row.rows_quarantined for row in counts} == sizes
@@ -42,7 +43,13 @@ def test_load_judges_each_relation_alone(spark, write_export, output):
     assert counts.count() == 15
     assert_rows(
         counts.where("rows_loaded + rows_quarantined > 0"),
-        [("users", 1, 1), ("business_owners", 2, 0), ("workers", 1, 0), ("work_for", 1, 1), ("worker_certifications", 1, 0)],
+        [
+            ("users", 1, 1),
+            ("business_owners", 2, 0),
+            ("workers", 1, 0),
+            ("work_for", 1, 1),
+            ("worker_certifications", 1, 0),
+        ],
     )
     quarantine = Store(spark, output).read("quarantine")
     assert_rows(
@@ -71,7 +78,8 @@ def test_intake_stores_each_request_once_however_often_it_runs(spark, export, wr
     for call in unique(export.requests):
         status, argument = fault(call)
         late = call["received_at"] - call["issued_at"] > timedelta(minutes=15)
-        expected.append(call | {"copies": copies[call["seq"]], "status": status, "bad_argument": argument, "is_late": late})
+        findings = {"copies": copies[call["seq"]], "status": status, "bad_argument": argument, "is_late": late}
+        expected.append(call | findings)
 
     publishing.request_intake(spark, write_export(requests=export.requests[::2]).folder, output)
     for _ in range(2):

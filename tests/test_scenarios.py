@@ -62,7 +62,8 @@ def test_from_an_empty_network_to_a_sale(spark, write_export, output):
 
 def test_fuel_between_labels(spark, write_export):
     export = write_export(locations=[("a", 0, 0, None), ("b", 3, 4, None), ("c", -1, -1, None), ("twin", 0, 0, 1)])
-    legs = [("a", "b", 6), ("c", "a", 2), ("a", "twin", 1), ("a", "a", 0), ("?", "?", 0), ("a", "?", None), (None, None, None)]
+    legs = [("a", "b", 6), ("c", "a", 2), ("a", "twin", 1), ("a", "a", 0)]
+    legs += [("?", "?", 0), ("a", "?", None), (None, None, None)]
     trips = spark.createDataFrame([leg[:2] for leg in legs], "departure string, arrival string")
     assert_rows(fleet.fuel_required(read_network(spark, export.folder), trips), legs)
 
@@ -105,7 +106,8 @@ def test_parking_is_freed_and_exactly_enough_fuel_will_do(spark, write_export):
     )
     applied = apply_log(spark, export.folder, ["drive_van"])
     assert outcomes(applied) == ["no_space", "accepted", "low_fuel", "accepted"]
-    assert_rows(applied.after.vans.select("tag", "fuel", "located_at"), [(1, 0, "yard"), (2, 6, "lot"), (3, 11, "yard")])
+    vans = applied.after.vans.select("tag", "fuel", "located_at")
+    assert_rows(vans, [(1, 0, "yard"), (2, 6, "lot"), (3, 11, "yard")])
 
 
 def test_a_driver_relieved_of_their_last_van_may_change_service(spark, write_export):
@@ -157,7 +159,8 @@ def test_a_route_opens_once_the_missing_locations_are_added(spark, write_export)
 
 
 def test_the_location_report_lists_vans_by_tag_and_repeats_them_per_service(spark, write_export):
-    parked = [("b", 2, "one"), ("a", 10, "one"), ("a", 2, "one"), ("a", 9000, "one"), ("a", -5000, "one"), ("a", 1, "two")]
+    parked = [("b", 2, "one"), ("a", 10, "one"), ("a", 2, "one"), ("a", 9000, "one"), ("a", -5000, "one")]
+    parked += [("a", 1, "two")]
     export = write_export(
         locations=[("one", 0, 0, None), ("two", 1, 0, 5), ("empty", 2, 0, 5)],
         businesses=[("shop", 1, 0, "two")],
