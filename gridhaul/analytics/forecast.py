@@ -10,14 +10,17 @@ from gridhaul.runtime import checkpoint
 
 # Each weekday starts with this many requests, which keeps the weekly rhythm flat on thin data.
 _WEEKDAY_PRIOR = 10
+# Requests come in tours of about seven. A service's own record counts half when it spans two of them.
+_LEVEL_PRIOR = 15
 
 
 def demand_forecast(network: Network, requests: DataFrame, first_day: date, weeks: int = 3) -> DataFrame:
     """A ``forecast`` per service for the week from ``first_day``, beside the ``actual`` demand so far.
 
-    The model learns from the given number of ``weeks`` before that day. It spreads a service's
-    mean weekly demand over the days by the rhythm of the whole network, because a single service
-    has too few tours to show a rhythm of its own.
+    The model learns from the given number of ``weeks`` before that day. Most services make too few
+    tours to show a level or a rhythm of their own. So a service's mean weekly demand is drawn
+    towards that of a typical service, the more the smaller it is, and then spread over the days
+    by the rhythm of the whole network.
     """
     day = F.datediff(F.to_date("issued_at"), F.lit(first_day))
     demand = checkpoint(
@@ -28,19 +31,22 @@ def demand_forecast(network: Network, requests: DataFrame, first_day: date, week
         .join(network.delivery_services, "id", "left_semi")
     )
     past = demand.where("day < 0")
-    levels = past.groupBy("id").agg((F.sum("actual") / weeks).alias("weekly"))
+    means = past.groupBy("id").agg((F.sum("actual") / weeks).alias("weekly"))
+    levels = network.delivery_services.select("id").join(means, "id", "left").fillna(0)
+    typical = levels.agg(F.median("weekly")).first()[0] or 0.0
+    evidence = (F.col("weekly") + typical) * weeks
+    level = (F.col("weekly") * evidence + typical * _LEVEL_PRIOR) / (evidence + _LEVEL_PRIOR)
+
     by_weekday = dict(past.groupBy(F.pmod("day", 7)).agg(F.sum("actual")).collect())
     rhythm = [by_weekday.get(weekday, 0) + _WEEKDAY_PRIOR for weekday in range(7)]
     shares = F.lit([volume / sum(rhythm) for volume in rhythm])
     return (
-        network.delivery_services.select("id")
-        .join(levels, "id", "left")
-        .select("*", F.posexplode(shares).alias("day", "share"))
+        levels.select("*", F.posexplode(shares).alias("day", "share"))
         .join(demand, ["id", "day"], "left")
         .select(
             "id",
             F.date_add(F.lit(first_day), "day").alias("forecast_date"),
             F.expr("nvl(actual, 0) as actual"),
-            F.expr("nvl(weekly, 0) * share as forecast"),
+            (level * F.col("share")).alias("forecast"),
         )
     )

@@ -17,13 +17,25 @@ from gridhaul.operators.joins import counted, lookup
 
 @dataclass(frozen=True)
 class Posting:
-    """A change that an accepted request makes to one key of a fact. Its texts are SQL."""
+    """A change that an accepted request makes to one key of a fact.
+
+    Attributes:
+        topic: The fact.
+        key: SQL for the key.
+        amount: What is added to a tally.
+        record: SQL for the new value of a record.
+        when: SQL for a further condition.
+        despite: A refusal that only says that the record has this value already. The posting is
+            then made all the same, which is harmless and makes it independent of the record. So a
+            thing that comes and goes any number of times is settled in one pass.
+    """
 
     topic: str
     key: tuple[str, ...]
     amount: int = 0
     record: str | None = None
     when: str = "true"
+    despite: str | None = None
 
 
 @dataclass(frozen=True)
@@ -62,12 +74,13 @@ class Record(Fact):
 
     permanent: bool = False
 
-    def put(self, when: str = "true", **fields: str) -> Posting:
+    def put(self, when: str = "true", despite: str | None = None, **fields: str) -> Posting:
         values = ", ".join(f"{value} as {name}" for name, value in fields.items())
-        return Posting(self.topic, self.key, record=f"to_json(struct({values}))" if fields else "'{}'", when=when)
+        record = f"to_json(struct({values}))" if fields else "'{}'"
+        return Posting(self.topic, self.key, record=record, when=when, despite=despite)
 
-    def clear(self) -> Posting:
-        return Posting(self.topic, self.key, record="''")
+    def clear(self, despite: str | None = None) -> Posting:
+        return Posting(self.topic, self.key, record="''", despite=despite)
 
 
 @dataclass(frozen=True)

@@ -46,7 +46,8 @@ def entries(operations: Sequence[Operation], contested: Sequence[Fact]) -> Colum
     makers = defaultdict(list)
     for operation in operations:
         readings = [_reading(fact) for fact in operation.consults if fact in contested]
-        for entry in [*readings, *(_posting(posting) for posting in operation.posts if posting.topic in topics)]:
+        postings = [_posting(operation, posting) for posting in operation.posts if posting.topic in topics]
+        for entry in readings + postings:
             makers[entry].append(operation)
     made = ", ".join(f"if({is_one_of(ops)} and ({when}), {entry}, null)" for (when, entry), ops in makers.items())
     return F.expr(f"inline(filter(array({made}), entry -> valid and entry.account is not null))")
@@ -133,9 +134,10 @@ def _reading(fact: Fact) -> tuple[str, str]:
     return fact.needed, _entry(account, fact=name, threshold=threshold, amount=_amount_read(fact))
 
 
-def _posting(posting: Posting) -> tuple[str, str]:
+def _posting(operation: Operation, posting: Posting) -> tuple[str, str]:
     """When a request makes the posting, and the entry for it."""
-    account, when = _account(posting.topic, posting.key), f"outcome = 'accepted' and {posting.when}"
+    goes_through = operation.passes(ignoring=[posting.despite]) if posting.despite else "outcome = 'accepted'"
+    account, when = _account(posting.topic, posting.key), f"{goes_through} and {posting.when}"
     if posting.record:
         return when, _entry(account, record=posting.record)
     return when, _entry(account, amount=f"{posting.amount}L")

@@ -43,8 +43,9 @@ def settle(lanes: Sequence[Lane]) -> Ledger:
     judges = [_Judge(lane, contested) for lane in lanes]
     if involved := [judge for judge in judges if judge.journal_users]:
         book = _Book(concurrently(spark, _Judge.judge_first, involved), contested, size)
-        if _first_claim_wins(involved, contested):
-            involved[0].judge_finally(book.entries)
+        if _one_reading_is_exact(involved, contested):
+            for judge in involved:
+                judge.judge_finally(book.entries)
         else:
             while (units := book.stale_units()) is not None:
                 again = partial(_Judge.judge_again, entries=book.entries, units=units)
@@ -53,14 +54,17 @@ def settle(lanes: Sequence[Lane]) -> Ledger:
     return Ledger([(lane.operations, rows) for lane, rows in zip(lanes, verdicts)], size)
 
 
-def _first_claim_wins(judges: Sequence["_Judge"], contested: Sequence[Fact]) -> bool:
-    """Whether the first reading of the journal is already exact.
+def _one_reading_is_exact(judges: Sequence["_Judge"], contested: Sequence[Fact]) -> bool:
+    """Whether the batch needs no passes, as may be the case when only one record is contested.
 
-    When one operation competes with itself for one record, the earliest request that passes on
-    the snapshot is right, and what the later ones post only repeats its effect.
+    If one operation competes with itself, the earliest request that passes on the snapshot is
+    right, and the later ones only repeat its effect. Otherwise no posting may depend on the record.
     """
+    if len(contested) > 1 or not isinstance(contested[0], Record):
+        return False
     operations = [operation for judge in judges for operation in judge.journal_users]
-    return len(operations) == 1 and len(contested) == 1 and isinstance(contested[0], Record)
+    postings = [posting for op in operations for posting in op.posts if posting.topic == contested[0].topic]
+    return len(operations) == 1 or all(posting.despite for posting in postings)
 
 
 class _Book:

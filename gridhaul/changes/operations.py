@@ -1,6 +1,6 @@
 """The rulebook: the 21 operations, what they take and when they are refused."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from gridhaul.changes import facts as f
@@ -40,6 +40,11 @@ class Operation:
     def on_van(self) -> bool:
         return f.VAN in self.consults
 
+    def passes(self, ignoring: Container[str]) -> str:
+        """SQL for whether a request is valid and meets no refusal other than the ignored ones."""
+        others = (f"({when}) is not true" for code, when in self.refusals.items() if code not in ignoring)
+        return " and ".join(["valid", *others])
+
     def limit(self, argument: str) -> int | None:
         """The longest valid length of a text argument."""
         return self.limits.get(argument, REQUESTS.limits.get(argument))
@@ -181,7 +186,7 @@ _RULEBOOK = (
             "already_hired": "job is not null",
             "manages_elsewhere": "managed > if(manager.username = username, 1, 0)",
         },
-        posts=(f.JOB.put(), f.EMPLOYERS.add(1), f.STAFF.add(1)),
+        posts=(f.JOB.put(despite="already_hired"), f.EMPLOYERS.add(1), f.STAFF.add(1)),
         writes=("workers",),
     ),
     Operation(
@@ -190,7 +195,7 @@ _RULEBOOK = (
         arguments=("username", "id"),
         consults=(f.JOB, f.MANAGER),
         refusals={"not_hired": "job is null", "is_manager": "manager.username = username"},
-        posts=(f.JOB.clear(), f.EMPLOYERS.add(-1), f.STAFF.add(-1)),
+        posts=(f.JOB.clear(despite="not_hired"), f.EMPLOYERS.add(-1), f.STAFF.add(-1)),
         writes=("workers",),
     ),
     Operation(
@@ -216,7 +221,7 @@ _RULEBOOK = (
         arguments=("barcode", "iname", "weight"),
         consults=(f.PRODUCT,),
         refusals={"barcode_taken": "product is not null"},
-        posts=(f.PRODUCT.put(),),
+        posts=(f.PRODUCT.put(despite="barcode_taken"),),
         writes=("products",),
     ),
     Operation(
@@ -225,7 +230,7 @@ _RULEBOOK = (
         arguments=("barcode",),
         consults=(f.PRODUCT, f.CARRIERS),
         refusals={"no_product": "product is null", "still_carried": "carriers > 0"},
-        posts=(f.PRODUCT.clear(),),
+        posts=(f.PRODUCT.clear(despite="no_product"),),
         writes=("products",),
     ),
     Operation(

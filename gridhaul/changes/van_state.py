@@ -58,12 +58,7 @@ _STATE = pa.struct(
 
 def cleared(operations: Sequence[Operation]) -> str:
     """SQL for a column ``cleared``: whether only the state of its van can still stop a request."""
-
-    def passes_other_rules(operation: Operation) -> str:
-        others = [when for code, when in operation.refusals.items() if code not in _STATE_REFUSALS]
-        return " and ".join(["valid", *(f"({when}) is not true" for when in others)])
-
-    passes = by_operation({operation.name: passes_other_rules(operation) for operation in operations})
+    passes = by_operation({operation.name: operation.passes(ignoring=_STATE_REFUSALS) for operation in operations})
     return f"{passes} as cleared"
 
 

@@ -8,7 +8,7 @@ from gridhaul.operators.joins import union_all
 from gridhaul.reports import standard
 from gridhaul.reports.profiles import column_profiles
 from gridhaul.runtime import checkpoint
-from gridhaul.sources.relations import screen_lengths
+from gridhaul.sources.relations import fitting_network, fitting_relations, misfits
 from gridhaul.sources.store import Store
 from gridhaul.sources.tables import read_network, read_requests
 
@@ -16,19 +16,18 @@ from gridhaul.sources.tables import read_network, read_requests
 def network_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Offer a snapshot to SQL as fifteen relations and seven reports, and count the rows of each relation.
 
-    Rows with an over-long text are left out of the relations and published in a table
-    ``quarantine``. The reports cover the whole snapshot, so they agree with the report jobs.
+    Rows with an over-long text are left out of all of them and published in a table ``quarantine``.
     """
     network = read_network(spark, folder)
-    screened = screen_lengths(network)
+    loaded = fitting_relations(network)
     store = Store(spark, output)
-    quarantine = store.read("quarantine", store.publish({"quarantine": screened.quarantined}))
-    for name, rows in screened.loaded.items():
+    quarantine = store.read("quarantine", store.publish({"quarantine": misfits(network)}))
+    for name, rows in loaded.items():
         rows.createOrReplaceTempView(name)
-    standard.register_reports(network)
+    standard.register_reports(fitting_network(network))
     marks = [
-        spark.range(1).select(F.explode(F.lit(list(screened.loaded))).alias("relation")),
-        *(rows.selectExpr(f"'{name}' as relation", "true as loaded") for name, rows in screened.loaded.items()),
+        spark.range(1).select(F.explode(F.lit(list(loaded))).alias("relation")),
+        *(rows.selectExpr(f"'{name}' as relation", "true as loaded") for name, rows in loaded.items()),
         quarantine.selectExpr("relation", "false as loaded"),
     ]
     return (

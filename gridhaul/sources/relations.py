@@ -1,8 +1,7 @@
 """The snapshot in normal form: fifteen flat relations, without flags or lists."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridhaul.functions.lists import links
 from gridhaul.network import Network
@@ -18,17 +17,6 @@ _LIMITS = {
 }
 
 
-@dataclass(frozen=True)
-class Screened:
-    """Relations split into the rows that fit and one table of those that do not.
-
-    ``quarantined`` has ``relation``, ``offending_columns`` and the whole row as JSON in ``row_values``.
-    """
-
-    loaded: dict[str, DataFrame]
-    quarantined: DataFrame
-
-
 def relations(network: Network) -> dict[str, DataFrame]:
     """The eleven tables with the owner flag and the workers' lists moved to relations of their own."""
     workers = network.workers
@@ -43,19 +31,37 @@ def relations(network: Network) -> dict[str, DataFrame]:
     }
 
 
-def screen_lengths(network: Network) -> Screened:
-    """Set aside every row with an over-long text. Each relation is judged alone, and nothing is cut."""
-    loaded, quarantined = {}, []
+def fitting_relations(network: Network) -> dict[str, DataFrame]:
+    """The relations without the rows that have an over-long text. Each is judged alone, and nothing is cut."""
+    return {name: rows.where(_fits(name)) for name, rows in relations(network).items()}
+
+
+def fitting_network(network: Network) -> Network:
+    """The same rows in the form of a snapshot, for the reports."""
+    tables = {name: rows.where(_fits(name)) for name, rows in network.tables().items()}
+    limits = {"work_for": NAME.limit, "trainers": NAME.limit, "certifications": TITLE.limit}
+    lists = {name: F.expr(f"filter({name}, entry -> length(entry) <= {limit})") for name, limit in limits.items()}
+    return network.replace({**tables, "workers": tables["workers"].withColumns(lists)})
+
+
+def misfits(network: Network) -> DataFrame:
+    """The other rows: their ``relation``, ``offending_columns`` and all ``row_values`` as JSON."""
+    parts = []
     for name, rows in relations(network).items():
-        too_long = {column: f"length({column}) > {limit}" for column, limit in _LIMITS[name].items()}
-        offends = f"({' or '.join(too_long.values())})"
-        offenders = ", ".join(f"if({test}, '{column}', null)" for column, test in too_long.items())
-        loaded[name] = rows.where(f"{offends} is not true")
-        quarantined.append(
-            rows.where(offends).selectExpr(
+        offenders = ", ".join(f"if({test}, '{column}', null)" for column, test in _too_long(name).items())
+        parts.append(
+            rows.where(f"not {_fits(name)}").selectExpr(
                 f"'{name}' as relation",
                 f"concat_ws(',', {offenders}) as offending_columns",
                 "to_json(struct(*)) as row_values",
             )
         )
-    return Screened(loaded, union_all(quarantined))
+    return union_all(parts)
+
+
+def _too_long(relation: str) -> dict[str, str]:
+    return {column: f"length({column}) > {limit}" for column, limit in _LIMITS[relation].items()}
+
+
+def _fits(relation: str) -> str:
+    return f"(({' or '.join(_too_long(relation).values())}) is not true)"

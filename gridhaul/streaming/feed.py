@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridhaul.operators.timeline import equal_stretches
+from gridhaul.runtime import rows_per_task
 from gridhaul.schema import REQUESTS
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -14,6 +15,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -22,31 +24,44 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(REQUESTS.schema).parquet(str(inbox))
 
 
-def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a streaming job with its state on disk, unless the session chooses otherwise."""
-    defaults = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    for name, value in defaults.items():
-        spark.conf.set(name, value)
+def start(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming job, with its state on disk unless the session names another state store.
+
+    The number of ``state_partitions`` is fixed when a job first starts, and adaptive execution
+    does not correct it. By default it is the session's number of shuffle partitions.
+    """
+    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # A stream copies the session's settings as it starts, so they can be put back at once.
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         return job.start()
     finally:
-        for name in defaults:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None = None) -> None:
     """Resume a job from its stored progress, process what has arrived since, and stop."""
-    start(spark, job.trigger(availableNow=True)).awaitTermination()
+    start(spark, job.trigger(availableNow=True), state_partitions).awaitTermination()
 
 
 def backfill(archive: DataFrame, inbox: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int) -> None:
     """Run a streaming job over an archived log, as it would have run had it been there from the start.
 
     The archive is delivered to the inbox in equal stretches of arrival time, and the job is
-    resumed after each one, as a scheduler would do.
+    resumed after each one, as a scheduler would do. The job's state is sized for the archive.
     """
     spark = archive.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, archive.count() // rows_per_task(spark))
     arrival = "timestampdiff(second, timestamp_ntz'1970-01-01 00:00:00', received_at)"
+    # An empty archive is still delivered once, so that the job creates its tables.
     for first, last in equal_stretches(archive, arrival, deliveries) or [(0, 0)]:
         archive.where(f"{arrival} between {first} and {last}").write.mode("append").parquet(inbox)
-        catch_up(spark, job(read_feed(spark, inbox)))
+        catch_up(spark, job(read_feed(spark, inbox)), partitions)

@@ -51,6 +51,7 @@ def test_load_judges_each_relation_alone(spark, write_export, output):
             ("worker_certifications", 1, 0),
         ],
     )
+    assert_rows(spark.sql("select username from display_owner_view"), [("fits",)])
     quarantine = Store(spark, output).read("quarantine")
     assert_rows(
         quarantine.select("relation", "offending_columns", F.get_json_object("row_values", "$.username")),
