@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridhaul.network import Network
 from gridhaul.operators.joins import counted, lookup
-from gridhaul.operators.spatial import nearest, unbeaten, within_reach
+from gridhaul.operators.spatial import nearest, within_reach
 from gridhaul.reports.fleet import positioned_vans
 from gridhaul.runtime import checkpoint
 from gridhaul.schema import VAN_KEY
@@ -49,32 +49,16 @@ def van_reach(network: Network) -> DataFrame:
 
 def nearest_stocked_van(network: Network, requests: DataFrame) -> DataFrame:
     """For every purchase request, the closest van with enough of the product; ties go to the lowest price."""
-    sites = network.locations.selectExpr("label as location", "x_coord as x", "y_coord as y")
+    sites = network.locations.selectExpr("label", "x_coord as x", "y_coord as y")
     purchases = requests.where("op = 'purchase_product' and quantity > 0").selectExpr(
         "seq", "long_name", "barcode", "quantity as need"
     )
-    buyers = network.businesses.select("long_name", "location").join(sites, "location")
-    wanted = checkpoint(lookup(purchases.distinct(), buyers, ["long_name"], "inner").drop("long_name"))
-    offers = checkpoint(
-        network.vans.selectExpr(*VAN_KEY, "located_at as location")
-        .join(sites, "location")
+    buyers = network.businesses.selectExpr("long_name", "location as label").join(sites, "label")
+    wanted = lookup(purchases, buyers, ["long_name"], "inner").drop("long_name").distinct()
+    offers = (
+        network.vans.selectExpr(*VAN_KEY, "located_at as label")
+        .join(sites, "label")
         .join(network.contain.where("quantity > 0"), VAN_KEY)
-        .selectExpr("barcode", "location", "x", "y", "quantity as have", "struct(price, id, tag) as offer")
-    )
-
-    # A van at the buyer's own location needs no fuel, and so beats one at another label on the same point.
-    spot = ["barcode", "location"]
-    on_the_spot = (
-        wanted.select(*spot, "need")
-        .distinct()
-        .join(unbeaten(offers, spot), spot)
-        .where("have >= need")
-        .groupBy(*spot, "need")
-        .agg(F.min("offer").alias("local_offer"))
-    )
-    answered = lookup(wanted, nearest(wanted, offers, "barcode"), ["barcode", "x", "y", "need"])
-    return (
-        lookup(answered, on_the_spot, [*spot, "need"])
-        .selectExpr("seq", "nvl(local_offer, offer) as offer", "if(local_offer is null, leg_fuel, 0) as leg_fuel")
-        .select("seq", "offer.id", "offer.tag", "leg_fuel", "offer.price")
+        .selectExpr("barcode", "label", "x", "y", "quantity as have", "struct(price, id, tag) as offer")
     )
+    return nearest(wanted, offers, "barcode").select("seq", "offer.id", "offer.tag", "leg_fuel", "offer.price")

@@ -1,7 +1,6 @@
 """Nearest-first tours through the destinations that were requested for each van."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,30 +9,65 @@ from pyspark.sql import functions as F
 
 from gridhaul.functions.geometry import distance, fuel_for, point
 from gridhaul.network import Network
-from gridhaul.operators.joins import lookup
+from gridhaul.operators.joins import latest, lookup, union_all
+from gridhaul.operators.timeline import every_key_fits, ranked
 from gridhaul.reports.fleet import positioned_vans, with_point
+from gridhaul.runtime import as_table, rows_per_task, saved_counting
 from gridhaul.schema import VAN_KEY
 
 _TOUR = "id string, tag bigint, stop_number bigint, label string, leg_fuel bigint, fuel_left bigint"
+_STOP = ["label", *point("stop"), "leg_home"]
+_PROGRESS = [*point("here"), "fuel", "stops_made"]
+_LEG_OUT = fuel_for(distance(point("stop"), point("here")))
+_IN_REACH = f"{_LEG_OUT} + leg_home <= fuel"
 
 
 def van_tour_plan(network: Network, requests: DataFrame) -> DataFrame:
     """Each van's stops in order: always the nearest one from which the van can still get home.
 
-    Requests are reduced to distinct stops within the van's reach before they are grouped. So the
-    van's fuel bounds the size of a group, however many requests name that van.
+    Requests are reduced to distinct stops within the van's reach, and each van walks through its
+    own. A van with more of them than a task may hold is shown only the nearest, walks for as long
+    as none of the others can be a better choice, and is then shown the nearest from there.
     """
+    stops, size = saved_counting(_requested_stops(network, requests))
+    stretches = []
+    while not every_key_fits(stops, size, VAN_KEY):
+        stretches.append(as_table(_walked(_nearest_stops(stops))))
+        stops, size = saved_counting(_remaining_stops(network, stops, stretches[-1]), save=as_table)
+    return union_all([*stretches, _walked(stops.selectExpr("*", "bigint(null) as horizon"))])
+
+
+def _requested_stops(network: Network, requests: DataFrame) -> DataFrame:
     wishes = requests.where("op = 'drive_van'").select(*VAN_KEY, "label").distinct()
-    stops = lookup(with_point(wishes, network, "label", "stop", "inner"), positioned_vans(network), VAN_KEY, "inner")
-    leg_out, leg_home = (fuel_for(distance(point("stop"), point(name))) for name in ("here", "home"))
     return (
-        stops.where(f"label <> located_at and label <> home_base and {leg_out} + {leg_home} <= fuel")
-        .groupBy(*VAN_KEY, *point("here"), "fuel")
-        .agg(F.expr(f"sort_array(collect_list(struct(label, stop_x, stop_y, {leg_home} as leg_home))) as stops"))
-        .mapInArrow(_walk, _TOUR)
+        lookup(with_point(wishes, network, "label", "stop", "inner"), positioned_vans(network), VAN_KEY, "inner")
+        .selectExpr("*", f"{fuel_for(distance(point('stop'), point('home')))} as leg_home", "0L as stops_made")
+        .where(f"label <> located_at and label <> home_base and {_IN_REACH}")
+        .select(*VAN_KEY, *_PROGRESS, *_STOP)
     )
 
 
+def _nearest_stops(stops: DataFrame) -> DataFrame:
+    """As many stops of each van as fit a task, with the leg to the nearest of the others as ``horizon``."""
+    limit = rows_per_task(stops.sparkSession)
+    stops = ranked(stops, VAN_KEY, [F.expr(_LEG_OUT), "label"], "place")
+    horizons = stops.where(f"place = {limit + 1}").selectExpr(*VAN_KEY, f"{_LEG_OUT} as horizon")
+    return lookup(stops.where(f"place <= {limit}"), horizons, VAN_KEY)
+
+
+def _remaining_stops(network: Network, stops: DataFrame, visited: DataFrame) -> DataFrame:
+    progress = with_point(latest(visited, VAN_KEY, "stop_number"), network, "label", "here").selectExpr(
+        *VAN_KEY, *point("here"), "fuel_left as fuel", "stop_number as stops_made"
+    )
+    unvisited = stops.drop(*_PROGRESS).join(visited, [*VAN_KEY, "label"], "left_anti")
+    return lookup(unvisited, progress, VAN_KEY, "inner").where(_IN_REACH)
+
+
+def _walked(stops: DataFrame) -> DataFrame:
+    listed = F.expr(f"sort_array(collect_list(struct({', '.join(_STOP)}))) as stops")
+    return stops.groupBy(*VAN_KEY, *_PROGRESS, "horizon").agg(listed).mapInArrow(_walk, _TOUR)
+
+
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Advance all vans of a batch together, one stop at a time."""
     for vans in batches:
@@ -41,29 +75,32 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x, y, leg_home = (column.to_numpy() for column in numbers)
         van_of = vans["stops"].value_parent_indices().to_numpy()
         here_x, here_y = (vans[name].to_numpy().astype(float) for name in ("here_x", "here_y"))
-        fuel = vans["fuel"].to_numpy().copy()
+        fuel, stops_made = (vans[name].to_numpy().copy() for name in ("fuel", "stops_made"))
+        horizon = vans["horizon"].fill_null(np.iinfo(np.int64).max).to_numpy().copy()
         waiting = np.arange(len(labels))
-        for stop_number in count(1):
+        while len(waiting):
             van = van_of[waiting]
             dx, dy = x[waiting] - here_x[van], y[waiting] - here_y[van]
             leg = 1 + np.sqrt(dx * dx + dy * dy).astype(np.int64)
-            # A detour never saves fuel, so a stop that is out of reach stays out of reach.
-            in_reach = leg + leg_home[waiting] <= fuel[van]
-            waiting, van, leg = waiting[in_reach], van[in_reach], leg[in_reach]
-            if not len(waiting):
-                break
+            # A detour never saves fuel, so a stop that is out of reach, or that lies beyond the
+            # horizon as it closes in, stays so. At the outset all lie within the horizon.
+            at_outset = len(waiting) == len(labels)
+            usable = (leg + leg_home[waiting] <= fuel[van]) & (at_outset | (leg < horizon[van]))
+            waiting, van, leg = waiting[usable], van[usable], leg[usable]
             # The sort is stable and the stops are in label order, which settles ties.
             by_cost = np.lexsort((leg, van))
             best = by_cost[np.diff(van[by_cost], prepend=-1) != 0]
             stop, van, leg = waiting[best], van[best], leg[best]
             here_x[van], here_y[van] = x[stop], y[stop]
             fuel[van] -= leg
+            horizon[van] -= leg
+            stops_made[van] += 1
             waiting = np.delete(waiting, best)
             yield pa.record_batch(
                 {
                     "id": vans["id"].take(van),
                     "tag": vans["tag"].take(van),
-                    "stop_number": np.full(len(van), stop_number),
+                    "stop_number": stops_made[van],
                     "label": labels.take(stop),
                     "leg_fuel": leg,
                     "fuel_left": fuel[van],

@@ -6,19 +6,37 @@ from pyspark.sql import functions as F
 from gridhaul.functions.lists import links
 from gridhaul.network import Network
 from gridhaul.operators.graph import nearest_roots, shortest_paths
+from gridhaul.operators.joins import counted, lookup, union_all
+from gridhaul.runtime import as_table
 
 
 def training_lineage(network: Network) -> DataFrame:
-    """How far each worker's training has spread, and whether it comes back to them."""
-    spread = (
-        shortest_paths(_trains(network))
-        .groupBy(F.col("a").alias("username"))
-        .agg(
-            F.expr("count_if(a <> b and steps = 1) as direct_trainees"),
-            F.expr("count_if(a <> b) as all_trainees"),
-            F.expr("max(if(a <> b, steps, 0)) as generations"),
-            F.expr("bool_or(a = b) as in_cycle"),
-        )
+    """How far each worker's training has spread, and whether it comes back to them.
+
+    Workers with one trainer and no trainees, who are the most, are only counted under that trainer.
+    Paths are followed among the others, so a trainer of a great many adds just one to each.
+    """
+    edges = _trains(network)
+    ends = edges.selectExpr("stack(2, a, true, b, false) as (b, trains)")
+    leaves = ends.groupBy("b").agg(F.expr("count(*) = 1 and not bool_or(trains) as is_leaf"))
+    edges = as_table(edges.join(leaves, "b"))
+    classes = counted(edges.where("is_leaf"), "leaves", "a")
+
+    paths = shortest_paths(edges.where("not is_leaf"))
+    reached = union_all(
+        [
+            paths.selectExpr("a", "steps", "bigint(a <> b) as trainees"),
+            classes.selectExpr("a", "1L as steps", "leaves as trainees"),
+            lookup(paths.where("a <> b"), classes, {"a": "b"}, "inner").selectExpr(
+                "a", "steps + 1 as steps", "leaves as trainees"
+            ),
+        ]
+    )
+    spread = reached.groupBy(F.col("a").alias("username")).agg(
+        F.expr("sum(if(steps = 1, trainees, 0)) as direct_trainees"),
+        F.expr("sum(trainees) as all_trainees"),
+        F.expr("max(if(trainees > 0, steps, 0)) as generations"),
+        F.expr("bool_or(trainees = 0) as in_cycle"),
     )
     return network.workers.select("username").join(spread, "username", "left").fillna(0).fillna(False)
 

@@ -7,11 +7,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhaul.changes import judge
 from gridhaul.changes.effects import network_after
 from gridhaul.changes.lanes import Lane, beside_facts, grouped, prepare
 from gridhaul.changes.ledger import Ledger
 from gridhaul.changes.operations import Operation, arguments_of, derived_columns, is_one_of, named, outcome, written_by
+from gridhaul.changes.settlement import settle
 from gridhaul.network import Network
 from gridhaul.operators.joins import broadcast_if_few, union_all
 from gridhaul.operators.timeline import cut_points, hot_keys, in_turn
@@ -75,7 +75,7 @@ def apply_requests(
     if cuts := _cuts_for_busy_vans(lanes):
         ledger = _settle_in_stretches(network, ordered, operations, keep, cuts)
     else:
-        ledger = judge.settle(lanes)
+        ledger = settle(lanes)
 
     outcomes = [rows.selectExpr("seq", "op", *keep, "outcome") for _, rows in ledger.sections]
     if ops is None:
@@ -97,13 +97,13 @@ def apply_batches(network: Network, batches: Sequence[tuple[str, DataFrame]]) ->
 
 def preview_requests(network: Network, requests: DataFrame) -> DataFrame:
     """``seq``, ``op`` and the ``outcome`` that each request would have if it were the only one."""
-    verdicts = (
+    outcomes = (
         beside_facts(network, requests, family)
         .selectExpr("*", *derived_columns(family))
         .selectExpr("seq", "op", outcome(family))
         for family in grouped(named(None), "family")
     )
-    return union_all([*verdicts, _unknown(requests, ())])
+    return union_all([*outcomes, _unknown(requests, ())])
 
 
 def _unknown(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -136,7 +136,7 @@ def _settle_in_stretches(
             changed = network_after(network, ledgers[-1]).tables(*written_by(operations))
             network = network.replace(saved_together(changed))
         stretch = ordered.where(f"(turn > {low}) is not false and (turn <= {high}) is not false")
-        ledgers.append(judge.settle(prepare(network, stretch, operations, keep)))
+        ledgers.append(settle(prepare(network, stretch, operations, keep)))
     sections = zip(*(ledger.sections for ledger in ledgers))
     joined = [(parts[0][0], union_all(rows for _, rows in parts)) for parts in sections]
     return Ledger(joined, sum(ledger.size for ledger in ledgers))

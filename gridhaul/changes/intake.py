@@ -1,15 +1,27 @@
-"""Checks on a request that need no knowledge of the network."""
+"""Making requests, and the checks on them that need no knowledge of the network."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.changes.operations import Operation, by_operation, first_that_holds, is_one_of, named
+from gridhaul.schema import REQUESTS
 
 IS_LATE = "received_at > issued_at + interval 15 minutes"
 
 
+def requests_from_calls(spark: SparkSession, calls: Iterable[tuple]) -> DataFrame:
+    """Requests for a few calls written by hand, each an operation's name and then its arguments in order."""
+    rows = []
+    for seq, (op, *values) in enumerate(calls, start=1):
+        (operation,) = named([op])
+        if len(values) != len(operation.arguments):
+            raise ValueError(f"{op} takes {', '.join(operation.arguments)}")
+        rows.append({"seq": seq, "op": op, **dict(zip(operation.arguments, values))})
+    return spark.createDataFrame(rows, REQUESTS.schema)
+
+
 def is_valid(operations: Sequence[Operation]) -> str:
     """SQL for whether a request has all required arguments and none that is too long."""
     return f"{_first_missing(operations)} is null and {_first_too_long(operations)} is null"

@@ -370,8 +370,8 @@ def derived_columns(operations: Iterable[Operation]) -> list[str]:
 
 def outcome(operations: Iterable[Operation]) -> str:
     """SQL for a column ``outcome``, over a request's ``valid``, arguments, facts and helper columns."""
-    verdicts = {operation.name: first_that_holds(operation.refusals, "'accepted'") for operation in operations}
-    return f"if(valid, {by_operation(verdicts)}, 'invalid_input') as outcome"
+    codes = {operation.name: first_that_holds(operation.refusals, "'accepted'") for operation in operations}
+    return f"if(valid, {by_operation(codes)}, 'invalid_input') as outcome"
 
 
 def by_operation(choices: Mapping[str, str], otherwise: str = "null") -> str:

@@ -40,21 +40,21 @@ def settle(lanes: Sequence[Lane]) -> Ledger:
     spark = lanes[0].requests.sparkSession
     size = sum(lane.size for lane in lanes)
     contested = journal.contested_facts([operation for lane in lanes for operation in lane.operations])
-    judges = [_Judge(lane, contested) for lane in lanes]
-    if involved := [judge for judge in judges if judge.journal_users]:
-        book = _Book(concurrently(spark, _Judge.judge_first, involved), contested, size)
+    deciders = [_Decider(lane, contested) for lane in lanes]
+    if involved := [decider for decider in deciders if decider.journal_users]:
+        book = _Book(concurrently(spark, _Decider.decide_first, involved), contested, size)
         if _one_reading_is_exact(involved, contested):
-            for judge in involved:
-                judge.judge_finally(book.entries)
+            for decider in involved:
+                decider.decide_finally(book.entries)
         else:
             while (units := book.stale_units()) is not None:
-                again = partial(_Judge.judge_again, entries=book.entries, units=units)
+                again = partial(_Decider.decide_again, entries=book.entries, units=units)
                 book.replace(units, concurrently(spark, again, involved))
-    verdicts = concurrently(spark, _Judge.verdicts, judges)
-    return Ledger([(lane.operations, rows) for lane, rows in zip(lanes, verdicts)], size)
+    decisions = concurrently(spark, _Decider.decisions, deciders)
+    return Ledger([(lane.operations, rows) for lane, rows in zip(lanes, decisions)], size)
 
 
-def _one_reading_is_exact(judges: Sequence["_Judge"], contested: Sequence[Fact]) -> bool:
+def _one_reading_is_exact(deciders: Sequence["_Decider"], contested: Sequence[Fact]) -> bool:
     """Whether the batch needs no passes, as may be the case when only one record is contested.
 
     If one operation competes with itself, the earliest request that passes on the snapshot is
@@ -62,7 +62,7 @@ def _one_reading_is_exact(judges: Sequence["_Judge"], contested: Sequence[Fact])
     """
     if len(contested) > 1 or not isinstance(contested[0], Record):
         return False
-    operations = [operation for judge in judges for operation in judge.journal_users]
+    operations = [operation for decider in deciders for operation in decider.journal_users]
     postings = [posting for op in operations for posting in op.posts if posting.topic == contested[0].topic]
     return len(operations) == 1 or all(posting.despite for posting in postings)
 
@@ -84,7 +84,7 @@ class _Book:
         return union_all(part.drop("stale") for part in (self._open, self._closed) if part is not None)
 
     def stale_units(self) -> DataFrame | None:
-        """Run the pass and name the units to judge again, if there are any."""
+        """Run the pass and name the units to decide again, if there are any."""
         self._open, self._stale = saved_counting(self._open, "stale")
         _log.info("a pass over %d requests left %d outdated readings", self._size, self._stale)
         return broadcast_if_few(self._open.where("stale").select("unit"), self._stale) if self._stale else None
@@ -110,8 +110,8 @@ class _Book:
         return journal.reread(lookahead.with_queues_walked(totals) if self._has_parking else totals)
 
 
-class _Judge:
-    """Keeps the latest verdicts on one lane. Its expressions are built once and serve every pass."""
+class _Decider:
+    """Keeps the latest decisions on one lane. Its expressions are built once and serve every pass."""
 
     def __init__(self, lane: Lane, contested: Sequence[Fact]):
         operations = lane.operations
@@ -125,7 +125,7 @@ class _Judge:
         self._all = self._judged(lane.requests)
         self._revisions, self._revised = [], 0
 
-    def judge_first(self) -> DataFrame:
+    def decide_first(self) -> DataFrame:
         """The journal entries of all requests, as judged on the snapshot."""
         if self._lane.on_vans:
             self._all = checkpoint(self._all)
@@ -138,8 +138,8 @@ class _Judge:
             return claims
         return union_all([claims, self._entries_of(self._all.where(f"not {claiming}"))])
 
-    def judge_again(self, entries: DataFrame, units: DataFrame) -> DataFrame:
-        """Judge some units on their current readings and return their new entries."""
+    def decide_again(self, entries: DataFrame, units: DataFrame) -> DataFrame:
+        """Decide some units on their current readings and return their new entries."""
         requests, entries = (rows.join(units, "unit", "left_semi") for rows in (self._lane.requests, entries))
         revision, size = saved_counting(self._judged(requests, entries))
         if size:
@@ -147,11 +147,11 @@ class _Judge:
             self._revised += size
         return self._entries_of(revision)
 
-    def judge_finally(self, entries: DataFrame) -> None:
-        """Judge all requests on readings that are known to be exact."""
+    def decide_finally(self, entries: DataFrame) -> None:
+        """Decide all requests on readings that are known to be exact."""
         self._all = self._judged(self._lane.requests, entries)
 
-    def verdicts(self) -> DataFrame:
+    def decisions(self) -> DataFrame:
         """Each request as it was last judged."""
         rows = self._all
         if self._revisions:

@@ -24,6 +24,11 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= rows_per_task(rows.sparkSession) else rows
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that are about to multiply. Adaptive execution would go by their present size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
 ) -> DataFrame:

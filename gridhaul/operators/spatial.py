@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhaul.functions.geometry import Point, distance, fuel_for, length, point
-from gridhaul.operators.joins import counted, lookup, union_all
-from gridhaul.runtime import checkpoint
-
-# A cell of level n is 2**n units wide. Levels are this far apart, so a cell has 8 by 8 children.
-_STEP = 3
+from gridhaul.functions.geometry import Point, fuel_for, leg_fuel, length, point
+from gridhaul.operators.joins import broadcast_if_few, counted, lookup, spread, union_all
+from gridhaul.runtime import checkpoint, concurrently, saved_counting
+
+# A cell of level n is 2**n units wide, and a search descends this many levels at a time. A search
+# for the nearest point discards all but a few children, so it takes the smaller steps.
+_REACH_STEP = 3
+_NEAREST_STEP = 2
 # A key with no more offers than this is searched directly.
 _FEW_OFFERS = 64
 
@@ -32,12 +34,12 @@ def within_reach(trips: DataFrame, points: DataFrame, weights: Sequence[str]) ->
     trips = checkpoint(trips.select(*_TRIP).dropna().where("fuel > 1").distinct())
     ends = (trips.selectExpr(f"{name}_x as x", f"{name}_y as y", "fuel") for name in ("here", "home"))
     span = _span(union_all([points, *ends]), at_most="max(fuel)")
-    levels = _levels(span)
+    levels = _levels(span, _REACH_STEP)
     pyramid = _pyramid(points, [], levels, *(f"sum({name}) as {name}" for name in weights))
 
     # Everything in reach lies within half the fuel of the midpoint.
     radius = f"shiftright(least(fuel div 2, {span}L) + 1, {levels[0]}) + 1"
-    frontier = trips.selectExpr("*", "false as summed")
+    frontier = spread(trips, *_TRIP).selectExpr("*", "false as summed")
     for axis in "xy":
         middle = f"shiftright(shiftright(here_{axis}, 1) + shiftright(home_{axis}, 1), {levels[0]})"
         covered = f"sequence({middle} - ({radius}), {middle} + {radius})"
@@ -46,7 +48,7 @@ def within_reach(trips: DataFrame, points: DataFrame, weights: Sequence[str]) ->
     out, back = _Bounds(point("here")), _Bounds(point("home"))
     settled = []
     for level in levels:
-        cells = _descend(frontier, pyramid, [], level, shift=0 if level == levels[0] else _STEP)
+        cells = _descend(frontier, pyramid, [], level, shift=0 if level == levels[0] else _REACH_STEP)
         cells = cells.where(f"{out.least} + {back.least} <= fuel").selectExpr(
             *(*_TRIP, *_CELL),
             *(f"if(summed, 0, {name}) as {name}" for name in weights),
@@ -68,48 +70,60 @@ def within_reach(trips: DataFrame, points: DataFrame, weights: Sequence[str]) ->
 
 
 def nearest(seekers: DataFrame, offers: DataFrame, key: str) -> DataFrame:
-    """For each seeker, the offer of the same ``key`` that has enough and takes the least fuel to fetch.
+    """Add to each seeker the ``offer`` of the same ``key`` that has enough and takes the least ``leg_fuel``.
 
-    ``seekers`` has the key, a point and ``need``. ``offers`` has the key, a point, ``have`` and
-    ``offer``, of which the smallest wins a tie. The result has one row per distinct seeker that can
-    be served, with ``leg_fuel`` and ``offer``.
+    Both sides have the key, a ``label`` and its point. Seekers have a ``need``. Offers have ``have``
+    and ``offer``, of which the smallest wins a tie. A seeker whom nobody can serve gets nulls.
     """
-    seeker = [key, *point("seeker"), "need"]
-    seekers = checkpoint(seekers.select(key, "x", "y", "need").toDF(*seeker).distinct())
-    offers = checkpoint(unbeaten(offers, [key, "x", "y"]))
+    seekers, offers = concurrently(seekers.sparkSession, checkpoint, [seekers, offers])
+    given = {key: key, "seeker_label": "label", "seeker_x": "x", "seeker_y": "y", "need": "need"}
+    searches = seekers.select(*given.values()).toDF(*given).distinct()
     plentiful = counted(offers, "offers", key).where(f"offers > {_FEW_OFFERS}")
-    many = checkpoint(lookup(offers, plentiful, [key], "left_semi"))
+    plentiful = broadcast_if_few(*saved_counting(plentiful))
+    few, many = (lookup(offers, plentiful, [key], how) for how in ("left_anti", "left_semi"))
+    hard = checkpoint(lookup(searches, plentiful, [key], "left_semi"))
+
+    # An offer at the seeker's own label takes no fuel, and so beats a better one at another label on that point.
+    at_labels = _unbeaten(many, [key, "label", "x", "y"]).selectExpr("*", "label as seeker_label")
+    at_points = checkpoint(_unbeaten(many, [key, "x", "y"]))
+    candidates = [
+        searches.join(few, key),
+        hard.join(at_labels, [key, "seeker_label"]),
+        _closest_points(hard, at_points, key).join(at_points, [key, "x", "y"]),
+    ]
+    leg = leg_fuel("seeker_label", point("seeker"), "label", ("x", "y"))
+    best = (
+        union_all(candidates)
+        .where("have >= need")
+        .groupBy(*given)
+        .agg(F.expr(f"min(struct({leg} as leg_fuel, offer)) as best"))
+    )
+    return lookup(seekers, best.select(*given, "best.*"), given)
+
 
-    levels = _levels(_span(many))
-    pyramid = _pyramid(many, [key], levels, "max(have) as have")
+def _closest_points(searches: DataFrame, offers: DataFrame, key: str) -> DataFrame:
+    """Each search with the points ``x``, ``y`` where enough can be had for the least fuel."""
+    search = searches.columns
+    levels = _levels(_span(offers), _NEAREST_STEP)
+    pyramid = _pyramid(offers, [key], levels, "max(have) as have")
     bounds = _Bounds(point("seeker"))
-    frontier = None
-    for level in levels:
-        if frontier is None:
-            cells = seekers.join(pyramid.where(f"level = {level}"), key)
-        else:
-            cells = _descend(frontier, pyramid, [key], level)
-        frontier = (
+
+    def promising(cells: DataFrame) -> DataFrame:
+        return (
             cells.where("have >= need")
-            .selectExpr(*seeker, *_CELL, f"{bounds.least} as at_least", f"{bounds.most} as at_most")
-            .selectExpr("*", f"min(at_most) over (partition by {', '.join(seeker)}) as assured")
+            .selectExpr(*search, *_CELL, f"{bounds.least} as at_least", f"{bounds.most} as at_most")
+            .selectExpr("*", f"min(at_most) over (partition by {', '.join(search)}) as assured")
             .where("at_least <= assured")
-            .select(*seeker, *_CELL)
+            .select(*search, *_CELL)
         )
 
-    in_cells = many.selectExpr("*", "x as cell_x", "y as cell_y")
-    few = lookup(offers, plentiful, [key], "left_anti")
-    leg = fuel_for(distance(point("seeker"), ("x", "y")))
-    return (
-        union_all([seekers.join(few, key), frontier.join(in_cells, [key, *_CELL])])
-        .where("have >= need")
-        .groupBy(*seeker)
-        .agg(F.expr(f"min(struct({leg} as leg_fuel, offer)) as best"))
-        .selectExpr(key, "seeker_x as x", "seeker_y as y", "need", "best.*")
-    )
+    frontier = promising(spread(searches, *search).join(pyramid.where(f"level = {levels[0]}"), key))
+    for level in levels[1:]:
+        frontier = promising(_descend(frontier, pyramid, [key], level, _NEAREST_STEP))
+    return frontier.toDF(*search, "x", "y")
 
 
-def unbeaten(offers: DataFrame, place: Sequence[str]) -> DataFrame:
+def _unbeaten(offers: DataFrame, place: Sequence[str]) -> DataFrame:
     """Drop each offer that can never win, because a better one in the same place has at least as much."""
     best = offers.groupBy(*place, "have").agg(F.min("offer").alias("offer"))
     rival = f"min(offer) over (partition by {', '.join(place)} order by have desc)"
@@ -137,22 +151,23 @@ def _span(points: DataFrame, at_most: str = "null") -> int:
     return min(int(points.selectExpr(f"least({side}, {at_most})").first()[0] or 0), 2**62)
 
 
-def _levels(span: int) -> list[int]:
-    """From the level at which ``span`` covers at most 8 cells down to level 0, the single points."""
-    top = max(span.bit_length() - 1, 0) // _STEP * _STEP
-    return list(range(top, -1, -_STEP))
+def _levels(span: int, step: int) -> list[int]:
+    """From the highest level whose cells are no wider than ``span`` down to level 0, the single points."""
+    top = max(span.bit_length() - 1, 0) // step * step
+    return list(range(top, -1, -step))
 
 
 def _pyramid(points: DataFrame, key: Sequence[str], levels: Sequence[int], *totals: str) -> DataFrame:
     box = ["double(min(x)) as low_x", "double(max(x)) as high_x", "double(min(y)) as low_y", "double(max(y)) as high_y"]
-    return checkpoint(
+    cells = (
         points.selectExpr("*", f"explode(array({', '.join(map(str, levels))})) as level")
         .groupBy(*key, "level", *(F.expr(f"shiftright({axis}, level) as cell_{axis}") for axis in "xy"))
         .agg(*map(F.expr, [*box, *totals]))
     )
+    return broadcast_if_few(*saved_counting(cells))
 
 
-def _descend(frontier: DataFrame, pyramid: DataFrame, key: Sequence[str], level: int, shift: int = _STEP) -> DataFrame:
+def _descend(frontier: DataFrame, pyramid: DataFrame, key: Sequence[str], level: int, shift: int) -> DataFrame:
     """Replace each cell of the frontier by its non-empty cells of ``level``, which is ``shift`` lower."""
     parents = {f"cell_{axis}": f"parent_{axis}" for axis in "xy"}
     children = pyramid.where(f"level = {level}").selectExpr(

@@ -24,6 +24,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where(f"count > {rows_per_task(rows.sparkSession)}")
 
 
+def every_key_fits(rows: DataFrame, size: int, key: Sequence[str]) -> bool:
+    """Whether ``size`` rows have no hot key. Few rows need no look at the data."""
+    return size <= rows_per_task(rows.sparkSession) or not hot_keys(rows, key).count()
+
+
 def cut_points(rows: DataFrame, size: int) -> list[int]:
     """The turns that cut ``size`` rows into stretches which each fit one task."""
     stretches = math.ceil(size / rows_per_task(rows.sparkSession))
@@ -71,7 +76,7 @@ def running(
     size = at_most
     if size > rows_per_task(rows.sparkSession):
         rows, size = saved_counting(rows)
-    if _every_key_fits(rows, size, key):
+    if every_key_fits(rows, size, key):
         return rows.selectExpr(*columns, *windowed(key, order, "current row"))
 
     splits = [-math.inf, *cut_points(rows, size), math.inf]
@@ -96,7 +101,7 @@ def ranked(
     With a ``step``, the number is the running sum of that expression instead.
     """
     rows, size = saved_counting(rows)
-    if _every_key_fits(rows, size, key):
+    if every_key_fits(rows, size, key):
         so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumn(name, F.sum(F.expr(step)).over(so_far))
     return running(in_turn(rows, *key, *order), size, key, sums={name: step}).drop("turn")
@@ -121,7 +126,3 @@ def values_of(batch: pa.StructArray, name: str) -> list:
     values = column.fill_null(0).to_numpy().astype(object)
     values[column.is_null().to_numpy(zero_copy_only=False)] = None
     return values.tolist()
-
-
-def _every_key_fits(rows: DataFrame, size: int, key: Sequence[str]) -> bool:
-    return size <= rows_per_task(rows.sparkSession) or not hot_keys(rows, key).count()

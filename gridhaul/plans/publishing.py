@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridhaul.changes.intake import screen
 from gridhaul.operators.joins import union_all
-from gridhaul.reports import standard
+from gridhaul.reports import fleet, standard
 from gridhaul.reports.profiles import column_profiles
 from gridhaul.runtime import checkpoint
 from gridhaul.sources.relations import fitting_network, fitting_relations, misfits
@@ -17,6 +17,7 @@ def network_load(spark: SparkSession, folder: str, output: str | None = None) ->
     """Offer a snapshot to SQL as fifteen relations and seven reports, and count the rows of each relation.
 
     Rows with an over-long text are left out of all of them and published in a table ``quarantine``.
+    SQL also gains the function ``fuel_required(departure, arrival)``.
     """
     network = read_network(spark, folder)
     loaded = fitting_relations(network)
@@ -25,6 +26,7 @@ def network_load(spark: SparkSession, folder: str, output: str | None = None) ->
     for name, rows in loaded.items():
         rows.createOrReplaceTempView(name)
     standard.register_reports(fitting_network(network))
+    fleet.register_fuel_required(spark)
     marks = [
         spark.range(1).select(F.explode(F.lit(list(loaded))).alias("relation")),
         *(rows.selectExpr(f"'{name}' as relation", "true as loaded") for name, rows in loaded.items()),

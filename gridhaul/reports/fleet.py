@@ -1,6 +1,6 @@
 """Operational reports on vans: trip costs, parking, stranded vans and what can be bought where."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.functions.geometry import leg_fuel, point
@@ -37,6 +37,21 @@ def fuel_required(network: Network, trips: DataFrame) -> DataFrame:
     return located.withColumn("fuel", F.expr(fuel)).drop(*point("start"), *point("end"))
 
 
+def register_fuel_required(spark: SparkSession) -> None:
+    """Offer ``fuel_required(departure, arrival)`` to SQL, over a view ``locations``.
+
+    Spark turns its subqueries into joins, so it can be applied to a whole table of trips.
+    """
+    start, end = (
+        tuple(f"(select max({axis}_coord) from locations where label = {label})" for axis in "xy")
+        for label in ("departure", "arrival")
+    )
+    spark.sql(
+        "create or replace temporary function fuel_required(departure string, arrival string) returns bigint"
+        f" return {leg_fuel('departure', start, 'arrival', end)}"
+    )
+
+
 def trip_costs(network: Network, requests: DataFrame) -> DataFrame:
     """For every requested drive, the fuel from where the van stands and the fuel from there back to base."""
     drives = requests.where("op = 'drive_van'").selectExpr("seq", *VAN_KEY, "label as arrival").distinct()

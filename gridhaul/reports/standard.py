@@ -61,43 +61,45 @@ def location_report(network: Network) -> DataFrame:
     A van is counted and listed once for every pairing of a business and a service under the
     occupant's name. :func:`gridhaul.reports.fleet.parking_report` counts each van once.
 
-    The list is sorted and written out in pieces, by range of tags, so for a crowded yard only
-    the finished text, which the result has to hold, comes together in one place.
+    The list is sorted in pieces, by range of tags, so for a crowded yard only the finished
+    entries, which the result row has to hold, come together in one place.
     """
-    occupants = _occupants(network)
-    vans = lookup(network.vans, occupants.select("label", "repeats").distinct(), {"label": "located_at"}, "inner")
-    pieces = vans.groupBy("located_at", "repeats", F.expr(f"tag div {_TAGS_PER_PIECE} as piece")).agg(
-        F.sum("repeats").alias("num_vans"),
-        F.expr(
-            "concat_ws(',', flatten(transform(sort_array(collect_list(struct(tag, id))),"
-            " van -> array_repeat(concat(van.id, van.tag), int(repeats))))) as text"
-        ),
+    in_order = "transform(sort_array(collect_list(struct(tag, id))), van -> concat(van.id, van.tag))"
+    lists = (
+        network.vans.groupBy(F.col("located_at").alias("label"), F.expr(f"tag div {_TAGS_PER_PIECE} as piece"))
+        .agg(F.expr(f"{in_order} as vans"))
+        .groupBy("label")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(piece, vans))).vans) as vans"))
     )
-    lists = pieces.groupBy(F.col("located_at").alias("label"), "repeats").agg(
-        F.sum("num_vans").alias("num_vans"),
-        F.expr("concat_ws(',', sort_array(collect_list(struct(piece, text))).text) as van_ids"),
-    )
-    return lookup(occupants, lists, ["label", "repeats"], "inner").selectExpr(
-        *("label", "long_name", "x_coord", "y_coord", "space", "num_vans", "van_ids"),
-        "space - num_vans as remaining_capacity",
+    listed = "if(repeats = 1, vans, flatten(transform(vans, van -> array_repeat(van, int(repeats)))))"
+    return lookup(_occupants(network), network.locations.join(lists, "label"), ["label"], "inner").selectExpr(
+        *("label", "long_name", "x_coord", "y_coord", "space"),
+        "size(vans) * repeats as num_vans",
+        f"concat_ws(',', {listed}) as van_ids",
+        "space - size(vans) * repeats as remaining_capacity",
     )
 
 
 def _occupants(network: Network) -> DataFrame:
-    """Each location under the name of every business there, else of every service, else under null."""
-    services = network.delivery_services.selectExpr("home_base as label", "long_name")
-    businesses = network.businesses.selectExpr("location as label", "long_name")
-    shops = businesses.select("label").distinct()
+    """Each label under the name of every business there, else of every service, else under null.
+
+    ``repeats`` is the number of pairings of a business and a service that go by that name.
+    """
     names = union_all(
         [
-            lookup(businesses, counted(services, "repeats", "label"), ["label"]),
-            lookup(counted(services, "repeats", "label", "long_name"), shops, ["label"], "left_anti"),
+            network.businesses.selectExpr("location as label", "long_name", "'business' as kind"),
+            network.delivery_services.selectExpr("home_base as label", "long_name", "'service' as kind"),
+            network.locations.selectExpr("label", "'nobody' as kind"),
         ]
     )
-    unnamed = network.locations.join(shops, "label", "left_anti").join(
-        services.select("label").distinct(), "label", "left_anti"
+    places = names.groupBy("label").agg(
+        F.expr("count_if(kind = 'business') as businesses"), F.expr("count_if(kind = 'service') as services")
+    )
+    return (
+        lookup(counted(names, "namesakes", *names.columns), places, ["label"], "inner")
+        .where("kind = case when businesses > 0 then 'business' when services > 0 then 'service' else 'nobody' end")
+        .selectExpr("label", "long_name", "if(kind = 'business', greatest(services, 1), namesakes) as repeats")
     )
-    return union_all([lookup(names, network.locations, ["label"], "inner"), unnamed]).fillna(1, "repeats")
 
 
 def product_report(network: Network) -> DataFrame:

@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = "spark.gridhaul.rowsPerTask"
 
+_HELPFUL_SETTINGS = {
+    # Iterative jobs plan many similar queries. These spare each of them compiling, remote class
+    # loading and formatting.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # They also leave checkpoints behind, which Spark may drop once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. They also run on any other session."""
-    return (
-        SparkSession.builder.appName(name)
-        # One pass over a mixed batch generates more classes than the default cache of 100 holds.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        # Iterative jobs leave a checkpoint per pass, which Spark may drop once nothing refers to it.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.unix.domain.socket.enabled", "true")
-    )
+    return SparkSession.builder.appName(name).config(map=_HELPFUL_SETTINGS)
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -3,6 +3,10 @@
 The transformations take the stream of requests, and work on a stored log just the same.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,4 +107,16 @@ def trip_purchases(feed: DataFrame, businesses: DataFrame) -> DataFrame:
 
 
 def _once(feed: DataFrame, *columns: str) -> DataFrame:
-    return feed.select("seq", *columns).dropDuplicates(["seq"])
+    """Drop redelivered copies.
+
+    A stream does not combine rows before it shuffles them to drop duplicates. They are thinned out
+    where they are read, so that a flood of copies of one request does not all land on one task.
+    """
+    rows = feed.select("seq", *columns)
+    return rows.mapInArrow(_thin_out, rows.schema).dropDuplicates(["seq"])
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["seq"].to_numpy(), return_index=True)
+        yield batch.take(firsts)

@@ -37,7 +37,7 @@ def _varied_calls(rng, towns, model, count):
     """Of several random calls take the one whose outcome has been rarest, so that every rule comes up."""
     seen = Counter()
 
-    def verdict(call):
+    def result_of(call):
         return call[0], model.call(log(call)[0])["outcome"]
 
     for op in rng.choices(list(ARGUMENTS), [BUSY_OPS.get(op, 1) for op in ARGUMENTS], k=count):
@@ -45,9 +45,9 @@ def _varied_calls(rng, towns, model, count):
             yield (rng.choice([op.upper(), f" {op}", ""]),)
             continue
         model.read_only = True
-        call = min((rng.choice(towns).call(op) for _ in range(25)), key=lambda call: seen[verdict(call)])
+        call = min((rng.choice(towns).call(op) for _ in range(25)), key=lambda call: seen[result_of(call)])
         model.read_only = False
-        op, outcome = verdict(call)
+        op, outcome = result_of(call)
         seen[op, outcome] += 1 if outcome == "accepted" else 5
         yield call
 

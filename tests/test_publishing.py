@@ -34,6 +34,12 @@ def test_load_counts_every_relation_and_offers_it_to_sql(spark, medium):
     assert_rows(spark.sql("select * from display_driver_view"), medium.sql(plain_sql("reports/driver_report")))
 
 
+def test_load_offers_the_fuel_function_to_sql(spark, write_export):
+    publishing.network_load(spark, write_export(locations=[("a", 0, 0, None), ("b", 3, 4, None)]).folder)
+    legs = spark.sql("select label, fuel_required('a', label), fuel_required(label, '?') from locations")
+    assert_rows(legs, [("a", 0, None), ("b", 6, None)])
+
+
 def test_load_judges_each_relation_alone(spark, write_export, output):
     export = write_export(
         users=[("fits", "𝓀" * 100, None, None, None, True), ("wordy", "k" * 101, None, "a" * 501, None, True)],

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from gridhaul.changes.batch import apply_requests
+from gridhaul.changes.intake import requests_from_calls
+from gridhaul.network import Network
 from gridhaul.plans import replay, reporting
 from gridhaul.plans.steps import apply_log
 from gridhaul.reports import fleet, standard
@@ -68,10 +70,10 @@ def test_fuel_between_labels(spark, write_export):
     assert_rows(fleet.fuel_required(read_network(spark, export.folder), trips), legs)
 
 
-def test_a_refused_claim_blocks_nobody(spark, write_export):
+def test_a_refused_claim_blocks_nobody(spark):
     pairs = [("u1", "t1"), ("u2", "t1"), ("u2", "t2"), ("u2", "t3")]
     calls = [("add_employee", name, "A", "B", "C", BORN, tax_id, HIRED, 0, 0) for name, tax_id in pairs]
-    applied = apply_log(spark, write_export(requests=log(*calls)).folder, ["add_employee"])
+    applied = apply_requests(Network.empty(spark), requests_from_calls(spark, calls), ["add_employee"])
     assert outcomes(applied) == ["accepted", "tax_id_taken", "accepted", "username_taken"]
 
 
@@ -173,6 +175,11 @@ def test_the_location_report_lists_vans_by_tag_and_repeats_them_per_service(spar
     )
 
 
+def test_a_call_with_too_few_arguments_is_an_error(spark):
+    with pytest.raises(ValueError, match="remove_van takes id, tag"):
+        requests_from_calls(spark, [("remove_van", "s")])
+
+
 def test_an_unknown_operation_name_is_an_error(spark, blank):
     with pytest.raises(ValueError, match="fly_van"):
         apply_requests(read_network(spark, blank.folder), read_requests(spark, blank.folder), ["fly_van"])

@@ -80,6 +80,19 @@ def test_long_tours(spark, landscape):
     assert_rows(analysis.van_tour_plan(spark, landscape.folder), nearest_first_tours(landscape))
 
 
+def test_a_tour_with_more_stops_than_a_task_takes(spark, write_export, rows_per_task):
+    rng = random.Random(9)
+    locations = [(f"L{n}", 150 * (n % 3) + rng.randint(0, 3), rng.randint(0, 3), None) for n in range(45)]
+    export = write_export(
+        locations=locations,
+        delivery_services=[("s", None, "L0", None)],
+        vans=[("s", 1, 9000, 0, 0, None, "L1"), ("s", 2, 12, 0, 0, None, "L0")],
+        requests=log(*(("drive_van", "s", tag, label) for tag in (1, 2) for label, *_ in locations)),
+    )
+    rows_per_task(16)
+    assert_rows(analysis.van_tour_plan(spark, export.folder), nearest_first_tours(export))
+
+
 def check_depots(export, rows):
     model = export.model()
     assert {row["long_name"] for row in rows} == {
