@@ -33,6 +33,8 @@ _log = logging.getLogger(__name__)
 
 # A large journal is patched, and not rewritten, once less than this share of the requests is stale.
 _PATCH_BELOW = 0.002
+# Revised decisions are kept beside the first ones, and merged into them only when there are this many sets.
+_MAX_REVISIONS = 10
 
 
 def settle(lanes: Sequence[Lane]) -> Ledger:
@@ -71,6 +73,7 @@ class _Book:
     """Keeps the journal of a batch of ``size`` requests from one pass to the next.
 
     Its entries are ``_open``, the accounts that the last pass read again, and ``_closed``, the rest.
+    Those are left where they lie in ``_whole``, the last journal that was written in full.
     """
 
     def __init__(self, entries: Sequence[DataFrame], contested: Sequence[Fact], size: int):
@@ -145,6 +148,8 @@ class _Decider:
         if size:
             self._revisions.append(revision)
             self._revised += size
+        if len(self._revisions) == _MAX_REVISIONS:
+            self._all, self._revisions, self._revised = checkpoint(self._latest()), [], 0
         return self._entries_of(revision)
 
     def decide_finally(self, entries: DataFrame) -> None:
@@ -153,16 +158,22 @@ class _Decider:
 
     def decisions(self) -> DataFrame:
         """Each request as it was last judged."""
-        rows = self._all
-        if self._revisions:
-            layers = [layer.selectExpr("*", f"{n} as layer") for n, layer in enumerate([rows, *self._revisions])]
-            newest = union_all(layers[1:]).groupBy("unit").agg(F.expr("max(layer) as newest"))
-            rows = union_all(layers).join(broadcast_if_few(newest, self._revised), "unit", "left")
-            rows = rows.where("layer = coalesce(newest, 0)")
         # A tally is only as current as the outcome needed it to be, so it does not go into the ledger.
         tallies = {fact.name for op in self._lane.operations for fact in op.consults if isinstance(fact, Tally)}
         working = {"readings", "unit", "valid", "cleared", *tallies}
-        return checkpoint(rows.selectExpr(*(name for name in self._all.columns if name not in working)))
+        return checkpoint(self._latest().selectExpr(*(name for name in self._all.columns if name not in working)))
+
+    def _latest(self) -> DataFrame:
+        if not self._revisions:
+            return self._all
+        layers = [rows.selectExpr("*", f"{n} as layer") for n, rows in enumerate([self._all, *self._revisions])]
+        newest = union_all(layers[1:]).groupBy("unit").agg(F.expr("max(layer) as newest"))
+        return (
+            union_all(layers)
+            .join(broadcast_if_few(newest, self._revised), "unit", "left")
+            .where("layer = coalesce(newest, 0)")
+            .drop("layer", "newest")
+        )
 
     def _entries_of(self, judged: DataFrame) -> DataFrame:
         return judged.select("turn", "unit", self._entries)
