@@ -3,18 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from gridhaul.plans.catalog import JOBS
 from gridhaul.runtime import session_builder
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's optional parameters."""
-    root = argparse.ArgumentParser(prog="gridhaul", description="Run a job on an export of the network.")
+    root = argparse.ArgumentParser(prog="gridhaul", description="Run a job on a folder of tables.")
     commands = root.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("folder", help="the export, with one NAME.parquet per table")
@@ -31,12 +31,12 @@ def parser() -> argparse.ArgumentParser:
     return root
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(parser(jobs).parse_args(argv))
     name, destination = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gridhaul").setLevel(logging.INFO)
-    result = JOBS[name](session_builder(f"gridhaul {name}").getOrCreate(), **options)
+    result = jobs[name](session_builder(f"gridhaul {name}").getOrCreate(), **options)
     if destination:
         result.write.parquet(destination)
     else:

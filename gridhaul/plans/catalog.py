@@ -1,12 +1,20 @@
 """All jobs by name."""
 
 import inspect
+from collections.abc import Callable
+from types import ModuleType
 
 from gridhaul.plans import analysis, drills, mixed_ops, publishing, replay, reporting, single_ops, streams
 
-JOBS = {
-    name: job
-    for module in (publishing, reporting, single_ops, mixed_ops, replay, streams, analysis, drills)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(publishing, reporting, single_ops, mixed_ops, replay, streams, analysis, drills)

@@ -16,6 +16,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that has no declared schema, as it is stored."""
+    return spark.read.parquet(table_path(folder, name))
+
+
 def read_network(spark: SparkSession, folder: str) -> Network:
     """The snapshot stored in ``folder``."""
     return Network(lambda name: _read(spark, folder, name, SNAPSHOT[name]))
