@@ -7,16 +7,18 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridhaul.llm.chat import format_conversations
 from gridhaul.llm.columns import or_empty
 from gridhaul.llm.decontamination import flag_contaminated
 from gridhaul.llm.language import train_languages
 from gridhaul.llm.line_dedup import drop_repeated_lines
+from gridhaul.llm.minhash import MinHash, as_hex
 from gridhaul.llm.mixing import cycling_weights, measure, plan_mixture
 from gridhaul.llm.pii import find_personal_data
 from gridhaul.llm.simhash import near_duplicate_groups
 from gridhaul.llm.toxicity import train_toxicity
 from gridhaul.llm.url_filter import judge_urls, suspect_domains
-from gridhaul.sources.tables import table_path
+from gridhaul.sources.tables import read_table
 
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -30,11 +32,6 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus."""
-    return spark.read.parquet(table_path(folder, name))
-
-
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document contains a benchmark passage, and of how many items."""
     docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
@@ -60,6 +57,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's MinHash fingerprint, in hexadecimal."""
+    marked = MinHash().with_fingerprints(read_table(spark, folder, "documents"))
+    return marked.select("doc_id", as_hex("fingerprint").alias("fingerprint"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
     sizes = measure(read_table(spark, folder, "documents"))
@@ -67,6 +70,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return allotted.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "copies")
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as a training text, with the spans that count towards the loss."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of the base spans among them."""
     found, _ = find_personal_data(read_table(spark, folder, "documents"))
