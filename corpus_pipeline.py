@@ -12,10 +12,11 @@ from gridhaul.llm.columns import spare_name
 from gridhaul.llm.decontamination import decontaminate
 from gridhaul.llm.line_dedup import drop_repeated_lines
 from gridhaul.llm.mixing import cycling_weights, measure, plan_mixture
-from gridhaul.llm.queries import SOURCE_WEIGHTS, read_table
+from gridhaul.llm.queries import SOURCE_WEIGHTS
 from gridhaul.llm.simhash import drop_near_duplicates
 from gridhaul.llm.toxicity import train_toxicity
 from gridhaul.runtime import as_table
+from gridhaul.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
