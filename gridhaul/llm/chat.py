@@ -54,9 +54,10 @@ def format_conversations(turns: DataFrame, max_bytes: int = 8 << 20) -> DataFram
         ``conv_id``, ``part`` (rising from 0), ``is_split``, ``text``, and ``loss_spans``: the ``start`` and
         exclusive ``end`` of each assistant text within ``text``, in code points.
     """
-    turns = turns.select("conv_id", "turn", valid_text("role").alias("role"), valid_text("text").alias("text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    escaped = F.transform(ordered, lambda turn: F.struct(*(escape(turn[name]).alias(name) for name in ("role", "text"))))
+    said = ("role", "text")
+    turns = turns.select("conv_id", F.col("turn").alias("number"), *(valid_text(name).alias(name) for name in said))
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("number"), "number", *said)))
+    escaped = F.transform(ordered, lambda turn: F.struct(*(escape(turn[name]).alias(name) for name in said)))
     parts = _in_parts(turns, max_bytes).groupBy("conv_id", "part", "is_split").agg(escaped.alias("turns"))
     assembled = F.arrow_udf(_assembled, "text string, loss_spans array<struct<start: long, end: long>>")
     return with_fields(parts, assembled("turns", "part"), "text", "loss_spans").drop("turns")
@@ -93,7 +94,7 @@ def _in_parts(turns: DataFrame, max_bytes: int) -> DataFrame:
         beside(turns, broadcast_if_few(oversized, count), {"conv_id": F.col("conv_id")}, how)[0]
         for how in ("left_anti", "left_semi")
     )
-    long = ranked(long, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"], "so_far", step=size)
+    long = ranked(long, ["conv_id"], [F.asc_nulls_last("number"), "role", "text"], "so_far", step=size)
     long = long.withColumns({"part": F.expr(f"(so_far - ({size})) div {max_bytes}"), "is_split": F.lit(True)})
     return short.withColumns(whole).unionByName(long.drop("so_far"))
 
