@@ -51,7 +51,9 @@ _LISTED_AS_HARMLESS = {
     "ip": r"^(0|127|255)\.",
     "card": r"^[01789]",
     "phone": r"^\(?8(00|88|77)\b",
-    "name": _any_of("a an and as at by das de der die el en for in is it la le les los new of on the this to und with"),
+    "name": _any_of(
+        "a an and as at by das de der die dr el en for in is it la le les los mr mrs ms new of on the this to und with"
+    ),
     "secret": "(?i)changeme|example|placeholder|redacted|xxxx|your",
 }
 
