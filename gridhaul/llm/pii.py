@@ -100,4 +100,5 @@ def _redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
             done = max(done, span["end"])
         return "".join([*pieces, text[done:]])
 
-    return pa.array([text and redact(text, found) for text, found in zip(texts.to_pylist(), spans.to_pylist())], texts.type)
+    rows = zip(texts.to_pylist(), spans.to_pylist())
+    return pa.array([text and redact(text, found) for text, found in rows], texts.type)

@@ -228,7 +228,8 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in text_runs(batch["text"]):
             tokens, offsets = tokenize(batch["text"][start:stop])
-            words, spelling, hashes = tokens.dictionary.cast(pa.string()), tokens.indices.to_numpy(), token_hashes(tokens)
+            words, spelling = tokens.dictionary.cast(pa.string()), tokens.indices.to_numpy()
+            hashes = token_hashes(tokens)
             toxic = np.repeat(batch["toxic"][start:stop].to_numpy(zero_copy_only=False), np.diff(offsets))
             position = ranges(np.zeros(stop - start, np.int64), np.diff(offsets))
             neighbours = np.roll(hashes, 1) * (position > 0) + 3 * np.roll(hashes * (position > 0), -1)

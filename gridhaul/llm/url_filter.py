@@ -6,9 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridhaul.llm import digest_array
 from gridhaul.llm.batches import valid_text
 from gridhaul.llm.columns import ascii_lower, beside, spare_name
+from gridhaul.llm.digest_array import DigestArray, open_shipped, ship
 from gridhaul.operators.joins import lookup
 from gridhaul.runtime import as_table
 
@@ -77,10 +77,10 @@ def _with_best_rule(
     if size > max_shipped_bytes:
         urls = pages.select(host.alias("host"), path.alias("path")).distinct()
         return beside(pages, _joined_rules(urls, entries.drop("labels"), most_labels), {"host": host, "path": path})
-    files = digest_array.ship(entries)
+    files = ship(entries)
 
     def probe(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        array = digest_array.open_shipped(files)
+        array = open_shipped(files)
         for hosts, paths in batches:
             yield _probed_rules(array, hosts.to_pylist(), paths.to_pylist(), most_labels)
 
@@ -94,11 +94,12 @@ def _entries(rules: DataFrame) -> DataFrame:
     rules = rules.where("host <> '' and not contains(host, '#') and verdict in ('allow', 'block')")
     rules = rules.withColumn("labels", F.size(F.split("host", r"\.")))
     lengths = F.concat_ws(" ", F.collect_set(F.length("path").cast("string")))
-    verdicts = rules.groupBy(F.concat_ws("#", "host", "path").alias("key"), "labels").agg(F.max("verdict").alias("value"))
+    key = F.concat_ws("#", "host", "path").alias("key")
+    verdicts = rules.groupBy(key, "labels").agg(F.max("verdict").alias("value"))
     return verdicts.union(rules.groupBy("host", "labels").agg(lengths))
 
 
-def _probed_rules(array: digest_array.DigestArray, hosts: list[str], paths: list[str], most_labels: int) -> pa.Array:
+def _probed_rules(array: DigestArray, hosts: list[str], paths: list[str], most_labels: int) -> pa.Array:
     domains = [
         (row, ".".join(labels[start:]))
         for row, labels in enumerate(host.rsplit(".", most_labels)[-most_labels:] for host in hosts)

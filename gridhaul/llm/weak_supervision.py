@@ -43,7 +43,7 @@ def soft_labels(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
 
 
 def fit_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The weights of a logistic regression on soft labels, drawn towards ``prior``. Newton's method with backtracking."""
+    """The weights of a logistic regression on soft labels, drawn towards ``prior``, by Newton's method."""
 
     def loss(weights: np.ndarray) -> float:
         scores = features @ weights
