@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,9 @@ _HELPFUL_SETTINGS = {
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
+# The folders that :func:`as_table` has made in this process, by the frame that reads them.
+_working_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. They also run on any other session."""
@@ -70,7 +74,18 @@ def as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _working_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete working tables that :func:`as_table` returned and nothing reads any more. Other frames are ignored."""
+    for table in tables:
+        if folder := _working_tables.pop(table, None):
+            context = table.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def saved_counting(

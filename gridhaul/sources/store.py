@@ -10,6 +10,7 @@ Nothing is overwritten or deleted: a failed attempt is simply never named.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
@@ -23,6 +24,8 @@ from gridhaul.runtime import concurrently, new_folder
 from gridhaul.sources.files import Folder
 from gridhaul.sources.tables import table_path
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -38,12 +41,14 @@ class Version:
 class Store:
     """Numbered versions of a set of tables, for one writer and any number of readers.
 
-    Without a ``root``, the store takes a new folder under the session's checkpoint folder.
+    Without a ``root``, the store takes a new folder under the session's checkpoint folder, and logs it.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
+        if not root:
+            _log.warning("no output folder was given; publishing to %s", self.root)
         self._commits = Folder(spark, f"{self.root}/commits")
         self._known: dict[int, Version] = {}
 
@@ -105,7 +110,7 @@ class Store:
 
     def read(self, name: str, version: Version | None = None) -> DataFrame:
         """One table of a version, by default of the current one."""
-        return self._read(name, [version or self.version()])
+        return self.read_all(name, [version or self.version()])
 
     def tables(self, version: Version | None = None) -> dict[str, DataFrame]:
         """All tables of a version, by default of the current one."""
@@ -124,9 +129,10 @@ class Store:
             raise FileNotFoundError(f"{self.root} has no complete version with a table {name}")
         if name in versions[-1].partition_by:
             return union_all(self.read(name, version) for version in versions)
-        return self._read(name, versions)
+        return self.read_all(name, versions)
 
-    def _read(self, name: str, versions: list[Version]) -> DataFrame:
+    def read_all(self, name: str, versions: list[Version]) -> DataFrame:
+        """The rows that one or more versions wrote to a table that is not partitioned."""
         schema = StructType.fromJson(versions[-1].schemas[name])
         paths = [table_path(self.folder(version), name) for version in versions]
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)

@@ -48,14 +48,20 @@ def rows_per_task(settings):
     return lambda rows: settings({ROWS_PER_TASK: rows})
 
 
+def _stored_export(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds {name}", pytest.ExitCode.USAGE_ERROR)
+    return Export(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small():
-    return Export(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _stored_export("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return Export(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _stored_export("sf0.01")
 
 
 @pytest.fixture(scope="session")
