@@ -2,20 +2,18 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.changes.effects import network_after
-from gridhaul.changes.lanes import Lane, beside_facts, grouped, prepare
+from gridhaul.changes.lanes import beside_facts, grouped, prepare
 from gridhaul.changes.ledger import Ledger
-from gridhaul.changes.operations import Operation, arguments_of, derived_columns, is_one_of, named, outcome, written_by
+from gridhaul.changes.operations import arguments_of, derived_columns, is_one_of, named, outcome, written_by
 from gridhaul.changes.settlement import settle
 from gridhaul.network import Network
-from gridhaul.operators.joins import broadcast_if_few, union_all
-from gridhaul.operators.timeline import cut_points, hot_keys, in_turn
-from gridhaul.runtime import rows_per_task, saved_counting, saved_together
+from gridhaul.operators.joins import union_all
+from gridhaul.operators.timeline import in_turn
 
 BY_ISSUE = ("seq",)
 BY_ARRIVAL = ("received_at", "seq")
@@ -71,12 +69,7 @@ def apply_requests(
         used = dict.fromkeys(["seq", "op", *order, *keep, *arguments_of(operations)])
         ordered = in_turn(requests.where(is_one_of(operations)).selectExpr(*used).distinct(), *order)
 
-    lanes = prepare(network, ordered, operations, keep)
-    if cuts := _cuts_for_busy_vans(lanes):
-        ledger = _settle_in_stretches(network, ordered, operations, keep, cuts)
-    else:
-        ledger = settle(lanes)
-
+    ledger = settle(prepare(network, ordered, operations, keep))
     outcomes = [rows.selectExpr("seq", "op", *keep, "outcome") for _, rows in ledger.sections]
     if ops is None:
         outcomes.append(_unknown(requests, keep))
@@ -98,10 +91,10 @@ def apply_batches(network: Network, batches: Sequence[tuple[str, DataFrame]]) ->
 def preview_requests(network: Network, requests: DataFrame) -> DataFrame:
     """``seq``, ``op`` and the ``outcome`` that each request would have if it were the only one."""
     outcomes = (
-        beside_facts(network, requests, family)
-        .selectExpr("*", *derived_columns(family))
-        .selectExpr("seq", "op", outcome(family))
-        for family in grouped(named(None), "family")
+        beside_facts(network, requests, lane)
+        .selectExpr("*", *derived_columns(lane))
+        .selectExpr("seq", "op", outcome(lane))
+        for lane in grouped(named(None), "on_van")
     )
     return union_all([*outcomes, _unknown(requests, ())])
 
@@ -109,34 +102,3 @@ def preview_requests(network: Network, requests: DataFrame) -> DataFrame:
 def _unknown(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
     strangers = requests.where(f"not {is_one_of(named(None))}")
     return strangers.selectExpr("seq", "op", *keep, "'unknown_op' as outcome").distinct()
-
-
-def _cuts_for_busy_vans(lanes: Sequence[Lane]) -> list[int]:
-    """Where to cut the batch so that no van has more requests in a stretch than a task should take."""
-    for lane in lanes:
-        if lane.on_vans and lane.size > rows_per_task(lane.requests.sparkSession):
-            busy, vans = saved_counting(hot_keys(lane.requests, ["unit"]))
-            if vans:
-                theirs = lane.requests.join(broadcast_if_few(busy, vans), "unit", "left_semi")
-                return cut_points(theirs, busy.selectExpr("sum(count)").first()[0])
-    return []
-
-
-def _settle_in_stretches(
-    network: Network,
-    ordered: DataFrame,
-    operations: Sequence[Operation],
-    keep: Sequence[str],
-    cuts: Sequence[int],
-) -> Ledger:
-    """Settle consecutive stretches of the batch, each on the state the last one left. This is exact."""
-    ledgers = []
-    for low, high in pairwise(["null", *cuts, "null"]):
-        if ledgers:
-            changed = network_after(network, ledgers[-1]).tables(*written_by(operations))
-            network = network.replace(saved_together(changed))
-        stretch = ordered.where(f"(turn > {low}) is not false and (turn <= {high}) is not false")
-        ledgers.append(settle(prepare(network, stretch, operations, keep)))
-    sections = zip(*(ledger.sections for ledger in ledgers))
-    joined = [(parts[0][0], union_all(rows for _, rows in parts)) for parts in sections]
-    return Ledger(joined, sum(ledger.size for ledger in ledgers))

@@ -154,7 +154,7 @@ def _workers(network: Network, ledger: Ledger) -> DataFrame:
             F.expr("sort_array(collect_list(id) filter (where op = 'hire_employee')) as joined"),
         )
     )
-    untouched = "filter(coalesce(work_for, array()), id -> array_contains(touched, id) is not true)"
+    untouched = "array_except(coalesce(work_for, array()), touched)"
     return workers.join(edits, "username", "left").withColumn(
         "work_for", F.expr(f"if(touched is null, work_for, concat({untouched}, joined))")
     )

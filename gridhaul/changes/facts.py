@@ -4,7 +4,7 @@ Each fact becomes a column beside the requests that consult it. Its opening valu
 snapshot; accepted requests then change it through the postings declared with their operation.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridhaul.functions.lists import entries, links
 from gridhaul.network import Network
-from gridhaul.operators.joins import counted, lookup
+from gridhaul.operators.joins import counted, lookup, union_all
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class Posting:
         despite: A refusal that only says that the record has this value already. The posting is
             then made all the same, which is harmless and makes it independent of the record. So a
             thing that comes and goes any number of times is settled in one pass.
+        holder: As for the :class:`Tally`.
     """
 
     topic: str
@@ -36,6 +37,7 @@ class Posting:
     record: str | None = None
     when: str = "true"
     despite: str | None = None
+    holder: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,26 @@ class Fact:
 
 @dataclass(frozen=True)
 class Record(Fact):
-    """A struct, or null while the thing does not exist. A ``permanent`` one never changes once set."""
+    """A struct, or null while the thing does not exist.
+
+    Attributes:
+        permanent: Whether it never changes once set.
+        naming: Set if guards count it only when this field equals the request's argument of that name.
+    """
 
     permanent: bool = False
+    naming: str | None = None
+
+    @property
+    def count(self) -> str:
+        """SQL for what it counts in a :class:`Guard`."""
+        counts = f"{self.name}.{self.naming} = {self.naming}" if self.naming else f"{self.name} is not null"
+        return f"if({counts}, 1, 0)"
+
+    @property
+    def may_change(self) -> str:
+        """SQL over the snapshot's value for whether other requests could make a difference to it."""
+        return f"{self.name} is null" if self.permanent else "true"
 
     def put(self, when: str = "true", despite: str | None = None, **fields: str) -> Posting:
         values = ", ".join(f"{value} as {name}" for name, value in fields.items())
@@ -85,20 +104,60 @@ class Record(Fact):
 
 @dataclass(frozen=True)
 class Tally(Fact):
-    """A count. Its attributes are SQL and only spare requests from being judged again in vain.
+    """A count. Its attributes are SQL, and only save work.
 
     Attributes:
         needed: The requests to which the count can matter at all.
         threshold: Set if the rules only ask whether the count has reached this value.
         decisive: Set if the count matters only to the judged requests that meet this condition.
+        holder: The key of the things counted, if they can move from one key of the tally to another.
     """
 
     needed: str = "true"
     threshold: str | None = None
     decisive: str | None = None
+    holder: tuple[str, ...] = ()
+
+    @property
+    def count(self) -> str:
+        return self.name
+
+    @property
+    def may_change(self) -> str:
+        return self.needed
 
     def add(self, amount: int, key: tuple[str, ...] | None = None, when: str = "true") -> Posting:
-        return Posting(self.topic, key or self.key, amount=amount, when=when)
+        return Posting(self.topic, key or self.key, amount=amount, when=when, holder=self.holder)
+
+
+@dataclass(frozen=True)
+class Guard:
+    """Stops the requests that meet ``when`` if fact ``more`` counts at least ``margin`` above fact ``less``."""
+
+    more: Record | Tally | None
+    less: Record | Tally | None
+    margin: str
+    when: str = "true"
+
+    @property
+    def sql(self) -> str:
+        more, less = (fact.count if fact else 0 for fact in (self.more, self.less))
+        return f"({self.when} and {more} - {less} >= {self.margin})"
+
+
+def some(fact: Record | Tally, at_least: str = "1") -> list[Guard]:
+    """A refusal for when the thing exists, or the tally has reached a number."""
+    return [Guard(fact, None, at_least)]
+
+
+def no(fact: Record | Tally, when: str = "true") -> list[Guard]:
+    """A refusal for when the thing does not exist, or the tally is zero."""
+    return [Guard(None, fact, "0", when)]
+
+
+def more(fact: Tally, than: Record | Tally) -> list[Guard]:
+    """A refusal for when one count is above another."""
+    return [Guard(fact, than, "1")]
 
 
 def _known(rows: DataFrame, name: str) -> DataFrame:
@@ -143,6 +202,7 @@ LICENSEES = Tally(
     ("license_id",),
     lambda network: counted(network.drivers, "licensees", "license_id"),
     threshold="1",
+    holder=("username",),
 )
 ALL_WORKERS = Tally(
     "all_workers",
@@ -178,6 +238,7 @@ PARKED = Tally(
     needed="site is null or site.space is not null",
     threshold="site.space",
     decisive="outcome in ('accepted', 'no_space')",
+    holder=("id", "tag"),
 )
 BUSINESS = Record(
     "business",
@@ -209,9 +270,10 @@ MANAGER = Record(
     "manager",
     ("id",),
     lambda network: network.delivery_services.selectExpr("id", "struct(manager as username) as manager"),
+    naming="username",
 )
 MANAGED = Tally(
-    "managed", ("username",), lambda network: counted(network.delivery_services, "managed", "manager")
+    "managed", ("username",), lambda network: counted(network.delivery_services, "managed", "manager"), holder=("id",)
 )
 JOB = Record("job", ("username", "id"), lambda network: _known(_jobs(network), "job"))
 EMPLOYERS = Tally(
@@ -239,12 +301,16 @@ CARRIERS = Tally(
 )
 
 VANS_DRIVEN = Tally(
-    "vans_driven", ("username",), lambda network: counted(network.vans, "vans_driven", "driven_by")
+    "vans_driven",
+    ("username",),
+    lambda network: counted(network.vans, "vans_driven", "driven_by"),
+    holder=("id", "tag"),
 )
 VANS_DRIVEN_HERE = Tally(
     "vans_driven_here",
     ("username", "id"),
     lambda network: counted(network.vans, "vans_driven_here", "driven_by", "id"),
+    holder=("id", "tag"),
 )
 
 # Only a van's own requests change the facts below, so they take no postings:
@@ -276,15 +342,35 @@ LINE = Record(
 ORIGIN = SITE.under("origin", "origin_label")
 
 
-def with_opening_values(requests: DataFrame, network: Network, facts: Iterable[Fact]) -> DataFrame:
-    """Put the snapshot's value of each fact beside the requests."""
-    zero_if_absent = {}
-    for fact in facts:
-        values = fact.opening(network)
-        if fact.key:
-            requests = lookup(requests, values, dict(zip(values.columns, fact.key)))
-        else:
-            requests = requests.withColumn(fact.name, values.scalar())
-        if isinstance(fact, Tally):
-            zero_if_absent[fact.name] = F.expr(f"coalesce({fact.name}, 0L)")
-    return requests.withColumns(zero_if_absent) if zero_if_absent else requests
+def with_opening_values(families: Sequence[tuple[DataFrame, Sequence[Fact]]], network: Network) -> DataFrame:
+    """Stack families of requests, with the snapshot's value of the facts that each consults beside them.
+
+    Each key is looked up once, for all its facts and all the families that use it. The keys that
+    few families use come first, so that the others' rows are not shuffled for them.
+    """
+    facts = list(dict.fromkeys(fact for _, consulted in families for fact in consulted))
+    tables = _opening_tables(network, [fact for fact in facts if fact.key])
+    parts = [(rows, {fact.key for fact in consulted}) for rows, consulted in families]
+    for key in sorted(tables, key=lambda key: sum(key in keys for _, keys in parts)):
+        users, their_keys = zip(*(part for part in parts if key in part[1]))
+        parts = [part for part in parts if key not in part[1]]
+        parts.append((lookup(union_all(users), tables[key], key), set().union(*their_keys)))
+    tallies = {
+        fact.name: F.expr(f"coalesce({fact.name}, 0L)") if fact.key else fact.opening(network).scalar()
+        for fact in facts
+        if isinstance(fact, Tally)
+    }
+    return union_all(rows for rows, _ in parts).withColumns(tallies)
+
+
+def _opening_tables(network: Network, facts: Sequence[Fact]) -> dict[tuple[str, ...], DataFrame]:
+    """One table per key of the requests. A fact whose key another fact supplies goes into that one's table."""
+    tables = {}
+    for key in dict.fromkeys(fact.key for fact in facts):
+        openings = [fact.opening(network) for fact in facts if fact.key == key]
+        table = union_all(values.toDF(*key, *values.columns[len(key) :]) for values in openings)
+        if len(openings) > 1:
+            table = table.groupBy(*key).agg(*(F.expr(f"first({n}, true) as {n}") for n in table.columns[len(key) :]))
+        supplier = next((other for other in tables if set(key) <= set(tables[other].columns[len(other) :])), None)
+        tables[supplier or key] = lookup(tables[supplier], table, key) if supplier else table
+    return tables

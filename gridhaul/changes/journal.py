@@ -23,6 +23,7 @@ from gridhaul.operators.joins import union_all
 from gridhaul.operators.timeline import running
 
 READINGS_TYPE = "map<string, struct<amount: bigint, record: string>>"
+TOPIC = "substring_index(account, '|', -1)"
 # No tally comes near this amount, in either direction.
 UNREACHABLE = 2**60
 
@@ -76,17 +77,17 @@ def reread(totals: DataFrame) -> DataFrame:
     )
 
 
-def with_readings(requests: DataFrame, journal: DataFrame) -> DataFrame:
+def with_readings(requests: DataFrame, journal: DataFrame, whole_units: bool) -> DataFrame:
     """Give each request a map of the few ``readings`` that differ from the snapshot.
 
-    Readings and requests meet in one shuffle by ``unit``, and come out sorted by it and ``turn``.
+    Readings and requests meet in one shuffle, which keeps ``whole_units`` together if asked to.
     """
     readings = journal.where("fact is not null and (amount <> 0 or record is not null)").selectExpr(
         "unit", "turn", "struct(fact, struct(amount, record)) as reading"
     )
     return (
         union_all([requests, readings])
-        .repartition("unit")
+        .repartition(*(["unit"] if whole_units else ["unit", "turn"]))
         .selectExpr("*", "map_from_entries(collect_list(reading) over (partition by unit, turn)) as readings")
         .where("reading is null")
         .drop("reading")
@@ -98,8 +99,8 @@ def values_read(schema: StructType, contested: Sequence[Fact]) -> dict[str, Colu
 
     def value(fact: Fact) -> str:
         if isinstance(fact, Tally):
-            return f"{fact.name} + {_amount_read(fact)}"
-        record = _record_read(fact)
+            return f"{fact.name} + {amount_read(fact)}"
+        record = record_read(fact)
         parsed = f"from_json({record}, '{schema[fact.name].dataType.simpleString()}')"
         return f"case when {record} is null then {fact.name} when {record} <> '' then {parsed} end"
 
@@ -108,49 +109,51 @@ def values_read(schema: StructType, contested: Sequence[Fact]) -> dict[str, Colu
 
 def is_about(topics: Sequence[str]) -> str:
     """SQL for whether an entry's account belongs to one of the topics."""
-    return f"substring_index(account, '|', -1) in ({', '.join(map(repr, topics))})"
+    return f"{TOPIC} in ({', '.join(map(repr, topics))})"
 
 
-def _amount_read(fact: Fact) -> str:
+def account(of: Fact | Posting) -> str:
+    """SQL for one text per topic and key, or null if a part of the key is.
+
+    The lengths of the parts keep ("ab", "c") and ("a", "bc") apart.
+    """
+    parts = [f"cast({part} as string)" for part in of.key]
+    lengths = [f"'|', cast(length({part}) as string)" for part in parts[:-1]]
+    return f"concat({', '.join([*parts, *lengths, repr('|' + of.topic)])})"
+
+
+def amount_read(fact: Fact) -> str:
+    """SQL for how far a request found a tally from the snapshot's."""
     return f"coalesce(readings['{fact.name}'].amount, 0L)"
 
 
-def _record_read(fact: Fact) -> str:
+def record_read(fact: Fact) -> str:
+    """SQL for the posted record that a request found, null if it found the snapshot's."""
     return f"readings['{fact.name}'].record"
 
 
 def _reading(fact: Fact) -> tuple[str, str]:
     """When a request takes a reading of the fact, and the entry for it."""
-    account, name = _account(fact.topic, fact.key), f"'{fact.name}'"
+    name = f"'{fact.name}'"
     if isinstance(fact, Record):
         # A permanent record that the snapshot holds cannot change.
-        needed = f"{fact.name} is null or {_record_read(fact)} is not null" if fact.permanent else "true"
-        return needed, _entry(account, fact=name, record=_record_read(fact))
+        needed = f"{fact.name} is null or {record_read(fact)} is not null" if fact.permanent else "true"
+        return needed, _entry(account(fact), fact=name, record=record_read(fact))
     threshold = "cast(null as bigint)"
     if fact.threshold:
-        threshold = f"try_subtract({fact.threshold}, {fact.name} - {_amount_read(fact)})"
+        threshold = f"try_subtract({fact.threshold}, {fact.name} - {amount_read(fact)})"
     if fact.decisive:
         threshold = f"if({fact.decisive}, {threshold}, {UNREACHABLE})"
-    return fact.needed, _entry(account, fact=name, threshold=threshold, amount=_amount_read(fact))
+    return fact.needed, _entry(account(fact), fact=name, threshold=threshold, amount=amount_read(fact))
 
 
 def _posting(operation: Operation, posting: Posting) -> tuple[str, str]:
     """When a request makes the posting, and the entry for it."""
     goes_through = operation.passes(ignoring=[posting.despite]) if posting.despite else "outcome = 'accepted'"
-    account, when = _account(posting.topic, posting.key), f"{goes_through} and {posting.when}"
+    when = f"{goes_through} and {posting.when}"
     if posting.record:
-        return when, _entry(account, record=posting.record)
-    return when, _entry(account, amount=f"{posting.amount}L")
-
-
-def _account(topic: str, key: Sequence[str]) -> str:
-    """One text per topic and key, or null if a part of the key is.
-
-    The lengths of the parts keep ("ab", "c") and ("a", "bc") apart.
-    """
-    parts = [f"cast({part} as string)" for part in key]
-    lengths = [f"'|', cast(length({part}) as string)" for part in parts[:-1]]
-    return f"concat({', '.join([*parts, *lengths, repr('|' + topic)])})"
+        return when, _entry(account(posting), record=posting.record)
+    return when, _entry(account(posting), amount=f"{posting.amount}L")
 
 
 def _entry(

@@ -11,8 +11,9 @@ from gridhaul.changes.facts import with_opening_values
 from gridhaul.changes.intake import is_valid
 from gridhaul.changes.operations import Operation, arguments_of, is_one_of
 from gridhaul.network import Network
-from gridhaul.operators.joins import union_all
-from gridhaul.runtime import concurrently, saved_counting
+from gridhaul.operators.joins import broadcast_if_few
+from gridhaul.operators.timeline import hot_keys
+from gridhaul.runtime import concurrently, rows_per_task, saved_counting
 
 
 @dataclass(frozen=True)
@@ -20,11 +21,13 @@ class Lane:
     """The prepared requests about vans, or all the others.
 
     Their column ``unit`` groups those that are judged together: all of one van, or else one alone.
+    ``busy_units`` lists the units with more requests than a task should take, if there are any.
     """
 
     operations: Sequence[Operation]
     requests: DataFrame
     size: int
+    busy_units: DataFrame | None
 
     @property
     def on_vans(self) -> bool:
@@ -36,20 +39,27 @@ def prepare(network: Network, requests: DataFrame, operations: Sequence[Operatio
 
     def lane(members: Sequence[Operation]) -> Lane:
         unit = "if(valid, xxhash64(id, tag), turn)" if members[0].on_van else "turn"
-        parts = (beside_facts(network, requests, family, ["turn", *keep]) for family in grouped(members, "family"))
-        return Lane(members, *saved_counting(union_all(parts).selectExpr("*", f"{unit} as unit")))
+        prepared = beside_facts(network, requests, members, ["turn", *keep]).selectExpr("*", f"{unit} as unit")
+        prepared, size = saved_counting(prepared)
+        if members[0].on_van and size > rows_per_task(requests.sparkSession):
+            busy, count = saved_counting(hot_keys(prepared, ["unit"]))
+            return Lane(members, prepared, size, broadcast_if_few(busy, count) if count else None)
+        return Lane(members, prepared, size, None)
 
     return concurrently(requests.sparkSession, lane, grouped(operations, "on_van"))
 
 
 def beside_facts(
-    network: Network, requests: DataFrame, family: Sequence[Operation], keep: Sequence[str] = ()
+    network: Network, requests: DataFrame, operations: Sequence[Operation], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The distinct requests of one family, with ``valid`` and the facts that the family consults."""
-    columns = dict.fromkeys(["seq", "op", *keep, *arguments_of(family)])
-    facts = dict.fromkeys(fact for operation in family for fact in operation.consults)
-    unique = requests.where(is_one_of(family)).selectExpr(*columns).distinct()
-    return with_opening_values(unique.selectExpr("*", f"{is_valid(family)} as valid"), network, facts)
+    """The distinct requests of some operations, with ``valid`` and the facts that they consult."""
+    families = []
+    for family in grouped(operations, "family"):
+        columns = dict.fromkeys(["seq", "op", *keep, *arguments_of(family)])
+        unique = requests.where(is_one_of(family)).selectExpr(*columns).distinct()
+        facts = [fact for operation in family for fact in operation.consults]
+        families.append((unique.selectExpr("*", f"{is_valid(family)} as valid"), facts))
+    return with_opening_values(families, network)
 
 
 def grouped(operations: Sequence[Operation], attribute: str) -> list[list[Operation]]:

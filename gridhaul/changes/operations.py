@@ -4,6 +4,7 @@ from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from gridhaul.changes import facts as f
+from gridhaul.changes.facts import more, no, some
 from gridhaul.functions.geometry import leg_fuel
 from gridhaul.schema import REQUESTS, SNAPSHOT
 
@@ -17,7 +18,8 @@ class Operation:
         family: Operations of a family consult much the same facts and look them up together.
         arguments: The request columns it uses, in order.
         consults: The facts that its SQL mentions.
-        refusals: Refusal code and SQL condition; the first that holds is the outcome.
+        refusals: Refusal code and condition; the first that holds is the outcome. A condition is SQL
+            or, if it is about what other requests can change, a list of guards of which any may hold.
         posts: How an accepted request changes facts that other requests consult.
         writes: The tables that an accepted request changes.
         optional: The arguments that may be null.
@@ -29,7 +31,7 @@ class Operation:
     family: str
     arguments: tuple[str, ...]
     consults: tuple[f.Fact, ...]
-    refusals: Mapping[str, str]
+    refusals: Mapping[str, str | list[f.Guard]]
     posts: tuple[f.Posting, ...]
     writes: tuple[str, ...]
     optional: tuple[str, ...] = ()
@@ -40,9 +42,24 @@ class Operation:
     def on_van(self) -> bool:
         return f.VAN in self.consults
 
+    @property
+    def guards(self) -> dict[str, list[f.Guard]]:
+        """The refusals that are given as guards."""
+        return {code: guards for code, guards in self.refusals.items() if isinstance(guards, list)}
+
+    @property
+    def guarded(self) -> set[f.Fact]:
+        """The facts that its guards count."""
+        return {fact for own in self.guards.values() for guard in own for fact in (guard.more, guard.less) if fact}
+
+    @property
+    def conditions(self) -> dict[str, str]:
+        """All refusals in order, as SQL."""
+        return {**self.refusals, **{code: " or ".join(one.sql for one in own) for code, own in self.guards.items()}}
+
     def passes(self, ignoring: Container[str]) -> str:
         """SQL for whether a request is valid and meets no refusal other than the ignored ones."""
-        others = (f"({when}) is not true" for code, when in self.refusals.items() if code not in ignoring)
+        others = (f"({when}) is not true" for code, when in self.conditions.items() if code not in ignoring)
         return " and ".join(["valid", *others])
 
     def limit(self, argument: str) -> int | None:
@@ -51,7 +68,8 @@ class Operation:
 
 
 _PERSONAL = ("username", "first_name", "last_name", "address", "birthdate")
-_DRIVES_ELSEWHERE = "vans_driven > vans_driven_here"
+_NOBODY, _SOMEBODY = "username is null", "username is not null"
+_DRIVES_ELSEWHERE = more(f.VANS_DRIVEN, than=f.VANS_DRIVEN_HERE)
 _NOT_AT_BASE = "service is null or van.located_at <> service.home_base"
 _TAKE_THE_WHEEL = (f.VANS_DRIVEN.add(1), f.VANS_DRIVEN_HERE.add(1))
 _LEAVE_THE_WHEEL = (
@@ -67,7 +85,7 @@ _RULEBOOK = (
         family="people",
         arguments=_PERSONAL,
         consults=(f.PERSON, f.EMPLOYEE),
-        refusals={"username_taken": "person is not null", "already_employee": "employee is not null"},
+        refusals={"username_taken": some(f.PERSON), "already_employee": some(f.EMPLOYEE)},
         posts=(f.PERSON.put(is_owner="true"),),
         writes=("users",),
     ),
@@ -77,8 +95,8 @@ _RULEBOOK = (
         arguments=(*_PERSONAL, "tax_id", "hired", "experience", "salary"),
         consults=(f.PERSON, f.EMPLOYEE, f.TAXPAYER),
         refusals={
-            "username_taken": "person is not null or employee is not null",
-            "tax_id_taken": "taxpayer is not null",
+            "username_taken": some(f.PERSON) + some(f.EMPLOYEE),
+            "tax_id_taken": some(f.TAXPAYER),
         },
         posts=(f.PERSON.put(is_owner="false"), f.EMPLOYEE.put(), f.TAXPAYER.put()),
         writes=("users", "employees"),
@@ -89,10 +107,10 @@ _RULEBOOK = (
         arguments=("username", "license_id", "license_type", "experience"),
         consults=(f.EMPLOYEE, f.WORKER, f.DRIVER, f.LICENSEES),
         refusals={
-            "not_employee": "employee is null",
-            "is_worker": "worker is not null",
-            "already_driver": "driver is not null",
-            "license_taken": "licensees > 0",
+            "not_employee": no(f.EMPLOYEE),
+            "is_worker": some(f.WORKER),
+            "already_driver": some(f.DRIVER),
+            "license_taken": some(f.LICENSEES),
         },
         posts=(f.DRIVER.put(license_id="license_id"), f.LICENSEES.add(1), f.ALL_DRIVERS.add(1)),
         writes=("drivers",),
@@ -103,9 +121,9 @@ _RULEBOOK = (
         arguments=("username",),
         consults=(f.EMPLOYEE, f.DRIVER, f.WORKER),
         refusals={
-            "not_employee": "employee is null",
-            "is_driver": "driver is not null",
-            "already_worker": "worker is not null",
+            "not_employee": no(f.EMPLOYEE),
+            "is_driver": some(f.DRIVER),
+            "already_worker": some(f.WORKER),
         },
         posts=(f.WORKER.put(), f.ALL_WORKERS.add(1)),
         writes=("workers",),
@@ -115,7 +133,7 @@ _RULEBOOK = (
         family="people",
         arguments=("username",),
         consults=(f.DRIVER, f.VANS_DRIVEN),
-        refusals={"not_driver": "driver is null", "controls_van": "vans_driven > 0"},
+        refusals={"not_driver": no(f.DRIVER), "controls_van": some(f.VANS_DRIVEN)},
         posts=(f.DRIVER.clear(), f.LICENSEES.add(-1, key=("driver.license_id",)), f.ALL_DRIVERS.add(-1)),
         writes=("drivers",),
     ),
@@ -125,7 +143,7 @@ _RULEBOOK = (
         arguments=("label", "x_coord", "y_coord", "space"),
         optional=("space",),
         consults=(f.SITE, f.PLOT),
-        refusals={"label_taken": "site is not null", "coords_taken": "plot is not null"},
+        refusals={"label_taken": some(f.SITE), "coords_taken": some(f.PLOT)},
         posts=(f.SITE.put(x="x_coord", y="y_coord", space="space"), f.PLOT.put()),
         writes=("locations",),
     ),
@@ -135,8 +153,8 @@ _RULEBOOK = (
         arguments=("long_name", "rating", "spent", "label"),
         consults=(f.BUSINESS, f.SITE),
         refusals={
-            "name_taken": "business is not null",
-            "no_location": "site is null",
+            "name_taken": some(f.BUSINESS),
+            "no_location": no(f.SITE),
             "bad_rating": "rating not between 1 and 5",
         },
         posts=(f.BUSINESS.put(location="label"),),
@@ -149,8 +167,8 @@ _RULEBOOK = (
         consults=(f.PERSON, f.BUSINESS, f.FUNDING),
         refusals={
             "not_owner": "person.is_owner is not true",
-            "no_business": "business is null",
-            "already_funding": "funding is not null",
+            "no_business": no(f.BUSINESS),
+            "already_funding": some(f.FUNDING),
         },
         posts=(f.FUNDING.put(),),
         writes=("fund",),
@@ -163,10 +181,10 @@ _RULEBOOK = (
         limits=SNAPSHOT["delivery_services"].limits,
         consults=(f.SERVICE, f.SITE, f.WORKER, f.ALL_WORKERS, f.MANAGED),
         refusals={
-            "service_exists": "service is not null",
-            "no_location": "site is null",
-            "not_worker": "if(username is null, all_workers < 1, worker is null)",
-            "already_manager": "managed > 0",
+            "service_exists": some(f.SERVICE),
+            "no_location": no(f.SITE),
+            "not_worker": no(f.ALL_WORKERS, _NOBODY) + no(f.WORKER, _SOMEBODY),
+            "already_manager": some(f.MANAGED),
         },
         posts=(
             f.SERVICE.put(home_base="label", x="site.x", y="site.y"),
@@ -181,10 +199,10 @@ _RULEBOOK = (
         arguments=("username", "id"),
         consults=(f.WORKER, f.SERVICE, f.JOB, f.MANAGER, f.MANAGED),
         refusals={
-            "not_worker": "worker is null",
-            "no_service": "service is null",
-            "already_hired": "job is not null",
-            "manages_elsewhere": "managed > if(manager.username = username, 1, 0)",
+            "not_worker": no(f.WORKER),
+            "no_service": no(f.SERVICE),
+            "already_hired": some(f.JOB),
+            "manages_elsewhere": more(f.MANAGED, than=f.MANAGER),
         },
         posts=(f.JOB.put(despite="already_hired"), f.EMPLOYERS.add(1), f.STAFF.add(1)),
         writes=("workers",),
@@ -194,7 +212,7 @@ _RULEBOOK = (
         family="staffing",
         arguments=("username", "id"),
         consults=(f.JOB, f.MANAGER),
-        refusals={"not_hired": "job is null", "is_manager": "manager.username = username"},
+        refusals={"not_hired": no(f.JOB), "is_manager": some(f.MANAGER)},
         posts=(f.JOB.clear(despite="not_hired"), f.EMPLOYERS.add(-1), f.STAFF.add(-1)),
         writes=("workers",),
     ),
@@ -205,8 +223,8 @@ _RULEBOOK = (
         optional=("username",),
         consults=(f.JOB, f.STAFF, f.EMPLOYERS, f.MANAGER),
         refusals={
-            "not_hired": "if(username is null, staff < 1, job is null)",
-            "works_elsewhere": "employers > 1",
+            "not_hired": no(f.STAFF, _NOBODY) + no(f.JOB, _SOMEBODY),
+            "works_elsewhere": some(f.EMPLOYERS, at_least="2"),
         },
         posts=(
             f.MANAGER.put(username="username", when="manager is not null"),
@@ -220,7 +238,7 @@ _RULEBOOK = (
         family="catalog",
         arguments=("barcode", "iname", "weight"),
         consults=(f.PRODUCT,),
-        refusals={"barcode_taken": "product is not null"},
+        refusals={"barcode_taken": some(f.PRODUCT)},
         posts=(f.PRODUCT.put(despite="barcode_taken"),),
         writes=("products",),
     ),
@@ -229,7 +247,7 @@ _RULEBOOK = (
         family="catalog",
         arguments=("barcode",),
         consults=(f.PRODUCT, f.CARRIERS),
-        refusals={"no_product": "product is null", "still_carried": "carriers > 0"},
+        refusals={"no_product": no(f.PRODUCT), "still_carried": some(f.CARRIERS)},
         posts=(f.PRODUCT.clear(despite="no_product"),),
         writes=("products",),
     ),
@@ -241,9 +259,9 @@ _RULEBOOK = (
         consults=(f.VAN, f.SERVICE, f.DRIVER, f.VANS_DRIVEN, f.VANS_DRIVEN_HERE),
         refusals={
             "van_exists": "van is not null",
-            "no_service": "service is null",
+            "no_service": no(f.SERVICE),
             "null_driver": "username is null",
-            "not_driver": "driver is null",
+            "not_driver": no(f.DRIVER),
             "drives_elsewhere": _DRIVES_ELSEWHERE,
         },
         posts=(*_TAKE_THE_WHEEL, f.PARKED.add(1, key=("service.home_base",))),
@@ -256,7 +274,7 @@ _RULEBOOK = (
         optional=("username",),
         consults=(f.VAN, f.DRIVER, f.ALL_DRIVERS, f.VANS_DRIVEN, f.VANS_DRIVEN_HERE),
         refusals={
-            "not_driver": "if(username is null, all_drivers < 1, driver is null)",
+            "not_driver": no(f.ALL_DRIVERS, _NOBODY) + no(f.DRIVER, _SOMEBODY),
             "no_van": "van is null",
             "drives_elsewhere": _DRIVES_ELSEWHERE,
         },
@@ -279,7 +297,7 @@ _RULEBOOK = (
         consults=(f.VAN, f.PAYLOAD, f.LINE, f.PRODUCT, f.SERVICE),
         refusals={
             "no_van": "van is null",
-            "no_product": "product is null",
+            "no_product": no(f.PRODUCT),
             "bad_quantity": "quantity <= 0",
             "not_at_base": _NOT_AT_BASE,
             "over_capacity": "quantity > van.capacity - coalesce(payload.packages, 0)",
@@ -306,12 +324,12 @@ _RULEBOOK = (
             "leg_home": leg_fuel("label", _SITE, "service.home_base", _BASE),
         },
         refusals={
-            "no_location": "site is null",
+            "no_location": no(f.SITE),
             "no_van": "van is null",
             "already_there": "van.located_at = label",
             "no_route": "leg is null or leg_home is null",
             "low_fuel": "van.fuel < leg + leg_home",
-            "no_space": "parked >= site.space",
+            "no_space": some(f.PARKED, at_least="site.space"),
         },
         posts=(f.PARKED.add(1), f.PARKED.add(-1, key=("van.located_at",))),
         writes=("vans", "drivers"),
@@ -322,7 +340,7 @@ _RULEBOOK = (
         arguments=("long_name", "id", "tag", "barcode", "quantity"),
         consults=(f.VAN, f.LINE, f.BUSINESS),
         refusals={
-            "no_business": "business is null",
+            "no_business": no(f.BUSINESS),
             "no_van": "van is null",
             "bad_quantity": "quantity <= 0",
             "not_colocated": "business.location <> van.located_at",
@@ -370,7 +388,7 @@ def derived_columns(operations: Iterable[Operation]) -> list[str]:
 
 def outcome(operations: Iterable[Operation]) -> str:
     """SQL for a column ``outcome``, over a request's ``valid``, arguments, facts and helper columns."""
-    codes = {operation.name: first_that_holds(operation.refusals, "'accepted'") for operation in operations}
+    codes = {operation.name: first_that_holds(operation.conditions, "'accepted'") for operation in operations}
     return f"if(valid, {by_operation(codes)}, 'invalid_input') as outcome"
 
 

@@ -8,10 +8,11 @@ The result equals running the requests one at a time, yet all of them are judged
 3. The requests that were judged on outdated facts are judged again, and step 2 repeats.
 
 A request depends only on earlier ones, so each pass settles at least the earliest wrong outcome,
-and the only state in which no reading is outdated is the sequential one. The number of passes is
-the length of the longest chain in which one corrected outcome overturns the next. Chains within
-one van cost no passes, because a van's requests are judged together as one ``unit``, and
-:mod:`gridhaul.changes.lookahead` cuts short the queues for one parking lot or one name.
+and the only state in which no reading is outdated is the sequential one. A chain in which one
+corrected outcome overturns the next would take a pass per link, were it not for three things.
+A van's requests are judged together as one ``unit``. :mod:`gridhaul.changes.lookahead` cuts short
+the queues for one parking lot or one name. And once the passes stop making headway,
+:mod:`gridhaul.changes.chains` follows the remaining chains to their ends.
 """
 
 import logging
@@ -21,7 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhaul.changes import journal, lookahead, van_state
+from gridhaul.changes import chains, journal, lookahead, van_state, van_totals
 from gridhaul.changes.facts import PARKED, Fact, Record, Tally
 from gridhaul.changes.lanes import Lane
 from gridhaul.changes.ledger import Ledger
@@ -35,6 +36,9 @@ _log = logging.getLogger(__name__)
 _PATCH_BELOW = 0.002
 # Revised decisions are kept beside the first ones, and merged into them only when there are this many sets.
 _MAX_REVISIONS = 10
+# Chains are walked once two passes leave more than this share of the stale readings, or after this many passes.
+_SLOW_PROGRESS = 0.25
+_PLAIN_PASSES = 7
 
 
 def settle(lanes: Sequence[Lane]) -> Ledger:
@@ -50,7 +54,10 @@ def settle(lanes: Sequence[Lane]) -> Ledger:
                 decider.decide_finally(book.entries)
         else:
             while (units := book.stale_units()) is not None:
-                again = partial(_Decider.decide_again, entries=book.entries, units=units)
+                entries = book.entries
+                if book.needs_a_walk():
+                    units, entries = _walk_chains(involved, contested, book)
+                again = partial(_Decider.decide_again, entries=entries, units=units)
                 book.replace(units, concurrently(spark, again, involved))
     decisions = concurrently(spark, _Decider.decisions, deciders)
     return Ledger([(lane.operations, rows) for lane, rows in zip(lanes, decisions)], size)
@@ -69,6 +76,24 @@ def _one_reading_is_exact(deciders: Sequence["_Decider"], contested: Sequence[Fa
     return len(operations) == 1 or all(posting.despite for posting in postings)
 
 
+def _walk_chains(
+    deciders: Sequence["_Decider"], contested: Sequence[Fact], book: "_Book"
+) -> tuple[DataFrame, DataFrame]:
+    """The units that are tied to the stale ones, and the readings on which to decide them again.
+
+    Up to the earliest stale request the journal is exact and is kept, so no guess can undo progress.
+    """
+    stale, lanes = book.stale_readings, [decider.lane for decider in deciders]
+    groups = broadcast_if_few(*saved_counting(chains.groups(lanes, book.unsettled_topics(), stale)))
+    steps = union_all(
+        chains.steps(decider.judged_again(book.entries, groups), decider.lane.operations, contested)
+        for decider in deciders
+    )
+    exact = F.col("turn") <= stale.agg(F.min("turn")).first()[0]
+    guessed = checkpoint(chains.walked(steps, groups, book.entries).where(~exact))
+    return groups.select("unit"), union_all([book.entries.where(exact), guessed])
+
+
 class _Book:
     """Keeps the journal of a batch of ``size`` requests from one pass to the next.
 
@@ -77,20 +102,40 @@ class _Book:
     """
 
     def __init__(self, entries: Sequence[DataFrame], contested: Sequence[Fact], size: int):
-        self._has_parking = PARKED in contested
+        self._guesses_parking = PARKED in contested
         self._size = self._stale = size
         self._open = self._reread(entries)
         self._whole = self._closed = None
+        self._stale_counts, self._lately_stale, self._topics, self._is_slow = [], [], set(), False
 
     @property
     def entries(self) -> DataFrame:
         return union_all(part.drop("stale") for part in (self._open, self._closed) if part is not None)
 
+    @property
+    def stale_readings(self) -> DataFrame:
+        return self._open.where("stale")
+
     def stale_units(self) -> DataFrame | None:
         """Run the pass and name the units to decide again, if there are any."""
         self._open, self._stale = saved_counting(self._open, "stale")
         _log.info("a pass over %d requests left %d outdated readings", self._size, self._stale)
-        return broadcast_if_few(self._open.where("stale").select("unit"), self._stale) if self._stale else None
+        self._stale_counts.append(self._stale)
+        self._lately_stale = [*self._lately_stale[-2:], self.stale_readings]
+        return broadcast_if_few(self.stale_readings.select("unit"), self._stale) if self._stale else None
+
+    def needs_a_walk(self) -> bool:
+        """Whether to walk the chains now. A walk starts from true totals, so guessing at parking ends a pass before."""
+        counts = self._stale_counts
+        self._is_slow |= len(counts) >= _PLAIN_PASSES or (len(counts) > 2 and counts[-1] > counts[-3] * _SLOW_PROGRESS)
+        guessed = self._guesses_parking
+        self._guesses_parking &= not self._is_slow
+        return self._is_slow and not guessed
+
+    def unsettled_topics(self) -> set[str]:
+        """The topics that have been stale since the passes slowed down."""
+        self._topics |= {row[0] for row in union_all(self._lately_stale).selectExpr(journal.TOPIC).distinct().collect()}
+        return self._topics
 
     def replace(self, units: DataFrame, new: Sequence[DataFrame]) -> None:
         """Exchange the entries of some units."""
@@ -110,7 +155,7 @@ class _Book:
 
     def _reread(self, entries: Sequence[DataFrame]) -> DataFrame:
         totals = journal.with_totals(union_all(entries), self._size)
-        return journal.reread(lookahead.with_queues_walked(totals) if self._has_parking else totals)
+        return journal.reread(lookahead.with_queues_walked(totals) if self._guesses_parking else totals)
 
 
 class _Decider:
@@ -119,7 +164,7 @@ class _Decider:
     def __init__(self, lane: Lane, contested: Sequence[Fact]):
         operations = lane.operations
         self.journal_users = journal.users(operations, contested)
-        self._lane = lane
+        self.lane = lane
         self._entries = journal.entries(self.journal_users, contested)
         self._claims = lookahead.double_claims(operations, contested)
         self._values_read = journal.values_read(lane.requests.schema, contested)
@@ -130,7 +175,7 @@ class _Decider:
 
     def decide_first(self) -> DataFrame:
         """The journal entries of all requests, as judged on the snapshot."""
-        if self._lane.on_vans:
+        if self.lane.on_vans:
             self._all = checkpoint(self._all)
         if not self._claims:
             return self._entries_of(self._all)
@@ -141,10 +186,13 @@ class _Decider:
             return claims
         return union_all([claims, self._entries_of(self._all.where(f"not {claiming}"))])
 
+    def judged_again(self, entries: DataFrame, units: DataFrame) -> DataFrame:
+        """The requests of some units, as judged on their current readings."""
+        return self._judged(*(rows.join(units, "unit", "left_semi") for rows in (self.lane.requests, entries)))
+
     def decide_again(self, entries: DataFrame, units: DataFrame) -> DataFrame:
         """Decide some units on their current readings and return their new entries."""
-        requests, entries = (rows.join(units, "unit", "left_semi") for rows in (self._lane.requests, entries))
-        revision, size = saved_counting(self._judged(requests, entries))
+        revision, size = saved_counting(self.judged_again(entries, units))
         if size:
             self._revisions.append(revision)
             self._revised += size
@@ -154,12 +202,12 @@ class _Decider:
 
     def decide_finally(self, entries: DataFrame) -> None:
         """Decide all requests on readings that are known to be exact."""
-        self._all = self._judged(self._lane.requests, entries)
+        self._all = self._judged(self.lane.requests, entries)
 
     def decisions(self) -> DataFrame:
         """Each request as it was last judged."""
         # A tally is only as current as the outcome needed it to be, so it does not go into the ledger.
-        tallies = {fact.name for op in self._lane.operations for fact in op.consults if isinstance(fact, Tally)}
+        tallies = {fact.name for op in self.lane.operations for fact in op.consults if isinstance(fact, Tally)}
         working = {"readings", "unit", "valid", "cleared", *tallies}
         return checkpoint(self._latest().selectExpr(*(name for name in self._all.columns if name not in working)))
 
@@ -179,14 +227,17 @@ class _Decider:
         return judged.select("turn", "unit", self._entries)
 
     def _judged(self, requests: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+        whole_vans = self.lane.on_vans and not self.lane.busy_units
         if entries is not None:
-            requests = journal.with_readings(requests, entries)
-        elif self._lane.on_vans:
+            requests = journal.with_readings(requests, entries, whole_vans)
+        elif whole_vans:
             requests = requests.repartition("unit")
         if self._values_read:
             if entries is None:
                 requests = requests.selectExpr("*", f"{lookahead.FIRST_READINGS} as readings")
             requests = requests.withColumns(self._values_read)
-        if self._lane.on_vans:
-            requests = van_state.with_van_state(requests.select("*", *self._helpers))
+        if van_totals.suffice_for(self.lane):
+            requests = van_totals.with_van_state(requests, self.lane)
+        elif self.lane.on_vans:
+            requests = van_state.with_van_state(requests.select("*", *self._helpers), self.lane.busy_units)
         return requests.select("*", self._outcome)

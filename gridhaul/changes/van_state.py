@@ -3,23 +3,31 @@
 No window function can do this, because whether a request changes the van depends on the state
 that the earlier ones left: with room for 10, loads of 6, 7 and 3 admit the first and the last.
 Spark partitions and sorts the requests by van, and each task streams through its share
-holding one van at a time.
+holding one van at a time. A van too busy for one task is scanned in stretches, from one to the
+next of which only its own state is carried.
+
+:meth:`Van.step` must let a request through exactly when none of the ``STATE_REFUSALS`` in
+:mod:`gridhaul.changes.operations` holds, so change the two together.
 """
 
+import json
 import math
 from collections import namedtuple
 from collections.abc import Iterator, Sequence
-from itertools import repeat
+from itertools import batched, groupby, repeat
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from gridhaul.changes.operations import Operation, by_operation
-from gridhaul.operators.timeline import scanned, values_of
+from gridhaul.operators.joins import union_all
+from gridhaul.operators.timeline import ranked, scanned, values_of
+from gridhaul.runtime import as_table, checkpoint, rows_per_task
 
 # The refusals that depend on the van's state. All others are known before the scan.
-_STATE_REFUSALS = {
+STATE_REFUSALS = {
     "no_van",
     "van_exists",
     "has_payload",
@@ -40,7 +48,7 @@ _INPUTS = (
     *("payload.packages", "payload.lines", "line.quantity", "line.price"),
     *("service.home_base", "business.location", "site.x", "site.y"),
 )
-_Request = namedtuple("_Request", [path.replace(".", "_") for path in _INPUTS])
+Request = namedtuple("Request", [path.replace(".", "_") for path in _INPUTS], defaults=[None] * len(_INPUTS))
 
 # What the scan returns for a request.
 _NUMBER, _TEXT = pa.int64(), pa.string()
@@ -54,56 +62,71 @@ _STATE = pa.struct(
         "leg": _NUMBER,
     }
 )
+# What the scan of a stretch returns: what each request found, and then the unit's vans as JSON.
+_STRETCH = pa.schema({"unit": _NUMBER, "turn": _NUMBER, "found": _STATE, "fleet": _TEXT})
 
 
 def cleared(operations: Sequence[Operation]) -> str:
     """SQL for a column ``cleared``: whether only the state of its van can still stop a request."""
-    passes = by_operation({operation.name: operation.passes(ignoring=_STATE_REFUSALS) for operation in operations})
+    passes = by_operation({operation.name: operation.passes(ignoring=STATE_REFUSALS) for operation in operations})
     return f"{passes} as cleared"
 
 
-def with_van_state(requests: DataFrame) -> DataFrame:
-    """Replace the snapshot's ``van``, ``payload``, ``line`` and ``leg`` by what each request finds.
-
-    The requests must have the column of :func:`cleared` and be partitioned by ``unit``.
-    """
+def inputs(requests: DataFrame) -> list[str]:
+    """SQL for those fields of a ``Request`` that the requests have."""
     present = requests.columns
-    inputs = [f"{path} as {name}" for path, name in zip(_INPUTS, _Request._fields) if path.split(".")[0] in present]
-    state = [name for name in _STATE.names if name in present]
-    return (
-        requests.sortWithinPartitions("unit", "turn")
-        .withColumn("found", scanned(_scan, inputs, from_arrow_type(_STATE)))
-        .selectExpr(f"* except (found, {', '.join(state)})", *(f"found.{name}" for name in state))
-    )
+    return [f"{path} as {name}" for path, name in zip(_INPUTS, Request._fields) if path.split(".")[0] in present]
 
 
-class _Van:
-    """One van during the scan. It does not exist while ``located_at`` is ``None``."""
+def with_van_state(requests: DataFrame, busy_units: DataFrame | None) -> DataFrame:
+    """Replace the snapshot's ``van``, ``payload``, ``line`` and ``leg`` by what each request finds.
 
-    def __init__(self, first: _Request):
+    The requests must have the column of :func:`cleared` and, unless some units are busy, be partitioned by ``unit``.
+    """
+    state, parts = [name for name in _STATE.names if name in requests.columns], []
+    if busy_units:
+        requests = checkpoint(requests)
+        parts.append(_scanned_in_stretches(requests.join(busy_units, "unit", "left_semi")))
+        requests = requests.join(busy_units, "unit", "left_anti").repartition("unit")
+    found = scanned(_scan, inputs(requests), from_arrow_type(_STATE))
+    parts.append(requests.sortWithinPartitions("unit", "turn").withColumn("found", found))
+    return union_all(parts).selectExpr(f"* except (found, {', '.join(state)})", *(f"found.{name}" for name in state))
+
+
+def _scanned_in_stretches(requests: DataFrame) -> DataFrame:
+    narrow = requests.selectExpr("unit", "turn", f"struct({', '.join(inputs(requests))}) as request")
+    narrow = as_table(ranked(narrow, ["unit"], ["turn"], "place").selectExpr("*", "string(null) as fleet"))
+    length, scans = rows_per_task(requests.sparkSession), []
+    for first in range(1, narrow.selectExpr("nvl(max(place), 1)").first()[0] + 1, length):
+        carried = [scan.where("fleet is not null").select("unit", "fleet") for scan in scans[-1:]]
+        stretch = union_all([narrow.where(f"place >= {first} and place < {first + length}"), *carried])
+        stretch = stretch.repartition("unit").sortWithinPartitions("unit", "turn")
+        scans.append(as_table(stretch.mapInArrow(_scan_stretch, from_arrow_schema(_STRETCH))))
+    return requests.join(union_all(scans).select("turn", "found"), "turn")
+
+
+class Van:
+    """One van, as the first request about it finds it. It does not exist while ``located_at`` is ``None``."""
+
+    def __init__(self, first: Request):
         self.fuel, self.capacity, self.sales = first.van_fuel, first.van_capacity, first.van_sales
         self.driven_by, self.located_at = first.van_driven_by, first.van_located_at
+        self.packages, self.line_count = first.payload_packages or 0, first.payload_lines or 0
         self.point = None
-        self.changed_lines = {}
-        self.packages_gained = self.lines_gained = 0
+        self.lines = {}
 
-    def step(self, request: _Request) -> tuple:
-        """Return the state that the request finds, and advance it if the request goes through."""
+    def step(self, request: Request) -> tuple[tuple, bool]:
+        """Return the state that the request finds and whether it goes through, which advances the state."""
         exists = self.located_at is not None
         van = (self.fuel, self.capacity, self.sales, self.driven_by, self.located_at) if exists else None
-        packages = (request.payload_packages or 0) + self.packages_gained
-        lines = (request.payload_lines or 0) + self.lines_gained
-        stored = None if request.line_quantity is None else (request.line_quantity, request.line_price)
-        line = self.changed_lines.get(request.barcode, stored)
+        line = None if request.line_quantity is None else (request.line_quantity, request.line_price)
+        if request.barcode is not None:
+            line = self.lines.setdefault(request.barcode, line)
         leg = self._leg(request) if exists and request.site_x is not None else None
-        if request.cleared and exists:
-            self._advance(request, packages, lines, line, leg)
-        elif request.cleared and request.op == "add_van":
-            self.fuel, self.capacity, self.sales = request.fuel, request.capacity, request.sales
-            self.driven_by, self.located_at = request.username, request.service_home_base
-        return van, (packages, lines), line, leg
-
-    def _leg(self, request: _Request) -> int | None:
+        found = van, (self.packages, self.line_count), line and tuple(line), leg
+        return found, request.cleared and exists != (request.op == "add_van") and self._advance(request, line, leg)
+
+    def _leg(self, request: Request) -> int | None:
         if self.located_at == request.service_home_base:
             return request.leg_home
         if self.point is None:
@@ -111,45 +134,90 @@ class _Van:
         dx, dy = self.point[0] - request.site_x, self.point[1] - request.site_y
         return 1 + math.floor(math.sqrt(dx * dx + dy * dy))
 
-    def _advance(self, request: _Request, packages: int, lines: int, line: tuple | None, leg: int | None):
+    def _advance(self, request: Request, line: tuple | None, leg: int | None) -> bool:
         at_base = self.located_at == request.service_home_base
         stock, price = line or (0, request.price)
         match request.op:
-            case "purchase_product":
-                if self.located_at == request.business_location and request.quantity <= stock:
-                    left = stock - request.quantity
-                    self.changed_lines[request.barcode] = (left, price) if left else None
-                    self.lines_gained -= left == 0
-                    self.packages_gained -= request.quantity
-                    self.sales += request.quantity * price
-            case "load_van" if at_base and packages + request.quantity <= self.capacity:
-                self.changed_lines[request.barcode] = (stock + request.quantity, price)
-                self.lines_gained += line is None
-                self.packages_gained += request.quantity
-            case "drive_van" if self.located_at != request.label and None not in (leg, request.leg_home):
-                if leg + request.leg_home <= self.fuel:
-                    self.fuel -= leg
-                    self.located_at = request.label
-                    self.point = (float(request.site_x), float(request.site_y))
+            case "purchase_product" if self.located_at == request.business_location and request.quantity <= stock:
+                left = stock - request.quantity
+                self.lines[request.barcode] = (left, price) if left else None
+                self.line_count -= left == 0
+                self.packages -= request.quantity
+                self.sales += request.quantity * price
+            case "load_van" if at_base and self.packages + request.quantity <= self.capacity:
+                self.lines[request.barcode] = (stock + request.quantity, price)
+                self.line_count += line is None
+                self.packages += request.quantity
+            case "drive_van" if self.located_at != request.label and self._can_return(leg, request.leg_home):
+                self.fuel -= leg
+                self.located_at = request.label
+                self.point = (float(request.site_x), float(request.site_y))
             case "refuel_van" if at_base:
                 self.fuel += request.fuel
             case "takeover_van":
                 self.driven_by = request.username
-            case "remove_van" if lines == 0:
+            case "add_van":
+                self.fuel, self.capacity, self.sales = request.fuel, request.capacity, request.sales
+                self.driven_by, self.located_at = request.username, request.service_home_base
+            case "remove_van" if self.line_count == 0:
                 self.located_at = None
+            case _:
+                return False
+        return True
+
+    def _can_return(self, leg: int | None, leg_home: int | None) -> bool:
+        return leg is not None and leg_home is not None and leg + leg_home <= self.fuel
+
+
+class Fleet:
+    """The vans met so far. A unit is a hash of a van's key, so once in a long while even it holds two."""
+
+    def __init__(self, saved: str | None = None):
+        self._vans = {}
+        for service, tag, state in json.loads(saved) if saved else ():
+            vars(self.van_of(Request(id=service, tag=tag))).update(state)
+
+    def van_of(self, request: Request) -> Van:
+        if (key := (request.id, request.tag)) not in self._vans:
+            self._vans[key] = Van(request)
+        return self._vans[key]
+
+    def saved(self) -> str:
+        return json.dumps([(*key, vars(van)) for key, van in self._vans.items()])
+
+
+def _requests(batch: pa.StructArray) -> Iterator[Request]:
+    given = batch.type.names
+    columns = (values_of(batch, name) if name in given else repeat(None) for name in Request._fields)
+    return map(Request._make, zip(*columns))
 
 
 def _scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    # A unit is a hash of the van's key, so once in a long while it holds two vans.
-    unit, vans = None, {}
+    unit, fleet = None, Fleet()
     for batch in batches:
-        given = batch.type.names
-        columns = (values_of(batch, name) if name in given else repeat(None) for name in _Request._fields)
         found = []
-        for request in map(_Request._make, zip(*columns)):
+        for request in _requests(batch):
             if request.unit != unit:
-                unit, vans = request.unit, {}
-            if (key := (request.id, request.tag)) not in vans:
-                vans[key] = _Van(request)
-            found.append(vans[key].step(request))
+                unit, fleet = request.unit, Fleet()
+            found.append(fleet.van_of(request).step(request)[0])
         yield pa.array(found, _STATE)
+
+
+def _scan_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def results() -> Iterator[tuple]:
+        rows = (
+            row
+            for batch in batches
+            for row in zip(*batch.select(["unit", "turn", "fleet"]).to_pydict().values(), _requests(batch["request"]))
+        )
+        for unit, own in groupby(rows, itemgetter(0)):
+            fleet = Fleet()
+            for _, turn, carried, request in own:
+                if carried:
+                    fleet = Fleet(carried)
+                else:
+                    yield unit, turn, fleet.van_of(request).step(request)[0], None
+            yield unit, None, None, fleet.saved()
+
+    for rows in batched(results(), 10_000):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_STRETCH)))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BooleanType, DataType
 
 from gridhaul.operators.joins import union_all
 from gridhaul.runtime import checkpoint, rows_per_task, saved_counting
@@ -36,13 +36,13 @@ def cut_points(rows: DataFrame, size: int) -> list[int]:
     return sorted({int(turn) for turn in rows.approxQuantile("turn", shares, 0.1 / stretches)})
 
 
-def equal_stretches(rows: DataFrame, number: str, pieces: int) -> list[tuple[int, int]]:
-    """The first and last value of up to ``pieces`` equally wide ranges that cover an integer expression."""
-    first, last = rows.selectExpr(f"min({number})", f"max({number})").first()
+def equal_stretches(rows: DataFrame, number: str, pieces: int) -> tuple[int, list[tuple[int, int]]]:
+    """The count of rows, and the ends of up to ``pieces`` equally wide ranges that cover an integer expression."""
+    count, first, last = rows.selectExpr("count(*)", f"min({number})", f"max({number})").first()
     if first is None:
-        return []
+        return count, []
     starts = dict.fromkeys(first + (last + 1 - first) * piece // pieces for piece in range(pieces + 1))
-    return [(start, following - 1) for start, following in pairwise(starts)]
+    return count, [(start, following - 1) for start, following in pairwise(starts)]
 
 
 def running(
@@ -52,17 +52,18 @@ def running(
     sums: Mapping[str, str],
     lasts: Mapping[str, str] | None = None,
     order: str = "turn",
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add running sums and last non-null values per key, up to and including each row.
+    """Add running sums and last non-null values per key, up to each row and, if ``inclusive``, with it.
 
-    ``at_most`` bounds the number of rows. ``sums`` and ``lasts`` map new column names to SQL
+    ``at_most`` bounds the rows of a key. ``sums`` and ``lasts`` map new column names to SQL
     expressions. ``order`` starts with ``turn`` and may go on to break ties.
 
     If some key is too large for a task, the turns are cut into blocks that are windowed
     separately. What a key's earlier blocks amount to enters each block as an opening row.
     """
     lasts = lasts or {}
-    columns = rows.columns
+    columns, last_row = rows.columns, "current row" if inclusive else "1 preceding"
     rows = rows.selectExpr("*", *(f"{value} as {name}" for name, value in {**sums, **lasts}.items()))
 
     def windowed(partition: Sequence[str], ordering: str, until: str) -> list[str]:
@@ -77,7 +78,7 @@ def running(
     if size > rows_per_task(rows.sparkSession):
         rows, size = saved_counting(rows)
     if every_key_fits(rows, size, key):
-        return rows.selectExpr(*columns, *windowed(key, order, "current row"))
+        return rows.selectExpr(*columns, *windowed(key, order, last_row))
 
     splits = [-math.inf, *cut_points(rows, size), math.inf]
     rows = Bucketizer(splits=splits, inputCol="turn", outputCol="_block").transform(rows)
@@ -88,7 +89,7 @@ def running(
     openings = totals.selectExpr(*key, "_block", *windowed(key, "_block", "1 preceding"))
     return (
         union_all([rows, openings.dropna("all", subset=[*sums, *lasts])])
-        .selectExpr(*columns, *windowed([*key, "_block"], order, "current row"))
+        .selectExpr(*columns, *windowed([*key, "_block"], order, last_row))
         .where("turn is not null")
     )
 
@@ -104,7 +105,43 @@ def ranked(
     if every_key_fits(rows, size, key):
         so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumn(name, F.sum(F.expr(step)).over(so_far))
-    return running(in_turn(rows, *key, *order), size, key, sums={name: step}).drop("turn")
+    kept = rows.withColumn("_own_turn", F.col("turn")) if "turn" in rows.columns else rows
+    numbered = running(in_turn(kept, *key, *order), size, key, sums={name: step})
+    return numbered.drop("turn").withColumnRenamed("_own_turn", "turn")
+
+
+def admitted(rows: DataFrame, at_most: int, key: Sequence[str], amount: str, budget: str, name: str) -> DataFrame:
+    """Add whether each row has a positive ``amount`` that fits what earlier rows left of its key's ``budget``.
+
+    Of 6, 7 and 3 on a budget of 10, the first and the last fit. Running sums settle a key up to its
+    first overflow, and every later row that exceeds what was left then. Only the others are scanned.
+    """
+    columns = rows.columns
+    rows = rows.selectExpr("*", f"if({amount} <= {budget}, {amount}, null) as _amount")
+    unbounded = "cast(_amount as decimal(19))"
+    if at_most > rows_per_task(rows.sparkSession):
+        # Once an amount does not fit it never will, so the rows left to scan depend on the budget alone.
+        rows = running(rows, at_most, [*key, "_amount"], sums={"_alike": unbounded})
+        rows = rows.withColumn("_amount", F.expr(f"if(_alike <= {budget}, _amount, null)"))
+    rows = running(rows, at_most, key, sums={"_asked": unbounded})
+    rows = running(rows, at_most, key, sums={"_taken": f"if(_asked <= {budget}, _amount, 0)"})
+    in_doubt = f"(_asked > {budget} and _amount <= {budget} - _taken) is true"
+    settled = rows.where(f"not {in_doubt}").withColumn(name, F.expr(f"_amount is not null and _asked <= {budget}"))
+    inputs = [f"to_json(struct({', '.join(key)})) as key", "_amount", f"{budget} - _taken as room"]
+    doubtful = rows.where(in_doubt).repartition(*key).sortWithinPartitions(*key, "turn")
+    return settled.union(doubtful.withColumn(name, scanned(_fitting, inputs, BooleanType()))).select(*columns, name)
+
+
+def _fitting(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    current, left = None, 0
+    for batch in batches:
+        fits = []
+        for key, amount, room in zip(*(values_of(batch, field.name) for field in batch.type)):
+            if key != current:
+                current, left = key, room
+            fits.append(amount <= left)
+            left -= amount * fits[-1]
+        yield pa.array(fits, pa.bool_())
 
 
 def scanned(

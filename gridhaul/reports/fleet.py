@@ -32,9 +32,13 @@ def positioned_vans(network: Network) -> DataFrame:
 
 def fuel_required(network: Network, trips: DataFrame) -> DataFrame:
     """Add to trips from ``departure`` to ``arrival`` the ``fuel`` they cost; null if a label is unknown."""
+    return _costed(network, trips).drop(*point("end"))
+
+
+def _costed(network: Network, trips: DataFrame) -> DataFrame:
     located = with_point(with_point(trips, network, "departure", "start"), network, "arrival", "end")
     fuel = leg_fuel("departure", point("start"), "arrival", point("end"))
-    return located.withColumn("fuel", F.expr(fuel)).drop(*point("start"), *point("end"))
+    return located.withColumn("fuel", F.expr(fuel)).drop(*point("start"))
 
 
 def register_fuel_required(spark: SparkSession) -> None:
@@ -56,13 +60,10 @@ def trip_costs(network: Network, requests: DataFrame) -> DataFrame:
     """For every requested drive, the fuel from where the van stands and the fuel from there back to base."""
     drives = requests.where("op = 'drive_van'").selectExpr("seq", *VAN_KEY, "label as arrival").distinct()
     trips = lookup(drives, network.vans.selectExpr(*VAN_KEY, "located_at as departure"), VAN_KEY)
-    trips = with_point(with_home_base(fuel_required(network, trips), network), network, "home_base", "home")
+    trips = with_point(with_home_base(_costed(network, trips), network), network, "home_base", "home")
     fuel_home = leg_fuel("arrival", point("end"), "home_base", point("home"))
-    return (
-        with_point(trips, network, "arrival", "end")
-        .selectExpr("seq", "departure", "arrival", "fuel as fuel_out", f"{fuel_home} as fuel_home")
-        .selectExpr("*", "fuel_out + fuel_home as fuel_needed")
-    )
+    costs = trips.selectExpr("seq", "departure", "arrival", "fuel as fuel_out", f"{fuel_home} as fuel_home")
+    return costs.selectExpr("*", "fuel_out + fuel_home as fuel_needed")
 
 
 def parking_report(network: Network) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gridhaul.operators.timeline import equal_stretches
 from gridhaul.runtime import rows_per_task
 from gridhaul.schema import REQUESTS
+from gridhaul.sources.files import Folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # No request may be dropped for lateness, so there is no watermark and state is never evicted.
@@ -57,11 +58,16 @@ def backfill(archive: DataFrame, inbox: str, job: Callable[[DataFrame], DataStre
 
     The archive is delivered to the inbox in equal stretches of arrival time, and the job is
     resumed after each one, as a scheduler would do. The job's state is sized for the archive.
+    A rerun delivers only the requests that the inbox does not hold yet.
     """
     spark = archive.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, archive.count() // rows_per_task(spark))
+    if has_deliveries := bool(Folder(spark, inbox).names()):
+        archive = archive.join(spark.read.schema(REQUESTS.schema).parquet(inbox).select("seq"), "seq", "left_anti")
     arrival = "timestampdiff(second, timestamp_ntz'1970-01-01 00:00:00', received_at)"
-    # An empty archive is still delivered once, so that the job creates its tables.
-    for first, last in equal_stretches(archive, arrival, deliveries) or [(0, 0)]:
-        archive.where(f"{arrival} between {first} and {last}").write.mode("append").parquet(inbox)
+    size, stretches = equal_stretches(archive, arrival, deliveries)
+    partitions = max(spark.sparkContext.defaultParallelism, size // rows_per_task(spark))
+    # With nothing to deliver the job still runs once: to create its tables, or to finish an earlier delivery.
+    for first, last in stretches or [(0, 0)]:
+        if size or not has_deliveries:
+            archive.where(f"{arrival} between {first} and {last}").write.mode("append").parquet(inbox)
         catch_up(spark, job(read_feed(spark, inbox)), partitions)
