@@ -8,8 +8,8 @@ from gridhaul.changes.batch import apply_batches, apply_requests
 from gridhaul.changes.operations import DELIVERY_OPS
 from gridhaul.operators.timeline import equal_stretches
 from gridhaul.plans.steps import apply_log, published, stored
-from gridhaul.reports import aftermath, history, standard
-from gridhaul.runtime import saved_together
+from gridhaul.reports import aftermath, aging, history, standard
+from gridhaul.runtime import as_table, release, saved_together
 from gridhaul.sources.store import Store
 from gridhaul.sources.tables import read_network, read_requests
 
@@ -63,6 +63,11 @@ def sales_ledger(spark: SparkSession, folder: str, output: str | None = None) ->
     return stored("sales", history.sales_ledger(applied), output, partition_by="sale_date")
 
 
+def stock_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow every load from van to buyer: how much of it sold, how fast, and how long the rest has been aboard."""
+    return aging.stock_aging(apply_log(spark, folder, DELIVERY_OPS, keep=["issued_at"]), read_requests(spark, folder))
+
+
 def trip_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Recover every completed trip with its driver, fuel use and tour number."""
     applied = apply_log(spark, folder, ("takeover_van", "refuel_van", "drive_van"))
@@ -93,19 +98,21 @@ def service_reconciliation(spark: SparkSession, folder: str, output: str | None
 def refresh_product_report(spark: SparkSession, folder: str, output: str | None = None, batches: int = 2) -> DataFrame:
     """Keep a stored product report current while vans load, move and sell.
 
-    Each version is labelled with the last ``seq`` it covers. A run takes the requests after that
-    in ``batches`` pieces, so no request is merged twice.
+    Each version records the ``seq`` of the requests it merged. A run takes all the others, in
+    ``batches`` pieces. So none is merged twice, and a late one is judged by the first run that sees it.
     """
     opening, requests = read_network(spark, folder), read_requests(spark, folder)
-    store = Store(spark, output)
-    if not store.current():
-        store.publish({"product_report": standard.availability(standard.offered_lines(opening, opening.vans))})
-    if covered := store.version().label:
-        requests = requests.where(requests.seq > int(covered))
-    for first, last in equal_stretches(requests, "seq", batches):
+    requests, store = requests.where(requests.op.isin(*DELIVERY_OPS)), Store(spark, output)
+    if store.current():
+        requests = as_table(requests.join(store.appended("merged"), "seq", "left_anti"))
+    else:
+        report = standard.availability(standard.offered_lines(opening, opening.vans))
+        store.publish({"product_report": report, "merged": requests.select("seq").limit(0)})
+    for first, last in equal_stretches(requests, "seq", batches)[1]:
         batch = requests.where(requests.seq.between(first, last))
         applied = apply_requests(store.network(opening), batch, DELIVERY_OPS)
         tables = saved_together(applied.after.tables(*_TRADE_TABLES))
         report = aftermath.refreshed_product_report(store.read("product_report"), applied.reading(tables))
-        store.publish({**tables, "product_report": report}, label=str(last))
+        store.publish({**tables, "product_report": report, "merged": applied.outcomes.select("seq")})
+        release(*tables.values())
     return store.read("product_report")

@@ -1,6 +1,6 @@
 """Jobs over several operations agree with what the sequential model's log and tables imply."""
 
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 
 import pytest
 
@@ -11,7 +11,7 @@ from gridhaul.plans.steps import apply_log
 from gridhaul.reports import aftermath, history, standard
 from gridhaul.sources.store import Store
 from gridhaul.sources.tables import read_network
-from tests.exports import assert_rows, assert_tables
+from tests.exports import assert_rows, assert_tables, log
 from tests.sequential import members
 
 
@@ -204,3 +204,38 @@ def test_merging_a_batch_into_the_report_twice_changes_nothing(spark, tangled):
     applied = apply_log(spark, tangled.folder, DELIVERY_OPS)
     once = aftermath.refreshed_product_report(standard.product_report(applied.before), applied)
     assert_rows(aftermath.refreshed_product_report(once, applied), standard.product_report(applied.after).collect())
+
+
+def test_a_later_refresh_takes_in_a_late_request(spark, write_export, output):
+    tables = {
+        "delivery_services": [("s", None, "yard", None)],
+        "vans": [("s", 1, 0, 20, 0, None, "yard")],
+        "products": [("p", "salt", 1)],
+    }
+    calls = log(("load_van", "s", 1, "p", 5, 3), ("load_van", "s", 1, "p", 7, 3))
+    for arrived, available in ((calls[1:], 7), (calls, 12)):
+        report = mixed_ops.refresh_product_report(spark, write_export(**tables, requests=arrived).folder, output)
+        assert_rows(report, [("salt", "yard", available, 3, 3)])
+
+
+def test_stock_aging(spark, export):
+    lots, aboard, vans = [], defaultdict(deque), export.model().vans
+    today = max(call["issued_at"] for call in export.requests).date()
+    opening = [line | {"seq": None} for line in export.tables["contain"] if (line["id"], line["tag"]) in vans]
+    judged = export.replayed(DELIVERY_OPS)[1]
+    for row in [line for line in opening if line["quantity"] > 0] + accepted(judged, "load_van"):
+        day = row["issued_at"].date() if "issued_at" in row else None
+        lots.append(row | {"load_seq": row["seq"], "load_date": day, "packages": row["quantity"], "takers": []})
+        aboard[row["id"], row["tag"], row["barcode"]].extend([lots[-1]] * row["quantity"])
+    for row in [line for line in opening if line["quantity"] < 0] + accepted(judged, "purchase_product"):
+        packages = aboard[row["id"], row["tag"], row["barcode"]]
+        for _ in range(min(abs(row["quantity"]), len(packages))):
+            packages.popleft()["takers"].append(row.get("issued_at"))
+    for lot in lots:
+        days = [(moment.date() - (lot["load_date"] or today)).days for moment in lot["takers"] if moment]
+        takers = lot["takers"]
+        lot.update(written_off=takers.count(None), sold=len(days), remaining=lot["packages"] - len(takers))
+        if lot["load_date"]:
+            lot["days_to_sell"] = sum(days) / len(days) if days else None
+            lot["age_days"] = (today - lot["load_date"]).days if lot["remaining"] else None
+    assert_rows(mixed_ops.stock_aging(spark, export.folder), lots)

@@ -12,7 +12,7 @@ from gridhaul.plans import drills, replay
 from gridhaul.schema import SNAPSHOT
 from gridhaul.sources.store import Store
 from gridhaul.sources.tables import read_network, read_requests
-from tests.exports import assert_rows, assert_tables, rows_of
+from tests.exports import assert_rows, assert_tables, log, rows_of
 from tests.generated import tangled_network
 from tests.sequential import Model, members
 
@@ -118,3 +118,13 @@ def test_a_stopped_weekly_replay_resumes_and_a_rerun_changes_nothing(spark, smal
     assert_tables(store.tables(), model)
     assert_rows(drills.resume_replay(spark, export.folder, output), judged)
     assert store.version() == versions[-1]
+
+
+def test_a_week_that_gains_a_request_is_published_anew_with_the_weeks_after_it(spark, write_export, output):
+    calls = [("add_product", "p", "salt", 1), ("add_product", "p", "rice", 1), ("remove_product", "q")]
+    first, second, third = log(*calls)
+    third["received_at"] += timedelta(weeks=1)
+    replay.replay_by_week(spark, write_export(requests=[second, third]).folder, output)
+    ledger = replay.replay_by_week(spark, write_export(requests=[first, second, third]).folder, output)
+    assert_rows(ledger.select("seq", "outcome"), [(1, "accepted"), (2, "barcode_taken"), (3, "no_product")])
+    assert_rows(Store(spark, output).read("products"), [("p", "salt", 1)])
