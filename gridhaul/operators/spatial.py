@@ -117,7 +117,8 @@ def _closest_points(searches: DataFrame, offers: DataFrame, key: str) -> DataFra
             .select(*search, *_CELL)
         )
 
-    frontier = promising(spread(searches, *search).join(pyramid.where(f"level = {levels[0]}"), key))
+    top = pyramid.where(f"level = {levels[0]}")
+    frontier = promising(spread(searches, *search).join(broadcast_if_few(top, top.count()), key))
     for level in levels[1:]:
         frontier = promising(_descend(frontier, pyramid, [key], level, _NEAREST_STEP))
     return frontier.toDF(*search, "x", "y")

@@ -65,6 +65,12 @@ def dispatch_plan(spark: SparkSession, folder: str) -> DataFrame:
     return dispatch.dispatch_plan(read_network(spark, folder), read_requests(spark, folder))
 
 
+def dispatch_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    """The requested packages that the dispatch plan cannot deliver, per business and product."""
+    network, requests = read_network(spark, folder), read_requests(spark, folder)
+    return dispatch.unfilled_demand(network, requests, dispatch.dispatch_plan(network, requests))
+
+
 def approx_products_carried(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of different products per service and in the whole network."""
     return sketches.approx_products_carried(read_network(spark, folder))

@@ -1,11 +1,13 @@
 """The dispatch plan is run through the sequential model, which must accept every step."""
 
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
 from gridhaul.plans import analysis
-from tests.exports import log, rows_of
+from tests.exports import assert_rows, log, rows_of
 from tests.sequential import unique
 
 
@@ -22,7 +24,9 @@ def carry_out(export, plan, vans_reversed=False):
     """The packages sold per business and product, and the fuel burned."""
     model, sold, burned = export.model(), Counter(), 0
     steps = sorted(plan, key=lambda step: (step["trip"], step["step"]))
-    for step in sorted(steps, key=lambda step: (step["id"], step["tag"]), reverse=vans_reversed):
+    steps = sorted(steps, key=lambda step: (step["id"], step["tag"]), reverse=vans_reversed)
+    trips = (list(trip) * times for (*_, times), trip in groupby(steps, itemgetter("id", "tag", "trip", "times")))
+    for step in (step for trip in trips for step in trip):
         result = model.call(step)
         assert result["outcome"] == "accepted", step
         assert result["receipt"].get("fuel_used") == step["fuel_used"]
@@ -59,5 +63,48 @@ def test_an_order_is_sold_from_stock_first_and_then_split_over_trips(spark, writ
     )
     plan = rows_of(analysis.dispatch_plan(spark, export.folder))
     sales = sorted((step["tag"], step["trip"], step["quantity"]) for step in plan if step["op"] == "purchase_product")
-    assert sales == [(1, 1, 10), (1, 2, 4), (2, 0, 4)]
+    assert sales == [(1, 2, 10), (1, 3, 4), (2, 0, 4)]
     assert carry_out(export, plan) == ({("shop", "p"): 18}, 24)
+
+
+# Capacity, fuel and cargo of a van at its base; the order of a buyer 6 fuel away; the trips that it takes.
+CASES = {
+    "larger than the van": (10, 0, None, 11, 2),
+    "a very large van": (50_000, 0, None, 50_000, 1),
+    "very many loads": (2, 0, None, 5001, 2501),
+    "cargo aboard": (10, 12, 10, 10, 1),
+    "cargo and then more": (10, 0, 10, 15, 2),
+    "a negative line": (10, 0, -4, 12, 2),
+}
+
+
+def test_only_capacity_limits_a_trip(spark, write_export):
+    towns = {name: 1000 * number for number, name in enumerate(CASES)}
+    export = write_export(
+        locations=[place for name, x in towns.items() for place in ((f"{name} yard", x, 0, 2), (name, x + 3, 4, 1))],
+        delivery_services=[(name, None, f"{name} yard", None) for name in CASES],
+        vans=[(name, 1, fuel, capacity, 0, None, f"{name} yard") for name, (capacity, fuel, *_) in CASES.items()]
+        + [("cargo and then more", 2, 0, 1, 0, None, "cargo and then more yard")],
+        contain=[(name, 1, name, cargo, 7) for name, (_, _, cargo, *_) in CASES.items() if cargo],
+        products=[(name, None, None) for name in CASES],
+        businesses=[(name, 3, 0, name) for name in CASES],
+        requests=log(*(("purchase_product", name, None, None, name, case[3]) for name, case in CASES.items())),
+    )
+    plan = rows_of(analysis.dispatch_plan(spark, export.folder))
+    for name, (*_, order, trips) in CASES.items():
+        assert carry_out(export, [step for step in plan if step["id"] == name]) == ({(name, name): order}, 12 * trips)
+    assert {step["op"] for step in plan if step["id"] == "cargo aboard"} == {"drive_van", "purchase_product"}
+
+
+def test_every_stock_at_a_place_is_sold_and_what_cannot_be_brought_is_listed(spark, write_export):
+    export = write_export(
+        locations=[("yard", 0, 0, 1), ("full", 3, 4, 1), ("open", 4, 3, None)],
+        delivery_services=[("s", None, "yard", None)],
+        vans=[("s", 1, 0, 10, 0, None, "yard"), ("s", 2, 0, 4, 0, None, "full"), ("s", 3, 0, 4, 0, None, "full")],
+        contain=[("s", 1, "p", 10, 7), ("s", 2, "p", 4, 7), ("s", 3, "p", 3, 7)],
+        products=[("p", None, None)],
+        businesses=[("shop", 3, 0, "full"), ("kiosk", 3, 0, "open"), ("lost", 3, 0, "nowhere")],
+        requests=log(*(("purchase_product", name, None, None, "p", 15) for name in ("shop", "kiosk", "lost"))),
+    )
+    unfilled = [("shop", "p", "full", 15, 8), ("lost", "p", "nowhere", 15, 15)]
+    assert_rows(analysis.dispatch_shortfall(spark, export.folder), unfilled)
