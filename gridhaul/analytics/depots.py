@@ -19,7 +19,6 @@ Site = tuple[float, float]
 # Seeds are chosen on a summary of the points, of at most this many cells squared.
 _SUMMARY_CELLS = 64
 _SEED_ATTEMPTS = 8
-_MAX_MOVES = 25
 # Sites stop moving when a move would save less than this share of the cost.
 _TOLERANCE = 0.002
 
@@ -36,7 +35,6 @@ def depot_siting(network: Network, depots: int = 16) -> DataFrame:
 
 def _learn(points: DataFrame, depots: int) -> list[Site]:
     sites = _seeds(points, depots)
-    moves = 0
     while sites:
         assigned = _assign(points, sites)
         clusters = _centres(assigned, "site", "sum(businesses * squared) as cost")
@@ -47,10 +45,9 @@ def _learn(points: DataFrame, depots: int) -> list[Site]:
             sites = served + [(float(row.x_coord), float(row.y_coord)) for row in farthest.take(depots - len(served))]
             continue
         saving = sum(row.weight * ((row.x - x) ** 2 + (row.y - y) ** 2) for row, (x, y) in zip(clusters, served))
-        if saving <= _TOLERANCE * cost or moves == _MAX_MOVES:
+        if saving <= _TOLERANCE * cost:
             return served
         sites = [(cluster.x, cluster.y) for cluster in clusters]
-        moves += 1
     return sites
 
 
@@ -102,9 +99,11 @@ def _spread_out(xy: np.ndarray, weights: np.ndarray, depots: int, random: np.ran
 
 
 def _refined(xy: np.ndarray, weights: np.ndarray, sites: np.ndarray) -> tuple[float, np.ndarray]:
-    for _ in range(_MAX_MOVES):
+    cost, before = weights @ _squared(xy, sites).min(axis=1), np.inf
+    while before - cost > _TOLERANCE * cost:
         nearest = _squared(xy, sites).argmin(axis=1)
         totals = np.bincount(nearest, weights)
         sums = np.column_stack([np.bincount(nearest, weights * axis) for axis in xy.T])
         sites = sums[totals > 0] / totals[totals > 0, None]
-    return weights @ _squared(xy, sites).min(axis=1), sites
+        cost, before = weights @ _squared(xy, sites).min(axis=1), cost
+    return cost, sites
