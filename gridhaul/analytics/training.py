@@ -5,40 +5,80 @@ from pyspark.sql import functions as F
 
 from gridhaul.functions.lists import links
 from gridhaul.network import Network
+from gridhaul.operators.forest import Forest
 from gridhaul.operators.graph import nearest_roots, shortest_paths
-from gridhaul.operators.joins import counted, lookup, union_all
+from gridhaul.operators.joins import lookup, union_all
 from gridhaul.runtime import as_table
 
 
 def training_lineage(network: Network) -> DataFrame:
     """How far each worker's training has spread, and whether it comes back to them.
 
-    Workers with one trainer and no trainees, who are the most, are only counted under that trainer.
-    Paths are followed among the others, so a trainer of a great many adds just one to each.
+    Workers with a single trainer form trees, which training can enter only at the root. So a worker
+    reaches their own subtree, and the whole of every tree whose root they reach. Sizes and heights
+    are summed within the trees, and paths are listed only to roots: a chain needs none, and a ring one per worker.
     """
-    edges = _trains(network)
-    ends = edges.selectExpr("stack(2, a, true, b, false) as (b, trains)")
-    leaves = ends.groupBy("b").agg(F.expr("count(*) = 1 and not bool_or(trains) as is_leaf"))
-    edges = as_table(edges.join(leaves, "b"))
-    classes = counted(edges.where("is_leaf"), "leaves", "a")
-
-    paths = shortest_paths(edges.where("not is_leaf"))
-    reached = union_all(
-        [
-            paths.selectExpr("a", "steps", "bigint(a <> b) as trainees"),
-            classes.selectExpr("a", "1L as steps", "leaves as trainees"),
-            lookup(paths.where("a <> b"), classes, {"a": "b"}, "inner").selectExpr(
-                "a", "steps + 1 as steps", "leaves as trainees"
-            ),
-        ]
-    )
-    spread = reached.groupBy(F.col("a").alias("username")).agg(
-        F.expr("sum(if(steps = 1, trainees, 0)) as direct_trainees"),
-        F.expr("sum(trainees) as all_trainees"),
-        F.expr("max(if(trainees > 0, steps, 0)) as generations"),
-        F.expr("bool_or(trainees = 0) as in_cycle"),
+    taught = as_table(_trains(network))
+    edges = taught.where("a <> b")
+    trainers = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("up"), F.count("*").alias("trainers"))
+    forest = Forest.of(trainers.where("trainers = 1").drop("trainers"))
+    places = network.workers.selectExpr("username as node").join(forest.places, "node", "left")
+    places = as_table(places.selectExpr("node", "nvl(root, node) as root", "nvl(depth, 0) as depth"))
+
+    # Below each worker: how many workers and how deep, and how deep the first one who trains each root.
+    exits = lookup(edges, places.where("depth = 0").select("node"), {"node": "b"}, "left_semi")
+    exits = lookup(exits, places, {"node": "a"}, "inner").selectExpr("a as node", "b as target", "depth as exit")
+    own = places.selectExpr("node", "1L as size", "depth as deepest")
+    below = forest.over_subtrees(union_all([own, exits]), ["target"], {"size": "sum", "deepest": "max", "exit": "min"})
+    subtrees = as_table(places.join(below.where("target is null").select("node", "size", "deepest"), "node"))
+    hops = lookup(below.where("target is not null"), places, ["node"], "inner")
+    reached = _roots_reached(hops.selectExpr("node", "root", "target", "exit - depth + 1 as steps"))
+
+    trees = subtrees.where("depth = 0").selectExpr("node", "size", "deepest as height")
+    reached = lookup(reached, trees, {"node": "target"}, "inner")
+    reached = lookup(reached, _heights_outside(forest, subtrees, reached.where("target = root")), ["node"])
+    parts = [
+        subtrees.selectExpr("node", "size as own_size", "deepest - depth as generations"),
+        reached.selectExpr(
+            "node",
+            "size",
+            "target = root as returns",
+            "steps + if(target = root, outside, height) as generations",
+        ),
+        taught.selectExpr("a as node", "a <> b as trains_another"),
+    ]
+    return (
+        union_all(parts)
+        .groupBy(F.col("node").alias("username"))
+        .agg(
+            F.expr("count_if(trains_another) as direct_trainees"),
+            F.expr("nvl(sum(size), 0) + if(bool_or(returns), 0, max(own_size)) - 1 as all_trainees"),
+            F.expr("max(generations) as generations"),
+            F.expr("count_if(returns or not trains_another) > 0 as in_cycle"),
+        )
     )
-    return network.workers.select("username").join(spread, "username", "left").fillna(0).fillna(False)
+
+
+def _roots_reached(hops: DataFrame) -> DataFrame:
+    """Extend the ``steps`` from each node to the roots next below it to all the roots that it reaches."""
+    inner = lookup(hops, hops.select("target").distinct(), {"target": "node"}, "left_semi")
+    paths = shortest_paths(inner.selectExpr("node as a", "target as b", "steps"))
+    further = hops.join(paths.toDF("target", "beyond", "more"), "target")
+    reached = union_all([hops, further.selectExpr("node", "root", "beyond as target", "steps + more as steps")])
+    return as_table(reached.groupBy("node", "root", "target").agg(F.min("steps").alias("steps")))
+
+
+def _heights_outside(forest: Forest, subtrees: DataFrame, returning: DataFrame) -> DataFrame:
+    """For the nodes that lead back to their root: the height of their tree without their own subtree."""
+    if not forest.jumps:
+        return subtrees.selectExpr("node", "bigint(null) as outside")
+    children = subtrees.join(forest.jumps[0], "node")
+    tallest = children.groupBy("up").agg(F.expr("max(struct(deepest, node)) as tallest"))
+    children = lookup(children, tallest, ["up"])
+    others = children.where("node <> tallest.node").groupBy("up").agg(F.max("deepest").alias("second"))
+    beside = lookup(children, others, ["up"]).join(returning, "node", "left_semi")
+    outside = "greatest(depth - 1, if(node = tallest.node, second, tallest.deepest)) as outside"
+    return forest.highest_on_path(as_table(beside.selectExpr("node", outside)), "outside")
 
 
 def training_depth(network: Network) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.operators.joins import counted, lookup, union_all
-from gridhaul.runtime import as_table, rows_per_task, saved_counting
+from gridhaul.runtime import as_table, release, rows_per_task, saved_counting
 
 # Strides are doubled only while the table of jumps stays within this multiple of the edges.
 _JUMPS_PER_EDGE = 8
@@ -33,34 +33,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
             ),
         )
         leaders = as_table(offers.groupBy("node").agg(F.expr("min(offer).node as leader")))
+        earlier = edges
         for end in "ab":
             edges = lookup(edges, leaders, {"node": end}).drop(end).withColumnRenamed("leader", end)
         edges, size = saved_counting(_simple(edges), save=as_table)
+        release(earlier)
         merges.append(leaders)
 
     labels = edges.coalesce(1).mapInPandas(_union_find, edges.schema).toDF("node", "component")
     for leaders in reversed(merges):
-        inherited = lookup(leaders, labels, {"node": "leader"})
+        earlier, inherited = labels, lookup(leaders, labels, {"node": "leader"})
         labels = as_table(inherited.selectExpr("node", "coalesce(component, leader) as component"))
+        release(earlier, leaders)
     return labels
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every pair where ``b`` can be reached from ``a`` along one or more edges, with the fewest ``steps``.
+    """Every pair where ``b`` can be reached from ``a`` along one or more edges, with the least sum of their ``steps``.
 
-    A longer path starts with one of exactly the greatest known length, so only those are extended,
-    and the known length doubles each time.
+    A path of more edges starts with one of exactly the greatest known number, so only those are
+    extended, and that number doubles each time.
     """
-    paths, frontier = saved_counting(edges.selectExpr("a", "b", "1L as steps").distinct(), save=as_table)
+
+    def best(paths: DataFrame) -> DataFrame:
+        return paths.groupBy("a", "b").agg(F.expr("min(struct(steps, edges)) as best")).select("a", "b", "best.*")
+
+    paths, frontier = saved_counting(best(edges.selectExpr("a", "b", "steps", "1L as edges")), save=as_table)
     length = 1
     while frontier:
-        heads = paths.where(f"steps = {length} and a <> b").selectExpr("a", "b as via")
-        tails = paths.selectExpr("a as via", "b", f"steps + {length} as steps")
-        longer = heads.join(tails, "via").drop("via")
-        length *= 2
-        paths = paths.unionByName(longer).groupBy("a", "b").agg(F.min("steps").alias("steps"))
-        paths, frontier = saved_counting(paths, f"steps = {length}", save=as_table)
-    return paths
+        heads = paths.where(f"edges = {length} and a <> b").selectExpr("a", "b as via", "steps as before")
+        longer = heads.join(paths.withColumnRenamed("a", "via"), "via").selectExpr(
+            "a", "b", "before + steps as steps", f"edges + {length} as edges"
+        )
+        earlier, length = paths, 2 * length
+        paths, frontier = saved_counting(best(paths.unionByName(longer)), f"edges = {length}", save=as_table)
+        release(earlier)
+    return paths.drop("edges")
 
 
 def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
@@ -84,13 +92,14 @@ def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
         if not new:
             break
         reached.append(found)
-        upper = jumps.selectExpr("a", "b as via")
+        earlier, upper = jumps, jumps.selectExpr("a", "b as via")
         jumps = jumps.join(found.selectExpr("node as b"), "b", "left_anti")
         lower = jumps.selectExpr("a as via", "b")
         if _join_size(upper, lower, "via") <= budget:
             jumps = upper.join(lower, "via").select("a", "b").distinct()
             stride *= 2
         jumps, size = saved_counting(jumps, save=as_table)
+        release(earlier)
     return union_all(reached)
 
 

@@ -28,6 +28,8 @@ def awkward_workers():
     trainers |= {f"ring{n}": [f"ring{(n + 1) % 9}"] for n in range(9)}
     trainers |= {f"mesh{n}": [f"mesh{m}" for m in range(n // 20 * 20 - 20, n // 20 * 20)] for n in range(120)}
     trainers |= {f"web{n}": [f"web{rng.randrange(70)}" for _ in range(rng.randrange(3))] for n in range(60)}
+    trainers |= {f"knot{n}": [f"knot{rng.randrange(150)}" for _ in range(1 + (n % 15 == 0))] for n in range(150)}
+    trainers |= {f"loop{n}": [f"loop{n // 15 * 15 + rng.randrange(15)}"] for n in range(90)}
     trainers |= {"below": ["ring0"], "self": ["self"], "tied": ["self", "chain000"]}
     return [(name, None, names, None) for name, names in trainers.items()]
 
@@ -52,6 +54,15 @@ def test_training_lineage(spark, training):
     assert_rows(analysis.training_lineage(spark, export.folder), expected)
 
 
+def test_a_long_chain_and_a_long_ring_need_no_list_of_pairs(spark, write_export):
+    size = 100_000
+    workers = [(f"c{n}", None, [f"c{n - 1}"], None) for n in range(size)]
+    workers += [(f"r{n}", None, [f"r{(n - 1) % size}"], None) for n in range(size)]
+    expected = [(f"c{size - 1 - below}", min(below, 1), below, below, False) for below in range(size)]
+    expected += [(f"r{n}", 1, size - 1, size - 1, True) for n in range(size)]
+    assert_rows(analysis.training_lineage(spark, write_export(workers=workers).folder), expected)
+
+
 def test_training_depth(spark, training):
     export, reach = training
     roots = reach.keys() - {other for name, steps in reach.items() for other in steps if other != name}
