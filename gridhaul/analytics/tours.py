@@ -1,6 +1,8 @@
 """Nearest-first tours through the destinations that were requested for each van."""
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ _STOP = ["label", *point("stop"), "leg_home"]
 _PROGRESS = [*point("here"), "fuel", "stops_made"]
 _LEG_OUT = fuel_for(distance(point("stop"), point("here")))
 _IN_REACH = f"{_LEG_OUT} + leg_home <= fuel"
+# A van with more stops than this gets an index of them.
+_FEW_STOPS = 256
+_NEVER = np.iinfo(np.int64).max
 
 
 def van_tour_plan(network: Network, requests: DataFrame) -> DataFrame:
@@ -68,41 +73,99 @@ def _walked(stops: DataFrame) -> DataFrame:
     return stops.groupBy(*VAN_KEY, *_PROGRESS, "horizon").agg(listed).mapInArrow(_walk, _TOUR)
 
 
+class _Stops(NamedTuple):
+    """The stops of a batch, by van and then by label, which settles ties."""
+
+    x: np.ndarray
+    y: np.ndarray
+    leg_home: np.ndarray
+    van: np.ndarray
+
+
+class _Tours:
+    """The vans of a batch on their way.
+
+    A detour never saves fuel, so a stop that is out of reach, or that lies beyond the horizon as it
+    closes in, stays so. At the outset all lie within the horizon.
+    """
+
+    def __init__(self, vans: pa.RecordBatch, stops: _Stops):
+        self.stops = stops
+        self.x, self.y = (vans[name].to_numpy().astype(float) for name in ("here_x", "here_y"))
+        self.fuel, self.stops_made = (vans[name].to_numpy().copy() for name in ("fuel", "stops_made"))
+        self.horizon = vans["horizon"].fill_null(_NEVER).to_numpy().copy()
+        self.started = np.zeros(len(vans), bool)
+        # For each stop its number, its leg and the fuel left; the number is 0 until it is visited.
+        self.visits = np.zeros((3, len(stops.van)), np.int64)
+
+    def usable(self, waiting: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the stops to which their van may go next, and the legs to them."""
+        stops, van = self.stops, self.stops.van[waiting]
+        leg = _fuel_for(stops.x[waiting] - self.x[van], stops.y[waiting] - self.y[van])
+        usable = (leg + stops.leg_home[waiting] <= self.fuel[van]) & (~self.started[van] | (leg < self.horizon[van]))
+        return waiting[usable], leg[usable]
+
+    def visit(self, stop: np.ndarray | int, leg: np.ndarray | int) -> None:
+        van = self.stops.van[stop]
+        self.x[van], self.y[van], self.started[van] = self.stops.x[stop], self.stops.y[stop], True
+        self.fuel[van] -= leg
+        self.horizon[van] -= leg
+        self.stops_made[van] += 1
+        self.visits[:, stop] = self.stops_made[van], leg, self.fuel[van]
+
+
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Advance all vans of a batch together, one stop at a time."""
     for vans in batches:
         labels, *numbers = vans["stops"].flatten().flatten()
-        x, y, leg_home = (column.to_numpy() for column in numbers)
-        van_of = vans["stops"].value_parent_indices().to_numpy()
-        here_x, here_y = (vans[name].to_numpy().astype(float) for name in ("here_x", "here_y"))
-        fuel, stops_made = (vans[name].to_numpy().copy() for name in ("fuel", "stops_made"))
-        horizon = vans["horizon"].fill_null(np.iinfo(np.int64).max).to_numpy().copy()
-        waiting = np.arange(len(labels))
-        while len(waiting):
-            van = van_of[waiting]
-            dx, dy = x[waiting] - here_x[van], y[waiting] - here_y[van]
-            leg = 1 + np.sqrt(dx * dx + dy * dy).astype(np.int64)
-            # A detour never saves fuel, so a stop that is out of reach, or that lies beyond the
-            # horizon as it closes in, stays so. At the outset all lie within the horizon.
-            at_outset = len(waiting) == len(labels)
-            usable = (leg + leg_home[waiting] <= fuel[van]) & (at_outset | (leg < horizon[van]))
-            waiting, van, leg = waiting[usable], van[usable], leg[usable]
-            # The sort is stable and the stops are in label order, which settles ties.
-            by_cost = np.lexsort((leg, van))
-            best = by_cost[np.diff(van[by_cost], prepend=-1) != 0]
-            stop, van, leg = waiting[best], van[best], leg[best]
-            here_x[van], here_y[van] = x[stop], y[stop]
-            fuel[van] -= leg
-            horizon[van] -= leg
-            stops_made[van] += 1
-            waiting = np.delete(waiting, best)
-            yield pa.record_batch(
-                {
-                    "id": vans["id"].take(van),
-                    "tag": vans["tag"].take(van),
-                    "stop_number": stops_made[van],
-                    "label": labels.take(stop),
-                    "leg_fuel": leg,
-                    "fuel_left": fuel[van],
-                }
-            )
+        counts = vans["stops"].value_lengths().to_numpy()
+        stops = _Stops(*(column.to_numpy() for column in numbers), np.repeat(np.arange(len(vans)), counts))
+        tours, ends = _Tours(vans, stops), np.cumsum(counts)
+        _walk_together(tours, np.flatnonzero(counts[stops.van] <= _FEW_STOPS))
+        for van in np.flatnonzero(counts > _FEW_STOPS):
+            _walk_by_index(tours, van, np.arange(ends[van] - counts[van], ends[van]))
+        visited = np.flatnonzero(tours.visits[0])
+        number, leg, left = tours.visits[:, visited]
+        keys = {name: vans[name].take(stops.van[visited]) for name in VAN_KEY}
+        yield pa.record_batch(
+            keys | {"stop_number": number, "label": labels.take(visited), "leg_fuel": leg, "fuel_left": left}
+        )
+
+
+def _walk_together(tours: _Tours, waiting: np.ndarray) -> None:
+    """Advance many vans at once, one stop at a time, measuring all their remaining stops."""
+    while len(waiting):
+        waiting, leg = tours.usable(waiting)
+        van = tours.stops.van[waiting]
+        by_cost = np.lexsort((leg, van))
+        best = by_cost[np.diff(van[by_cost], prepend=-1) != 0]
+        tours.visit(waiting[best], leg[best])
+        waiting = np.delete(waiting, best)
+
+
+def _walk_by_index(tours: _Tours, van: int, waiting: np.ndarray) -> None:
+    """Advance one van, measuring only the stops in those tiles whose box could hold a better one."""
+    x, y = tours.stops.x, tours.stops.y
+    side = math.isqrt(math.isqrt(len(waiting)))
+    strips = np.array_split(waiting[np.lexsort((y[waiting], x[waiting]))], side)
+    tiles = [np.sort(tile) for own in strips for tile in np.array_split(own[np.lexsort((x[own], y[own]))], side)]
+    left, right, bottom, top = np.array([(x[t].min(), x[t].max(), y[t].min(), y[t].max()) for t in tiles], float).T
+    firsts = np.array([tile[0] for tile in tiles])
+    while True:
+        at_x, at_y, best = tours.x[van], tours.y[van], (_NEVER, 0, 0)
+        bounds = _fuel_for(np.clip(at_x, left, right) - at_x, np.clip(at_y, bottom, top) - at_y)
+        bounds[firsts == _NEVER] = _NEVER
+        while (bound := bounds.min(), firsts[tile := np.where(bounds == bound, firsts, _NEVER).argmin()]) < best[:2]:
+            (tiles[tile], legs), bounds[tile] = tours.usable(tiles[tile]), _NEVER
+            firsts[tile] = tiles[tile].min(initial=_NEVER)
+            if len(legs):
+                best = min(best, (legs.min(), tiles[tile][legs.argmin()], tile))
+        leg, stop, tile = best
+        if leg == _NEVER:
+            return
+        tours.visit(stop, leg)
+        tiles[tile] = tiles[tile][tiles[tile] != stop]
+        firsts[tile] = tiles[tile].min(initial=_NEVER)
+
+
+def _fuel_for(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
+    return 1 + np.sqrt(dx * dx + dy * dy).astype(np.int64)

@@ -93,6 +93,18 @@ def test_a_tour_with_more_stops_than_a_task_takes(spark, write_export, rows_per_
     assert_rows(analysis.van_tour_plan(spark, export.folder), nearest_first_tours(export))
 
 
+def test_indexed_tours_equal_brute_force(spark, write_export):
+    rng = random.Random(4)
+    locations = [(f"L{n}", 90 * (n % 4) + rng.randint(0, n % 30), rng.randint(0, n % 7), None) for n in range(400)]
+    export = write_export(
+        locations=locations,
+        delivery_services=[("s", None, "L0", None)],
+        vans=[("s", 1, 10**6, 0, 0, None, "L1"), ("s", 2, 900, 0, 0, None, "L2")],
+        requests=log(*(("drive_van", "s", tag, label) for tag in (1, 2) for label, *_ in locations)),
+    )
+    assert_rows(analysis.van_tour_plan(spark, export.folder), nearest_first_tours(export))
+
+
 def check_depots(export, rows):
     model = export.model()
     assert {row["long_name"] for row in rows} == {
