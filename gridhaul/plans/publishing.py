@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.changes.intake import screen
+from gridhaul.changes.repair import RepairError, repair
 from gridhaul.operators.joins import union_all
 from gridhaul.reports import fleet, standard
+from gridhaul.reports.audits import audit_references
 from gridhaul.reports.profiles import column_profiles
 from gridhaul.runtime import checkpoint
+from gridhaul.schema import SNAPSHOT
 from gridhaul.sources.relations import fitting_network, fitting_relations, misfits
 from gridhaul.sources.store import Store
 from gridhaul.sources.tables import read_network, read_requests
@@ -39,6 +42,21 @@ def network_load(spark: SparkSession, folder: str, output: str | None = None) ->
     )
 
 
+def snapshot_repair(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish a snapshot without its broken references, and list the rows that were quarantined or altered.
+
+    The quarantined rows of a table are published beside it as ``quarantined_<table>``. Nothing is
+    shown to readers unless an audit of the written tables finds them clean.
+    """
+    mended, store = repair(read_network(spark, folder)), Store(spark, output)
+    quarantine = {f"quarantined_{name}": mended.quarantined(name) for name in mended.faults}
+    version = store.stage({name: mended.repaired(name) for name in SNAPSHOT} | quarantine)
+    if left := audit_references(mended.before.replace(store.tables(version))).count():
+        raise RepairError(f"{left} references are still broken")
+    store.commit(version)
+    return mended.report()
+
+
 def request_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn the raw log into one validated row per request, and return the status of each.
 

@@ -10,7 +10,7 @@ from gridhaul.operators.joins import counted, lookup, union_all
 from gridhaul.schema import LINE_KEY, SNAPSHOT, VAN_KEY
 
 # Table, column, and the table whose key the column must hold.
-_FOREIGN_KEYS = (
+FOREIGN_KEYS = (
     ("employees", "username", "users"),
     ("drivers", "username", "employees"),
     ("workers", "username", "employees"),
@@ -34,23 +34,27 @@ _NAMED_BY_REQUESTS = ("users", "delivery_services", "products", "businesses", "l
 
 def audit_references(network: Network) -> DataFrame:
     """Every foreign key that leads nowhere, once per row, column and broken value."""
-    findings = []
-    for table, column, target in _FOREIGN_KEYS:
-        rows = links(network.workers, column, column) if column in ("work_for", "trainers") else network[table]
-        targets = network.users.where("is_owner") if (table, target) == ("fund", "users") else network[target]
-        *scope, last = SNAPSHOT[target].key
-        keys = targets.selectExpr(*scope, f"{last} as {column}")
-        findings.append(
-            rows.where(f"{column} is not null")
-            .join(keys, [*scope, column], "left_anti")
-            .selectExpr(
-                f"'{table}' as table_name",
-                f"'{column}' as column_name",
-                f"{row_key(SNAPSHOT[table].key)} as row_key",
-                f"string({column}) as bad_value",
-            )
+    return union_all(
+        broken_references(network, table, column, target).selectExpr(
+            f"'{table}' as table_name",
+            f"'{column}' as column_name",
+            f"{row_key(SNAPSHOT[table].key)} as row_key",
+            f"string({column}) as bad_value",
         )
-    return union_all(findings)
+        for table, column, target in FOREIGN_KEYS
+    )
+
+
+def broken_references(
+    network: Network, table: str, column: str, target: str, targets: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose column, or list entry, names none of the ``targets``: by default the whole target table."""
+    rows = links(network.workers, column, column) if column in ("work_for", "trainers") else network[table]
+    targets = targets or network[target]
+    *scope, last = SNAPSHOT[target].key
+    keys = targets.where("is_owner" if (table, target) == ("fund", "users") else "true")
+    keys = keys.selectExpr(*scope, f"{last} as {column}")
+    return rows.where(f"{column} is not null").join(keys, [*scope, column], "left_anti")
 
 
 def audit_rules(network: Network) -> DataFrame:
