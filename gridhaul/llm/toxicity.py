@@ -1,11 +1,12 @@
 """Score documents for toxicity by the clauses that :mod:`gridhaul.llm.abuse_grammar` matches in them.
 
 The weights along a clause's path through the grammar add up to the log-odds that it is abusive,
-and a document is toxic if any of its clauses is. Labels extend the list of insults and tune the weights.
+and a document is toxic if any of its clauses is. Labels extend the list of insults, tune the
+weights, and finally calibrate the score, since a long text collects more stray matches than a short one.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -28,6 +29,7 @@ from gridhaul.llm.batches import (
     valid_text,
 )
 from gridhaul.llm.columns import with_fields
+from gridhaul.llm.weak_supervision import fit_classifier, log_odds, logistic
 from gridhaul.operators.joins import broadcast_if_few
 from gridhaul.runtime import as_table
 
@@ -36,6 +38,7 @@ _CLAUSE_WEIGHT, _LISTED_WEIGHT, _LEARNT_WEIGHT = -3.0, 2.5, 1.5
 # How far, as a standard deviation, labels are expected to move a weight.
 _PRIOR_SPREAD = 2.0
 _FITTING_STEPS = 150
+_USUAL_BYTES = 2_000
 _STEM_LENGTHS = range(4, 9)
 _SCORES = "score double, n_clauses int"
 _END, _INSULT, _HARM = map(SYMBOLS.index, ("end", "insult", "harm"))
@@ -49,11 +52,14 @@ class ToxicityModel:
         insults: The weight of each insulting word. One that ends in ``*`` stands for all words with that stem.
         arcs: The other weights, by name.
         unmatched: The score of a text in which no clause matches, such as a null or empty one.
+        calibration: For the other texts, the weights of the clauses' joint log-odds, of the logarithm
+            of the text's relative length, and of a constant.
     """
 
     insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, _LISTED_WEIGHT))
     arcs: Mapping[str, float] = field(default_factory=ARC_WEIGHTS.copy)
     unmatched: float = 0.01
+    calibration: Sequence[float] = (1.0, 0.0, 0.0)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``n_clauses``, the number of matched clauses. Only ``text`` is read."""
@@ -66,9 +72,14 @@ class ToxicityModel:
     def _weights(self) -> np.ndarray:
         return np.array([*(self.arcs[name] for name in ARC_WEIGHTS), *self.insults.values()])
 
+    def _evidence(self, matches: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
+        chances = np.minimum(_Paths(matches).chances(self._weights(), self.unmatched)[0], 1 - 1e-12)
+        return np.column_stack([log_odds(chances), np.log((sizes + 1) / _USUAL_BYTES), np.ones(len(sizes))])
+
     def _scores(self, texts: pa.Array) -> pa.Array:
         matches = _matched_clauses(texts, list(self.insults))
-        scores = _Paths(matches).chances(self._weights(), self.unmatched)[0]
+        calibrated = logistic(self._evidence(matches, pc.binary_length(texts).to_numpy()) @ self.calibration)
+        scores = np.where(matches.value_lengths().to_numpy() > 0, calibrated, self.unmatched)
         return pa.StructArray.from_arrays([pa.array(scores), matches.value_lengths()], ["score", "n_clauses"])
 
 
@@ -99,8 +110,12 @@ def train_toxicity(
     insults = dict.fromkeys(INSULTS, _LISTED_WEIGHT)
     insults |= {term: _LEARNT_WEIGHT for term in _telling_terms(examples, max_insults) if term not in insults}
     matches = per_text(partial(_matched_clauses, insults=list(insults)), "array<array<long>>")
-    seen = examples.select("doc_id", "toxic", matches.alias("matches")).toArrow().sort_by("doc_id")
-    return _tuned(ToxicityModel(insults), seen["matches"].combine_chunks(), seen["toxic"].to_numpy())
+    seen = examples.select("doc_id", "toxic", F.octet_length("text"), matches).toArrow().sort_by("doc_id")
+    toxic, sizes, matches = seen[1].to_numpy(), seen[2].to_numpy(), seen[3].combine_chunks()
+    model = _tuned(ToxicityModel(insults), matches, toxic)
+    has_match = 1.0 * (matches.value_lengths().to_numpy() > 0)
+    calibration = fit_classifier(model._evidence(matches, sizes), toxic, has_match, np.array(model.calibration))
+    return replace(model, calibration=calibration.tolist())
 
 
 class _Paths:
@@ -114,8 +129,8 @@ class _Paths:
 
     def chances(self, weights: np.ndarray, unmatched: float) -> tuple[np.ndarray, np.ndarray]:
         """The chance that each text is toxic, and that each clause is."""
-        log_odds = _CLAUSE_WEIGHT + np.bincount(self._clause_of_use, weights[self._used], len(self._text_of_clause))
-        log_harmless = -np.logaddexp(0, log_odds)
+        totals = _CLAUSE_WEIGHT + np.bincount(self._clause_of_use, weights[self._used], len(self._text_of_clause))
+        log_harmless = -np.logaddexp(0, totals)
         all_harmless = (1 - unmatched) * np.exp(np.bincount(self._text_of_clause, log_harmless, self._texts))
         return 1 - all_harmless, -np.expm1(log_harmless)
 

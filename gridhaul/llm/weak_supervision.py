@@ -32,14 +32,14 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return accuracies
 
 
-def log_odds(accuracies: np.ndarray) -> np.ndarray:
-    """What one vote of each labeler weighs."""
-    return np.log(accuracies / (1 - accuracies))
+def log_odds(chances: np.ndarray) -> np.ndarray:
+    """Of a labeler's accuracy, this is what its vote weighs."""
+    return np.log(chances / (1 - chances))
 
 
 def soft_labels(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
     """The chance that each row is a yes, given its votes."""
-    return _logistic(votes @ log_odds(accuracies))
+    return logistic(votes @ log_odds(accuracies))
 
 
 def fit_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ def fit_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray,
 
     weights = prior
     for _ in range(_MAX_STEPS):
-        chances = _logistic(features @ weights)
+        chances = logistic(features @ weights)
         gradient = features.T @ (counts * (chances - labels)) + weights - prior
         curvature = (features.T * (counts * chances * (1 - chances))) @ features + np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
@@ -63,5 +63,6 @@ def fit_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray,
     return weights
 
 
-def _logistic(scores: np.ndarray) -> np.ndarray:
+def logistic(scores: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`log_odds`."""
     return np.exp(-np.logaddexp(0, -scores))
