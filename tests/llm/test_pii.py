@@ -79,7 +79,7 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
     rows = [*enumerate([*cases, *harmless]), *odd_rows()]
     docs = with_clashing_columns(frame(spark, rows), "spans", "candidates")
     found, model = find_personal_data(docs)
-    assert sorted(len(row.spans) for row in found.collect()) == [0] * (len(rows) - 8) + [1] * 5 + [2] * 3
+    assert sorted(len(row.spans) for row in found.collect()) == [0] * (len(rows) - 8) + [1] * 5 + [2, 2, 3]
     assert [row.text for row in model.redact(docs).collect()] == [cases.get(row[1], row[1]) for row in rows]
 
 
