@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.llm.batches import as_lists, digests, owners, text_runs, token_hashes, tokenize, valid_text
-from gridhaul.llm.columns import beside, identified, identity, without
+from gridhaul.llm.columns import beside, identified, identity, spare_name, without
 from gridhaul.operators.joins import broadcast_if_few, lookup
 from gridhaul.runtime import as_table, saved_counting
 
@@ -105,9 +105,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Add ``contaminated`` and the number of overlapping items, ``n_items``, to every row."""
     counts = find_overlaps(docs, benchmark, seeds).groupBy(*identity()).count()
-    joined, found = beside(docs, counts, identity())
+    # Hashed ahead of the join, the texts stay out of its shuffle unless the caller keeps them.
+    hashed = spare_name(docs)
+    key = identity() | {"text_hash": F.col(hashed)}
+    joined, found = beside(docs.withColumn(hashed, identity()["text_hash"]), counts, key)
     n_items = F.coalesce(F.col(found)["count"], F.lit(0))
-    return joined.withColumns({"contaminated": n_items > 0, "n_items": n_items}).drop(found)
+    return joined.withColumns({"contaminated": n_items > 0, "n_items": n_items}).drop(hashed, found)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
