@@ -8,6 +8,7 @@ The walk knows no operation. SQL hands it each request's readings, guards and po
 returns the readings corrected by its own decisions. They are a guess, which the next pass confirms.
 """
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from operator import itemgetter
@@ -82,8 +83,11 @@ def walked(steps: DataFrame, groups: DataFrame, entries: DataFrame) -> DataFrame
     """The readings that the requests take when their groups are walked, given the journal's ``entries``."""
     posted = entries.where("fact is null").join(groups, "unit", "left_semi")
     posted = posted.groupBy("turn").agg(F.expr("collect_list(struct(account, amount, record)) as posted"))
+    # Python reads nested rows many times faster from JSON than from Arrow.
+    packed = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("request")
+    requests = steps.join(groups, "unit").join(posted, "turn", "left").select("component", "turn", packed)
     return (
-        ranked(steps.join(groups, "unit").join(posted, "turn", "left"), ["component"], ["turn"], "place")
+        ranked(requests, ["component"], ["turn"], "place")
         .withColumn("stretch", F.expr(f"(place - 1) div {rows_per_task(steps.sparkSession)}"))
         .repartition("component", "stretch")
         .sortWithinPartitions("component", "turn")
@@ -127,7 +131,8 @@ def _quoted(text: str | None) -> str:
 class _Stretch:
     """How the decisions of the walk have made the accounts differ from the journal so far."""
 
-    def __init__(self):
+    def __init__(self, is_first: bool):
+        self.is_first = is_first
         self.shifts = Counter()
         self.journal_records, self.records = {}, {}
         self.held = {}
@@ -148,7 +153,7 @@ class _Stretch:
         cleared, line_changes = request["cleared"], False
         if request.get("van"):
             # Until a van has moved in the first stretch, it stands where the snapshot has it.
-            leg = {} if request["stretch"] else {"leg": request["first_leg"]}
+            leg = {"leg": request["first_leg"]} if self.is_first else {}
             on_van = Request(**request["van"] | leg | {"cleared": cleared and not refusals})
             van = self.fleet.van_of(on_van)
             lines, (_, cleared) = van.line_count, van.step(on_van)
@@ -159,6 +164,8 @@ class _Stretch:
             self.journal_records[posting["account"]] = posting["record"]
         # A holder leaves its old account before it enters the new one.
         for posting in sorted(request["posts"], key=itemgetter("amount")):
+            if posting["holder"] and posting["amount"] < 0:
+                self.held.setdefault(posting["holder"], posting["account"])
             if cleared and refusals <= {posting["despite"]} and (line_changes or not posting["per_line"]):
                 self._post(posting)
 
@@ -178,7 +185,7 @@ class _Stretch:
     def _post(self, posting: dict) -> None:
         account, holder = posting["account"], posting["holder"]
         if holder and posting["amount"] < 0:
-            account, self.held[holder] = self.held.get(holder, account), None
+            account, self.held[holder] = self.held[holder], None
         elif holder:
             self.held[holder] = account
         self.shifts[account] += posting["amount"]
@@ -188,11 +195,11 @@ class _Stretch:
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, stretch = None, _Stretch()
+    current = stretch = None
     for batch in batches:
         readings = []
-        for request in batch.to_pylist():
-            if (request["component"], request["stretch"]) != current:
-                current, stretch = (request["component"], request["stretch"]), _Stretch()
-            readings.extend(stretch.step(request))
+        for component, number, request in zip(*batch.select(["component", "stretch", "request"]).to_pydict().values()):
+            if (component, number) != current:
+                current, stretch = (component, number), _Stretch(is_first=number == 0)
+            readings.extend(stretch.step(json.loads(request)))
         yield pa.RecordBatch.from_struct_array(pa.array(readings, pa.struct(_READING)))

@@ -33,6 +33,16 @@ def full_lots(size):
     }
 
 
+def crowded_markets(size):
+    """A few vans circle among markets that have room for only some of them."""
+    rng = random.Random(1)
+    return [("drive_van", "s", rng.randrange(9), f"market{rng.randrange(5)}") for _ in range(size)], {
+        "locations": YARD + [(f"market{n}", n, 1, 2) for n in range(5)],
+        "delivery_services": [("s", None, "yard", None)],
+        "vans": [("s", n, 150 * n + 50, 0, 0, None, f"market{n // 2}") for n in range(9)],
+    }
+
+
 def restless_staff(size):
     rng, ops = random.Random(0), ["hire_employee", "fire_employee", "manage_service"]
     return [(rng.choice(ops), rng.choice(["ann", "bob"]), "s") for _ in range(size)], {
@@ -82,7 +92,9 @@ def check_against_the_model(spark, write_export, calls, tables):
     assert_tables(applied.changed, model, applied.changed)
 
 
-@pytest.mark.parametrize("chain", [changing_role, handovers, full_lots, restless_staff, clashing_vans, product_in_use])
+@pytest.mark.parametrize(
+    "chain", [changing_role, handovers, full_lots, crowded_markets, restless_staff, clashing_vans, product_in_use]
+)
 def test_a_long_chain_takes_few_passes(spark, write_export, at_most_passes, chain):
     with at_most_passes(10):
         check_against_the_model(spark, write_export, *chain(5000))
