@@ -5,7 +5,7 @@ them out as flat arrays on its own disk and memory-maps those. A replacement exe
 """
 
 import contextlib
-import tempfile
+import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,6 +21,7 @@ from gridhaul.llm.batches import as_strings, digests, flat_bytes
 from gridhaul.runtime import as_table
 
 _TEXTS = ("key", "value")
+_ENDS = {name: f"{name}-ends" for name in _TEXTS}
 
 
 @dataclass(frozen=True)
@@ -57,36 +58,28 @@ def ship(entries: DataFrame) -> list[str]:
 
 
 def open_shipped(names: list[str]) -> DigestArray:
-    """Map the array in a task. The first task on an executor lays it out."""
+    """Map the array in a task. The first task on an executor lays it out, beside the files that Spark fetched."""
     files = [Path(SparkFiles.get(name)) for name in names]
-    folder = files[0].with_suffix(".mapped")
-    if not folder.exists():
-        with tempfile.TemporaryDirectory(dir=folder.parent) as scratch:
-            draft = Path(scratch, "draft")
-            _lay_out(files, draft)
-            try:
-                draft.rename(folder)
-            except OSError:
-                if not folder.exists():
-                    raise
-
-    def mapped(name: str) -> pa.Buffer:
-        return pa.memory_map(str(folder / name)).read_buffer()
-
-    keys, values = (as_strings(mapped(name), np.frombuffer(mapped(f"{name}.ends"), np.int64)) for name in _TEXTS)
-    return DigestArray(np.frombuffer(mapped("digest"), np.int64), keys, values)
-
-
-def _lay_out(files: list[Path], folder: Path) -> None:
-    folder.mkdir()
+    arrays = {name: files[0].with_suffix(f".{name}") for name in (*_TEXTS, *_ENDS.values(), "digest")}
+    if not arrays["digest"].exists():
+        drafts = {name: path.with_suffix(f".{uuid.uuid4().hex}") for name, path in arrays.items()}
+        _lay_out(files, drafts)
+        # Tasks that race write the same bytes, and each puts the digests in place last.
+        for name, draft in drafts.items():
+            draft.replace(arrays[name])
+    mapped = {name: pa.memory_map(str(path)).read_buffer() for name, path in arrays.items()}
+    keys, values = (as_strings(mapped[name], np.frombuffer(mapped[_ENDS[name]], np.int64)) for name in _TEXTS)
+    return DigestArray(np.frombuffer(mapped["digest"], np.int64), keys, values)
+
+
+def _lay_out(files: list[Path], arrays: dict[str, Path]) -> None:
     with contextlib.ExitStack() as stack:
-        names = ["digest", *_TEXTS, *(f"{name}.ends" for name in _TEXTS)]
-        out = {name: stack.enter_context((folder / name).open("wb")) for name in names}
+        out = {name: stack.enter_context(path.open("wb")) for name, path in arrays.items()}
         for name in _TEXTS:
-            out[f"{name}.ends"].write(np.zeros(1, np.int64))
+            out[_ENDS[name]].write(np.zeros(1, np.int64))
         for batch in (batch for file in files for batch in pq.ParquetFile(file).iter_batches()):
             out["digest"].write(batch["digest"].to_numpy())
             for name in _TEXTS:
                 data, offsets = flat_bytes(batch[name])
-                out[f"{name}.ends"].write(offsets[1:] + out[name].tell())
+                out[_ENDS[name]].write(offsets[1:] + out[name].tell())
                 out[name].write(data)
