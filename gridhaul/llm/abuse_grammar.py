@@ -1,8 +1,9 @@
 """A weighted finite-state grammar of abusive clauses.
 
 Words are read as symbols. Five small transducers rewrite them one after the other: two recognise
-``abuse``, and three judge its surroundings. An arc carries the names of the weights that it adds to
-the log-odds of its clause. The composition of all five is tabulated as one deterministic machine.
+``abuse``, two turn it into a mere ``mention`` where it is negated or reported, and one looks for its
+target. An arc carries the names of the weights that it adds to the log-odds of its clause. The
+composition of all five is tabulated as one deterministic machine.
 """
 
 from collections.abc import Callable, Hashable, Sequence
@@ -30,8 +31,9 @@ INSULTS = (
 MARKS = {"end": ".!?;\n", "pause": ",:"}
 
 SYMBOLS = ("word", "insult", *MARKS, *WORD_CLASSES)
-# The weights in log-odds, before labels adjust them. An insult adds the weight of its own word.
-ARC_WEIGHTS = {"intensified": 1.0, "threat": 2.0, "negated": -3.0, "reported": -3.0, "targeted": 2.0}
+# The weights in log-odds, before labels adjust them. An insult adds the weight of its own word, unless it
+# is only mentioned: otherwise a word that the labels show to be grave would outweigh any negation.
+ARC_WEIGHTS = {"intensified": 1.0, "threat": 2.0, "negated": -1.0, "reported": -1.0, "targeted": 2.0}
 
 _THREAT_REACH = 4
 _NEGATION_REACH = 4
@@ -74,14 +76,15 @@ def _threat(reach: int, symbol: str) -> Arc:
 
 
 def _negation(reach: int, symbol: str) -> Arc:
-    weights = ["negated"] if symbol == "abuse" and reach else []
-    return _NEGATION_REACH if symbol == "negator" else _faded(reach, symbol), symbol, weights
+    if symbol == "abuse" and reach:
+        return reach - 1, "mention", ["negated"]
+    return _NEGATION_REACH if symbol == "negator" else _faded(reach, symbol), symbol, []
 
 
 def _reported_speech(voice: str, symbol: str) -> Arc:
     """What follows "she said" is reported; what follows "I said" is still the writer's own."""
     if voice == "reported" and symbol != "end":
-        return voice, symbol, ["reported"] if symbol == "abuse" else []
+        return (voice, "mention", ["reported"]) if symbol == "abuse" else (voice, symbol, [])
     if symbol == "reporting" and voice == "own":
         return "reported", symbol, []
     return "first person" if symbol == "speaker" else "own", symbol, []

@@ -53,7 +53,8 @@ class ToxicityModel:
         arcs: The other weights, by name.
         unmatched: The score of a text in which no clause matches, such as a null or empty one.
         calibration: For the other texts, the weights of the clauses' joint log-odds, of the logarithm
-            of the text's relative length, and of a constant.
+            of one plus the text's relative length, and of a constant. Length thus excuses stray matches,
+            while brevity alone incriminates nothing.
     """
 
     insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, _LISTED_WEIGHT))
@@ -74,7 +75,7 @@ class ToxicityModel:
 
     def _evidence(self, matches: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
         chances = np.minimum(_Paths(matches).chances(self._weights(), self.unmatched)[0], 1 - 1e-12)
-        return np.column_stack([log_odds(chances), np.log((sizes + 1) / _USUAL_BYTES), np.ones(len(sizes))])
+        return np.column_stack([log_odds(chances), np.log1p(sizes / _USUAL_BYTES), np.ones(len(sizes))])
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         matches = _matched_clauses(texts, list(self.insults))

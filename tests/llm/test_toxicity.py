@@ -2,9 +2,12 @@
 
 import random
 
+import pytest
+
 from gridhaul.llm import queries
 from gridhaul.llm.abuse_grammar import GRAMMAR, SYMBOLS
 from gridhaul.llm.toxicity import ToxicityModel, train_toxicity
+from gridhaul.sources.tables import read_table
 from tests.llm.corpora import frame, odd_rows, prose, stored, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -14,6 +17,11 @@ def scores(spark, model, texts):
     return [row.score for row in model.score(frame(spark, list(enumerate(texts)))).collect()]
 
 
+@pytest.fixture(scope="module")
+def trained(spark, medium):
+    return train_toxicity(read_table(spark, medium.folder, "documents"), read_table(spark, medium.folder, "labels"))
+
+
 def test_every_clause_starts_afresh():
     assert {row[SYMBOLS.index("end")] for row in GRAMMAR.following} == {0}
 
@@ -41,6 +49,14 @@ def test_clauses_are_scored_and_not_words(spark):
     assert found[-1] > found[-2]
 
 
+@pytest.mark.parametrize("padding", [0, 2_000])
+def test_labels_that_make_insults_grave_leave_the_grammar_in_force(spark, trained, padding):
+    abusive = ["You are a worthless idiot.", "You pathetic moron! I will kill you."]
+    harmless = ["You are not an idiot.", 'He said: "you stupid, worthless scum".', "This will kill the process."]
+    found = scores(spark, trained, [f"{prose(1, padding)}. {text}" for text in abusive + harmless])
+    assert [score >= 0.5 for score in found] == [True] * len(abusive) + [False] * len(harmless)
+
+
 def test_odd_rows_stay_and_the_end_of_a_long_text_is_read(spark):
     rows = [*odd_rows(), (1, prose(1, 300_000) + ". You idiot")]
     docs = with_clashing_columns(frame(spark, rows), "score", "toxic")
