@@ -5,6 +5,7 @@
    (Manku, Jain and Das Sarma, 2007), so they meet in a *shard* keyed by the blocks they agree on.
 3. Each shard becomes a tree and is searched in the task that holds it. A crowded shard becomes
    several trees of bounded size, which are broadcast to the tasks that hold the rest of it.
+   One that would need many trees is first cut as in step 2, on the bits that vary within it.
 4. A task passes on only enough links to connect what it found, and the links are joined into groups.
 """
 
@@ -22,13 +23,15 @@ from gridhaul.llm import bktree
 from gridhaul.llm.batches import digests, flat_values, per_text, runs
 from gridhaul.llm.columns import beside, identified, identity, without
 from gridhaul.operators.graph import connected_components
-from gridhaul.operators.joins import broadcast_if_few, lookup, spread
+from gridhaul.operators.joins import broadcast_if_few, lookup, spread, union_all
 from gridhaul.runtime import as_table, saved_counting
 
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _NODES_AT_ONCE = 1 << 16
 # More blocks are used once unrelated fingerprints alone would make shards larger than this.
 _TYPICAL_SHARD = 256
+# The trees of a shard all search each other, so a shard that would need more than this many is cut again.
+_TREES_PER_SHARD = 16
 
 
 def near_duplicate_groups(
@@ -81,19 +84,17 @@ def close_links(fingerprints: DataFrame, count: int, radius: int, tree_size: int
     masks = F.array(*(F.lit(mask).cast("long") for mask in shard_masks(count, radius)))
     entries = fingerprints.withColumn("mask", F.explode(masks))
     entries = entries.selectExpr("xxhash64(mask, fingerprint & mask) as shard", "fingerprint")
-    crowded = entries.groupBy("shard").agg(F.expr(f"ceil(count(*) / {tree_size}) as pieces")).where("pieces > 1")
-    crowded, crowded_count = saved_counting(crowded, save=as_table)
+    entries, is_crowded = bounded_shards(entries, radius, tree_size)
     trees = (
-        lookup(entries, broadcast_if_few(crowded, crowded_count), ["shard"])
-        .groupBy("shard", F.expr("pmod(xxhash64(fingerprint), pieces)").alias("piece"))
+        entries.groupBy("shard", F.expr("pmod(xxhash64(fingerprint), pieces)").alias("piece"))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
         .where("size(nodes) > 1 or piece is not null")
         .withColumn("edges", F.arrow_udf(bktree.grow, "array<long>")("nodes"))
     )
-    if crowded_count:
+    if is_crowded:
         trees = as_table(trees)
     searches = trees.selectExpr("nodes", "edges", "nodes as probes")
-    if crowded_count:
+    if is_crowded:
         searches = searches.union(_searches_across(trees.where("piece is not null")))
     return searches.mapInArrow(partial(_spanning_links, radius=radius), "a long, b long")
 
@@ -109,6 +110,37 @@ def shard_masks(count: int, radius: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
 
 
+def bounded_shards(entries: DataFrame, radius: int, tree_size: int) -> tuple[DataFrame, bool]:
+    """Cut the shards until each needs few trees. Close fingerprints that shared a shard still share one.
+
+    Returns:
+        ``shard``, ``fingerprint`` and the number of trees, ``pieces``, of each shard that needs more
+        than one; and whether any shard did to begin with.
+    """
+    finished = []
+    while True:
+        sizes = entries.groupBy("shard").agg(
+            F.expr(f"ceil(count(*) / {tree_size}) as pieces"),
+            F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) as varying"),
+        )
+        to_cut = f"pieces > {_TREES_PER_SHARD} and bit_count(varying) > {radius}"
+        blocks = f"if({to_cut}, {_dealt_bits('varying', radius + 1)}, null) as blocks"
+        crowded, count = saved_counting(sizes.where("pieces > 1").selectExpr("shard", "pieces", blocks), save=as_table)
+        sized = lookup(entries, broadcast_if_few(crowded, count), ["shard"])
+        finished.append(sized.where("blocks is null").drop("blocks"))
+        if not count or crowded.where("blocks is not null").isEmpty():
+            return union_all(finished), bool(count) or len(finished) > 1
+        cut = sized.withColumn("block", F.explode("blocks"))
+        entries = as_table(cut.selectExpr("xxhash64(shard, block, fingerprint & block) as shard", "fingerprint"))
+
+
+def _dealt_bits(mask: str, blocks: int) -> str:
+    """SQL for an array of masks, to which the bits of ``mask`` are dealt in turn."""
+    bits = f"filter(sequence(0, 63), bit -> getbit({mask}, bit) = 1)"
+    own = f"filter({bits}, (bit, place) -> place % {blocks} = block)"
+    return f"transform(sequence(0, {blocks - 1}), block -> aggregate({own}, 0L, (so_far, bit) -> so_far | (1L << bit)))"
+
+
 def _searches_across(trees: DataFrame) -> DataFrame:
     """Bring each tree of a crowded shard to the later pieces: by broadcast, or by shuffle if the nodes are many."""
     nodes = trees.selectExpr("sum(size(nodes))").first()[0]

@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 import xxhash
 
 from gridhaul.llm import bktree, queries
-from gridhaul.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups, shard_masks
+from gridhaul.llm.simhash import bounded_shards, close_links, drop_near_duplicates, near_duplicate_groups, shard_masks
 from tests.exports import assert_rows
 from tests.llm.corpora import frame, odd_rows, prose, stored, with_clashing_columns
 
@@ -92,6 +93,20 @@ def test_a_dense_group_does_not_yield_all_its_pairs(spark):
     assert len(links) < 4 * len(values) and len(set(groups_of(values, links).values())) == 1
 
 
+@pytest.mark.parametrize("radius", [1, 3])
+def test_a_huge_shard_is_cut_into_small_ones_that_keep_every_close_pair(spark, radius):
+    rng, unsure = random.Random(4), [0, 63, *range(5, 60, 3)]
+    near_copies = (sum(1 << bit for bit in rng.sample(unsure, rng.randint(0, 6))) for _ in range(900))
+    values = sorted({*map(signed, near_copies), *clustered(5, 20)})
+    entries = spark.createDataFrame(pa.table({"shard": [0] * len(values), "fingerprint": values}))
+    cut = bounded_shards(entries, radius, tree_size=4)[0].collect()
+    assert max(Counter(row.shard for row in cut).values()) <= 16 * 4
+    shards = defaultdict(set)
+    for row in cut:
+        shards[row.fingerprint].add(row.shard)
+    assert all(shards[a] & shards[b] for a, b in combinations(values, 2) if distance(a, b) <= radius)
+
+
 @pytest.fixture
 def rows():
     original = prose(1, 3000)
