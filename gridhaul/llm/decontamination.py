@@ -25,6 +25,8 @@ from gridhaul.runtime import as_table, saved_counting
 # six low bits name the bits in it.
 _MAX_CELLS = 1 << 21
 _BIT_SHIFTS = (0, 6, 12, 18)
+# A seed's row carries its context, so even a huge text that hits everywhere gives only this many at a time.
+_SEEDS_AT_ONCE = 1 << 16
 
 
 def _hashed_offsets(mask: str) -> list[int]:
@@ -133,19 +135,13 @@ def _seeds_of(texts: DataFrame, seeds: SpacedSeeds, sieve: Broadcast | None = No
 def _seed_rows(rows: pa.RecordBatch, seeds: SpacedSeeds, cells: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     tokens, offsets = tokenize(rows["text"])
     words = token_hashes(tokens)
-    for mask in seeds.masks:
-        hashes = np.zeros(max(len(words) - len(mask) + 1, 0), np.int64)
-        for offset in _hashed_offsets(mask):
-            hashes += words[offset : offset + len(hashes)] * (digests([f"{mask}{offset}".encode()]) | 1)
-        at = np.arange(len(hashes)) if cells is None else _passing(cells, hashes)
-        at = at[at + len(mask) <= offsets[owners(offsets, at) + 1]]
+    for at, hashes in _placed_seeds(words, offsets, seeds.masks, cells):
         row = owners(offsets, at)
-
         around = at[:, None] + np.array(seeds.context)
         outside = (around < offsets[row, None]) | (around >= offsets[row + 1, None])
         context = pa.array(words.take(around.ravel(), mode="clip").astype(np.int32), mask=outside.ravel())
         found = {
-            "seed": hashes[at],
+            "seed": hashes,
             "position": at - offsets[row],
             "context": as_lists(context, np.arange(len(at) + 1) * len(seeds.context)),
             "words": np.diff(offsets)[row],
@@ -153,6 +149,20 @@ def _seed_rows(rows: pa.RecordBatch, seeds: SpacedSeeds, cells: np.ndarray | Non
         yield pa.record_batch({name: rows[name].take(row) for name in rows.schema.names if name != "text"} | found)
 
 
+def _placed_seeds(
+    words: np.ndarray, offsets: np.ndarray, masks: tuple[str, ...], cells: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions and hashes of the seeds that lie within one text and pass the filter, in bounded portions."""
+    for mask in masks:
+        hashes = np.zeros(max(len(words) - len(mask) + 1, 0), np.int64)
+        for offset in _hashed_offsets(mask):
+            hashes += words[offset : offset + len(hashes)] * (digests([f"{mask}{offset}".encode()]) | 1)
+        at = np.arange(len(hashes)) if cells is None else _passing(cells, hashes)
+        at = at[at + len(mask) <= offsets[owners(offsets, at) + 1]]
+        for portion in np.split(at, range(_SEEDS_AT_ONCE, len(at), _SEEDS_AT_ONCE)):
+            yield portion, hashes[portion]
+
+
 def _bloom_filter(wanted: DataFrame, count: int) -> np.ndarray:
     cells = np.zeros(min(2 << count.bit_length(), _MAX_CELLS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BIT_SHIFTS)

@@ -67,3 +67,10 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
 
 def test_an_empty_benchmark_removes_nothing(spark):
     assert decontaminate(frame(spark, odd_rows(10)), items(spark, [])).count() == len(odd_rows(10))
+
+
+def test_a_long_text_that_hits_everywhere_is_followed_to_its_end(spark):
+    passage, copies = prose(1, 20), 8_000
+    (found,) = find_overlaps(frame(spark, [(1, f"{passage} " * copies)]), items(spark, [(7, passage)])).collect()
+    shortest_mask = min(map(len, SpacedSeeds().masks))
+    assert (found.item_id, found.first_word, found.last_word) == (7, 0, 20 * copies - shortest_mask)
