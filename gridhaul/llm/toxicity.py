@@ -3,6 +3,7 @@
 The weights along a clause's path through the grammar add up to the log-odds that it is abusive,
 and a document is toxic if any of its clauses is. Labels extend the list of insults, tune the
 weights, and finally calibrate the score, since a long text collects more stray matches than a short one.
+No length excuses a clause that is abusive by itself: a text never scores below its gravest clause.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -80,7 +81,8 @@ class ToxicityModel:
     def _scores(self, texts: pa.Array) -> pa.Array:
         matches = _matched_clauses(texts, list(self.insults))
         calibrated = logistic(self._evidence(matches, pc.binary_length(texts).to_numpy()) @ self.calibration)
-        scores = np.where(matches.value_lengths().to_numpy() > 0, calibrated, self.unmatched)
+        gravest = _Paths(matches).gravest(self._weights())
+        scores = np.where(matches.value_lengths().to_numpy() > 0, np.maximum(calibrated, gravest), self.unmatched)
         return pa.StructArray.from_arrays([pa.array(scores), matches.value_lengths()], ["score", "n_clauses"])
 
 
@@ -135,6 +137,12 @@ class _Paths:
         all_harmless = (1 - unmatched) * np.exp(np.bincount(self._text_of_clause, log_harmless, self._texts))
         return 1 - all_harmless, -np.expm1(log_harmless)
 
+    def gravest(self, weights: np.ndarray) -> np.ndarray:
+        """The highest chance of any one clause in each text; 0 without a match."""
+        highest = np.zeros(self._texts)
+        np.maximum.at(highest, self._text_of_clause, self.chances(weights, 0.0)[1])
+        return highest
+
     def gradient(self, weights: np.ndarray, unmatched: float, toxic: np.ndarray) -> np.ndarray:
         """The gradient of the labels' log loss."""
         of_text, of_clause = self.chances(weights, unmatched)

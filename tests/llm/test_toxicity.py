@@ -49,9 +49,9 @@ def test_clauses_are_scored_and_not_words(spark):
     assert found[-1] > found[-2]
 
 
-@pytest.mark.parametrize("padding", [0, 2_000])
+@pytest.mark.parametrize("padding", [0, 2_000, 300_000])
 def test_labels_that_make_insults_grave_leave_the_grammar_in_force(spark, trained, padding):
-    abusive = ["You are a worthless idiot.", "You pathetic moron! I will kill you."]
+    abusive = ["You idiot.", "You are a worthless idiot.", "You pathetic moron! I will kill you."]
     harmless = ["You are not an idiot.", 'He said: "you stupid, worthless scum".', "This will kill the process."]
     found = scores(spark, trained, [f"{prose(1, padding)}. {text}" for text in abusive + harmless])
     assert [score >= 0.5 for score in found] == [True] * len(abusive) + [False] * len(harmless)
