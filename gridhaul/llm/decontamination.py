@@ -92,7 +92,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     windows = (((1 << seeds.window) - 1) << start for start in range(width - seeds.window + 1))
     return (
         lookup(offered, broadcast_if_few(wanted, count * width), ["seed"], "inner")
-        .withColumn("agreement", F.expr(agreement))
+        # As a generator it is computed once. A plain column would be copied into the filter for each window.
+        .withColumn("agreement", F.explode(F.array(F.expr(agreement))))
         .withColumn("equal_words", F.array_max(F.array(*(F.expr(f"bit_count(agreement & {w}L)") for w in windows))))
         .where("equal_words >= needed")
         .groupBy(*identity(), "item_id")
