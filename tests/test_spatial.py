@@ -133,6 +133,21 @@ def test_depots_with_outliers(spark, landscape):
     check_depots(landscape, rows_of(analysis.depot_siting(spark, landscape.folder)))
 
 
+def test_depots_move_from_a_bad_start_until_no_move_pays(spark, write_export, monkeypatch):
+    export = write_export(
+        locations=[(f"L{n}", n, 0, None) for n in range(1000)],
+        businesses=[(f"b{n}", 1, 0, f"L{n}") for n in range(1000)],
+    )
+    # From one end of the street, the sites need some sixty moves to spread out along it.
+    monkeypatch.setattr(depots, "_seeds", lambda _, count: [(float(n), 0.0) for n in range(count)])
+    served = defaultdict(list)
+    for row in depots.depot_siting(read_network(spark, export.folder), depots=8).collect():
+        served[row.site].append(row.x_coord - row.site_x)
+    cost = sum(np.square(offsets).sum() for offsets in served.values())
+    saving = sum(len(offsets) * np.mean(offsets) ** 2 for offsets in served.values())
+    assert len(served) == 8 and saving <= 0.002 * cost
+
+
 @pytest.mark.parametrize("points", [1, 5, 16])
 def test_few_points_each_get_their_own_depot(spark, write_export, points):
     export = write_export(
