@@ -16,6 +16,7 @@ _HELPFUL_SETTINGS = {
     # Iterative jobs plan many similar queries. These spare each of them compiling, remote class
     # loading and formatting.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
