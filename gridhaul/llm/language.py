@@ -1,6 +1,6 @@
 """Identify the language of a text as the one whose model compresses it best."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.llm import ppm
-from gridhaul.llm.batches import per_text, valid_text
-from gridhaul.llm.columns import with_fields
-from gridhaul.operators.joins import lookup
-from gridhaul.runtime import as_table, saved_counting
+from gridhaul.llm.batches import as_lists, flat_values, offsets_of, owners, per_text, valid_text
+from gridhaul.llm.columns import beside, spare_name, with_fields
+from gridhaul.llm.ppm_terms import UNKNOWN_BITS, summed_terms, term_table
+from gridhaul.runtime import as_table, release, saved_counting
 
 UNDETERMINED = "und"
+_FIELDS = ("lang_pred", "score", "bits_per_byte")
+_VERDICT = "lang_pred string, score double, bits_per_byte double"
 
 
 @dataclass(frozen=True)
@@ -33,20 +35,83 @@ class LanguageModel:
         text is null or has no letter, or no language is known, they are ``und``, 0 and null.
         """
         order, trees = self.order, docs.sparkSession.sparkContext.broadcast(dict(sorted(self.trees.items())))
-        verdict = per_text(
-            lambda texts: _verdicts(texts, trees.value, order), "lang_pred string, score double, bits_per_byte double"
-        )
-        return with_fields(docs, verdict, "lang_pred", "score", "bits_per_byte")
 
+        def judge(texts: pa.Array) -> pa.Array:
+            coders = {lang: partial(ppm.code_lengths, tree) for lang, tree in trees.value.items()}
+            return _verdicts(_bits(texts, list(coders), coders, order), _judged_bytes(texts), list(coders))
+
+        return with_fields(docs, per_text(judge, _VERDICT), *_FIELDS)
+
+
+@dataclass(frozen=True)
+class ShardedLanguageModel:
+    """A model too large for one broadcast, kept as a :func:`gridhaul.llm.ppm_terms.term_table`.
+
+    Attributes:
+        order: The longest context, in bytes.
+        languages: Their names, sorted.
+        terms: The table, with a ``row`` that ascends by language and key.
+        shards: The first and last ``row`` of each shard.
+    """
+
+    order: int
+    languages: Sequence[str]
+    terms: DataFrame
+    shards: Sequence[tuple[int, int]]
 
-def train_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """Like :meth:`LanguageModel.identify`, but the texts are read right away, and once per shard."""
+        languages, digest = self.languages, F.unhex(F.sha2(valid_text("text"), 256))
+        texts, totals = docs.select(digest.alias("digest"), "text"), None
+        for shard in self.shards:
+            totals = self._with_shard(totals, texts, shard)
+
+        def judge(sums: pa.Array, sizes: pa.Array) -> pa.Array:
+            sums, sizes = flat_values(sums)[0].reshape(-1, len(languages)), sizes.to_numpy()
+            return _verdicts(sums + UNKNOWN_BITS * sizes[:, None], sizes, languages)
+
+        verdicts = as_table(totals.select("digest", F.arrow_udf(judge, _VERDICT)("sums", "size").alias("verdict")))
+        release(totals)
+        # Hashed ahead of the join, the texts stay out of its shuffle unless the caller keeps them.
+        hashed = spare_name(docs)
+        joined, found = beside(docs.withColumn(hashed, digest), verdicts, {"digest": F.col(hashed)})
+        return with_fields(joined, F.col(found)["verdict"], *_FIELDS).drop(hashed, found)
+
+    def _with_shard(self, totals: DataFrame | None, texts: DataFrame, shard: tuple[int, int]) -> DataFrame:
+        """Add one shard's terms to the ``sums`` of each distinct text. Its broadcast is gone before the next."""
+        order, languages = self.order, self.languages
+        rows = self.terms.where(F.col("row").between(*shard)).drop("row").toArrow().sort_by("key").to_pandas()
+        terms = texts.sparkSession.sparkContext.broadcast(
+            {lang: (own["key"].to_numpy(), own["bits"].to_numpy()) for lang, own in rows.groupby("lang")}
+        )
+
+        def code(texts: pa.Array) -> pa.Array:
+            coders = {lang: partial(summed_terms, *own, order) for lang, own in terms.value.items()}
+            sums = as_lists(_bits(texts, languages, coders, order).ravel(), np.arange(len(texts) + 1) * len(languages))
+            return pa.StructArray.from_arrays([sums, pa.array(_judged_bytes(texts))], ["sums", "size"])
+
+        coded = with_fields(texts, per_text(code, "sums array<double>, size long"), "sums", "size")
+        coded = coded.drop("text").dropDuplicates(["digest"])
+        if totals is None:
+            summed = as_table(coded)
+        else:
+            both = coded.join(totals.selectExpr("digest", "sums as earlier"), "digest")
+            summed = as_table(both.selectExpr("digest", "zip_with(earlier, sums, (a, b) -> a + b) as sums", "size"))
+            release(totals)
+        terms.destroy()
+        return summed
+
+
+def train_languages(
+    docs: DataFrame, order: int = 3, max_grams: int = 1_000_000
+) -> LanguageModel | ShardedLanguageModel:
     """Count the bytes of every ``text`` under its ``lang``. Rows that lack either teach nothing.
 
     Args:
         docs: The labelled texts. A repeated row counts each time.
         order: The longest context, in bytes.
-        max_grams: Bounds the model, which is broadcast. If there are more, those with the smallest
-            share of their language are pruned; such bytes are then coded in a shorter context.
+        max_grams: Bounds a broadcast, and not the model. If there are more distinct grams, all are
+            kept, and the model is applied in shards of at most this many rows.
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {ppm.MAX_ORDER}")
@@ -54,8 +119,7 @@ def train_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000)
     counts = labelled.mapInArrow(partial(_gram_counts, order=order), "lang string, gram long, count long")
     counts, size = saved_counting(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")), save=as_table)
     if size > max_grams:
-        shares = lookup(counts, counts.groupBy("lang").agg(F.sum("count").alias("bytes")), ["lang"])
-        counts = shares.orderBy(F.expr("count / bytes").desc(), "lang", "gram").limit(max_grams)
+        return _sharded(counts, order, max_grams)
     trees = {
         lang: ppm.context_tree(rows["gram"].to_numpy(), rows["count"].to_numpy(), order)
         for lang, rows in counts.toArrow().to_pandas().groupby("lang")
@@ -63,6 +127,24 @@ def train_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000)
     return LanguageModel(order, trees)
 
 
+def _sharded(counts: DataFrame, order: int, shard_size: int) -> ShardedLanguageModel:
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    unsorted = term_table(counts, order)
+    terms = as_table(unsorted.orderBy("lang", "key").withColumn("row", F.monotonically_increasing_id()))
+    release(counts, unsorted)
+    # Rows are numbered without gaps only within a partition, whose own number stands above the lowest 33 bits.
+    parts = terms.groupBy(F.shiftright("row", 33)).agg(F.min("row"), F.count("*")).collect()
+    _, starts, sizes = np.array(sorted(parts)).T
+    offsets = offsets_of(sizes)
+
+    def row(rank: int) -> int:
+        part = owners(offsets, rank)
+        return int(starts[part] + rank - offsets[part])
+
+    shards = [(row(rank), row(min(rank + shard_size, offsets[-1]) - 1)) for rank in range(0, offsets[-1], shard_size)]
+    return ShardedLanguageModel(order, languages, terms, shards)
+
+
 def _gram_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
@@ -72,22 +154,33 @@ def _gram_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch(columns)
 
 
-def _verdicts(texts: pa.Array, trees: Mapping[str, Sequence[ppm.Level]], order: int) -> pa.Array:
-    bits = np.zeros((len(texts), max(len(trees), 1)))
+def _bits(
+    texts: pa.Array, languages: Sequence[str], coders: Mapping[str, Callable[[np.ndarray], np.ndarray]], order: int
+) -> np.ndarray:
+    """What the grams of each text cost in each language; nothing in one that has no coder."""
+    bits = np.zeros((len(texts), max(len(languages), 1)))
     for grams, offsets in ppm.gram_windows(texts, order):
         encoded = pa.array(grams).dictionary_encode()
         distinct, position = encoded.dictionary.to_numpy().astype(np.int64), encoded.indices.to_numpy().astype(np.intp)
         ascending, costs = np.argsort(distinct), np.empty(len(distinct))
         present = np.flatnonzero(np.diff(offsets))
-        for column, tree in enumerate(trees.values()):
-            costs[ascending] = ppm.code_lengths(tree, distinct[ascending])
-            bits[present, column] += np.add.reduceat(costs.take(position), offsets[present])
-
-    fewest = bits.min(axis=1)
-    judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(trees)
-    fields = {
-        "lang_pred": pa.array([*trees, UNDETERMINED]).take(np.where(judged, bits.argmin(axis=1), len(trees))),
-        "score": pa.array(judged / np.exp2(fewest[:, None] - bits).sum(axis=1)),
-        "bits_per_byte": pa.array(fewest / np.maximum(pc.binary_length(texts).to_numpy(), 1), mask=~judged),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        for lang, coder in coders.items():
+            costs[ascending] = coder(distinct[ascending])
+            bits[present, languages.index(lang)] += np.add.reduceat(costs.take(position), offsets[present])
+    return bits
+
+
+def _judged_bytes(texts: pa.Array) -> np.ndarray:
+    """The size of each text, or 0 if it has no letter."""
+    lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    return pc.binary_length(texts).to_numpy().astype(np.int64) * lettered
+
+
+def _verdicts(bits: np.ndarray, sizes: np.ndarray, languages: Sequence[str]) -> pa.Array:
+    fewest, judged = bits.min(axis=1), (sizes > 0) & bool(languages)
+    fields = [
+        pa.array([*languages, UNDETERMINED]).take(np.where(judged, bits.argmin(axis=1), len(languages))),
+        pa.array(judged / np.exp2(fewest[:, None] - bits).sum(axis=1)),
+        pa.array(fewest / np.maximum(sizes, 1), mask=~judged),
+    ]
+    return pa.StructArray.from_arrays(fields, _FIELDS)

@@ -70,11 +70,31 @@ def test_odd_rows_and_whole_texts(spark, training):
     assert by_id[905].bits_per_byte == pytest.approx(plain_bits([prose(1, 500)], text, 3) / len(text))
 
 
-def test_a_pruned_model_is_bounded_and_still_right(spark, training):
+def assert_same_verdicts(model, other, docs):
+    found, expected = (each.identify(docs).orderBy("doc_id", "text").drop("text").collect() for each in (model, other))
+    for row, wanted in zip(found, expected, strict=True):
+        assert list(row) == [pytest.approx(value, rel=1e-8) if isinstance(value, float) else value for value in wanted]
+    return found
+
+
+def test_a_sharded_model_is_bounded_and_still_right(spark, training):
     model = train_languages(training, max_grams=60)
-    assert sum(len(tree[-1]["grams"]) for tree in model.trees.values()) == 60
-    found = model.identify(frame(spark, [(1, prose(7, 30)), (2, prose(8, 30, OTHER))]))
-    assert [row.lang_pred for row in found.collect()] == ["xx", "yy"]
+    rows = model.terms.toArrow()["row"].to_numpy()
+    sizes = [((rows >= first) & (rows <= last)).sum() for first, last in model.shards]
+    assert max(sizes) == 60 and sum(sizes) == len(rows)
+    docs = frame(spark, [(1, prose(7, 30)), (2, prose(8, 30, OTHER))])
+    assert [row.lang_pred for row in assert_same_verdicts(model, train_languages(training), docs)] == ["xx", "yy"]
+
+
+@pytest.mark.parametrize(("order", "max_grams"), [(0, 40), (3, 500), (6, 2_500)])
+def test_the_broadcast_bound_changes_no_verdict(spark, order, max_grams):
+    # The key is made up for the test. Its bytes are rare in the largest language, and two others are tied.
+    key, other = "key Q7-X9:10.4.8.2", prose(2, 30, OTHER)
+    training = frame(spark, [(1, f"{prose(1, 500) * 20} {key}", "xx"), (2, other, "yy"), (3, other, "zz")])
+    docs = with_clashing_columns(frame(spark, [(1, key), (2, other), (3, "t"), *odd_rows(100)]), "score", "digest")
+    model = train_languages(training, order, max_grams)
+    found = {row.doc_id: row for row in assert_same_verdicts(model, train_languages(training, order), docs)}
+    assert len(model.shards) > 1 and (found[2].lang_pred, found[2].score) == ("yy", 0.5)
 
 
 def test_ties_and_no_languages(spark):
