@@ -93,6 +93,11 @@ def tokenize(texts: pa.Array, marks: str = "") -> tuple[pa.DictionaryArray, np.n
     A word is a run of letters and digits of any script; each Chinese or Japanese character starts
     a new one. The ASCII characters in ``marks`` are tokens by themselves, and all else is dropped.
     """
+    return located_tokens(texts, marks)[:2]
+
+
+def located_tokens(texts: pa.Array, marks: str = "") -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """As :func:`tokenize`, and the byte at which each token starts in the normalised texts, laid end to end."""
     plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
     data, offsets = flat_bytes(pc.utf8_lower(plain))
     gap, letter, ideograph, mark = range(4)
@@ -107,7 +112,8 @@ def tokenize(texts: pa.Array, marks: str = "") -> tuple[pa.DictionaryArray, np.n
     kept = np.flatnonzero(kind != gap)
     starts = np.flatnonzero(opens.take(kept))
     tokens = as_strings(data.take(kept), np.append(starts, len(kept)))
-    return tokens.dictionary_encode(), np.searchsorted(kept.take(starts), offsets)
+    positions = kept.take(starts)
+    return tokens.dictionary_encode(), np.searchsorted(positions, offsets), positions
 
 
 def token_hashes(tokens: pa.DictionaryArray) -> np.ndarray:

@@ -3,7 +3,8 @@
 The weights along a clause's path through the grammar add up to the log-odds that it is abusive,
 and a document is toxic if any of its clauses is. Labels extend the list of insults, tune the
 weights, and finally calibrate the score, since a long text collects more stray matches than a short one.
-No length excuses a clause that is abusive by itself: a text never scores below its gravest clause.
+No length excuses what is abusive by itself: overlapping passages are also scored as texts of their own,
+and a text never scores below its gravest passage or clause.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -20,6 +21,7 @@ from gridhaul.llm.abuse_grammar import ARC_WEIGHTS, GRAMMAR, INSULTS, MARKS, SYM
 from gridhaul.llm.batches import (
     as_lists,
     flat_values,
+    located_tokens,
     offsets_of,
     owners,
     per_text,
@@ -40,6 +42,8 @@ _CLAUSE_WEIGHT, _LISTED_WEIGHT, _LEARNT_WEIGHT = -3.0, 2.5, 1.5
 _PRIOR_SPREAD = 2.0
 _FITTING_STEPS = 150
 _USUAL_BYTES = 2_000
+# Passages have every number of matched clauses up to this one. From there they grow by about one part in as many.
+_PASSAGE_STEPS = 32
 _STEM_LENGTHS = range(4, 9)
 _SCORES = "score double, n_clauses int"
 _END, _INSULT, _HARM = map(SYMBOLS.index, ("end", "insult", "harm"))
@@ -75,13 +79,19 @@ class ToxicityModel:
         return np.array([*(self.arcs[name] for name in ARC_WEIGHTS), *self.insults.values()])
 
     def _evidence(self, matches: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
-        chances = np.minimum(_Paths(matches).chances(self._weights(), self.unmatched)[0], 1 - 1e-12)
-        return np.column_stack([log_odds(chances), np.log1p(sizes / _USUAL_BYTES), np.ones(len(sizes))])
+        return _features(_Paths(matches).chances(self._weights(), self.unmatched)[0], sizes)
+
+    def _gravest_passages(self, matches: pa.ListArray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The highest score in each text of a run of matched clauses, as long as from its first abuse to its last."""
+        highest = np.zeros(len(matches))
+        for text, first, last, chances in _Paths(matches).passages(self._weights(), self.unmatched):
+            np.maximum.at(highest, text, logistic(_features(chances, stops[last] - starts[first]) @ self.calibration))
+        return highest
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        matches = _matched_clauses(texts, list(self.insults))
+        matches, starts, stops = _located_clauses(texts, list(self.insults))
         calibrated = logistic(self._evidence(matches, pc.binary_length(texts).to_numpy()) @ self.calibration)
-        gravest = _Paths(matches).gravest(self._weights())
+        gravest = np.maximum(_Paths(matches).gravest(self._weights()), self._gravest_passages(matches, starts, stops))
         scores = np.where(matches.value_lengths().to_numpy() > 0, np.maximum(calibrated, gravest), self.unmatched)
         return pa.StructArray.from_arrays([pa.array(scores), matches.value_lengths()], ["score", "n_clauses"])
 
@@ -130,10 +140,13 @@ class _Paths:
         self._used, offsets = flat_values(matches.flatten())
         self._clause_of_use = owners(offsets, np.arange(len(self._used)))
 
+    def _log_harmless(self, weights: np.ndarray) -> np.ndarray:
+        totals = _CLAUSE_WEIGHT + np.bincount(self._clause_of_use, weights[self._used], len(self._text_of_clause))
+        return -np.logaddexp(0, totals)
+
     def chances(self, weights: np.ndarray, unmatched: float) -> tuple[np.ndarray, np.ndarray]:
         """The chance that each text is toxic, and that each clause is."""
-        totals = _CLAUSE_WEIGHT + np.bincount(self._clause_of_use, weights[self._used], len(self._text_of_clause))
-        log_harmless = -np.logaddexp(0, totals)
+        log_harmless = self._log_harmless(weights)
         all_harmless = (1 - unmatched) * np.exp(np.bincount(self._text_of_clause, log_harmless, self._texts))
         return 1 - all_harmless, -np.expm1(log_harmless)
 
@@ -143,6 +156,17 @@ class _Paths:
         np.maximum.at(highest, self._text_of_clause, self.chances(weights, 0.0)[1])
         return highest
 
+    def passages(self, weights: np.ndarray, unmatched: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Ever longer runs from each clause on: their text, their first and last clause, and their chance."""
+        # Multiples of a power of two add up exactly, so the texts before one leave no trace in its score.
+        rounded = np.floor(self._log_harmless(weights) * 2**30) / 2**30
+        sums, text = np.append(0, np.cumsum(rounded)), self._text_of_clause
+        first, ends, clauses = np.arange(len(text)), np.searchsorted(text, text, side="right"), 1
+        while len(first):
+            stop = np.minimum(first + clauses, ends[first])
+            yield text[first], first, stop - 1, 1 - (1 - unmatched) * np.exp(sums[stop] - sums[first])
+            first, clauses = first[stop < ends[first]], clauses + 1 + clauses // _PASSAGE_STEPS
+
     def gradient(self, weights: np.ndarray, unmatched: float, toxic: np.ndarray) -> np.ndarray:
         """The gradient of the labels' log loss."""
         of_text, of_clause = self.chances(weights, unmatched)
@@ -150,6 +174,11 @@ class _Paths:
         return np.bincount(self._used, pull[self._clause_of_use], len(weights))
 
 
+def _features(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    joint = log_odds(np.minimum(chances, 1 - 1e-12))
+    return np.column_stack([joint, np.log1p(sizes / _USUAL_BYTES), np.ones(len(sizes))])
+
+
 def _tuned(model: ToxicityModel, matches: pa.ListArray, toxic: np.ndarray) -> ToxicityModel:
     """The most probable weights near the model's, found by resilient propagation (Riedmiller and Braun, 1993)."""
     without_match = toxic[matches.value_lengths().to_numpy() == 0]
@@ -166,14 +195,21 @@ def _tuned(model: ToxicityModel, matches: pa.ListArray, toxic: np.ndarray) -> To
 
 def _matched_clauses(texts: pa.Array, insults: Sequence[str]) -> pa.ListArray:
     """For each text its clauses with abuse, each as the numbers of the weights on its path: arcs, then insults."""
-    tokens, offsets = tokenize(pc.binary_join_element_wise(texts.cast(pa.string()), ".", ""), "".join(MARKS.values()))
+    return _located_clauses(texts, insults)[0]
+
+
+def _located_clauses(texts: pa.Array, insults: Sequence[str]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """The :func:`_matched_clauses`, and the bytes between which the insults and words of harm of each lie."""
+    closed = pc.binary_join_element_wise(texts.cast(pa.string()), ".", "")
+    tokens, offsets, positions = located_tokens(closed, "".join(MARKS.values()))
     insult_of = _insult_numbers(tokens.dictionary, insults)
     spelling = tokens.indices.to_numpy()
     symbols = np.where(insult_of >= 0, _INSULT, _word_classes(tokens.dictionary)).astype(np.int8).take(spelling)
 
     # Only a clause with an insult or a word of harm can match, so the machine reads no others.
     bounds = np.append(0, np.flatnonzero(symbols == _END) + 1)
-    suspects = np.unique(owners(bounds, np.flatnonzero((symbols == _INSULT) | (symbols == _HARM))))
+    harsh = np.flatnonzero((symbols == _INSULT) | (symbols == _HARM))
+    suspects = np.unique(owners(bounds, harsh))
     read = ranges(bounds[suspects], np.diff(bounds)[suspects])
     arcs = GRAMMAR.states(symbols[read]), symbols[read]
     at_arc, arc = np.nonzero(GRAMMAR.weights[arcs])
@@ -183,7 +219,8 @@ def _matched_clauses(texts: pa.Array, insults: Sequence[str]) -> pa.ListArray:
     weight = np.append(arc, len(ARC_WEIGHTS) + insult_of[spelling[at_insult]])
     matched, sizes = np.unique(clause, return_counts=True)
     clauses = as_lists(weight[np.argsort(clause, kind="stable")], offsets_of(sizes))
-    return as_lists(clauses, np.searchsorted(bounds[matched], offsets))
+    first, last = harsh[np.searchsorted(harsh, bounds[matched])], harsh[np.searchsorted(harsh, bounds[matched + 1]) - 1]
+    return as_lists(clauses, np.searchsorted(bounds[matched], offsets)), positions[first], positions[last + 1]
 
 
 def _word_classes(words: pa.Array) -> np.ndarray:

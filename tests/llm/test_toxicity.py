@@ -57,6 +57,26 @@ def test_labels_that_make_insults_grave_leave_the_grammar_in_force(spark, traine
     assert [score >= 0.5 for score in found] == [True] * len(abusive) + [False] * len(harmless)
 
 
+@pytest.mark.parametrize(("clauses", "apart", "weight"), [(3, 5, 2.0), (150, 100, -1.0)])
+def test_clean_text_hides_no_passage_but_still_excuses_stray_matches(spark, clauses, apart, weight):
+    model = ToxicityModel({"stupid": weight}, calibration=(3.0, -1.8, 1.1))
+    passage, clean = f"stupid {prose(2, apart)}. " * clauses, prose(1, 300_000)
+    stray = f"stupid {prose(2, 600_000 // clauses)}. " * clauses
+    texts = [passage, f"{clean}. {passage}", f"{passage}{clean}", f"{clean} {passage}{clean}", stray, *["stupid"] * 3]
+    found = scores(spark, model, texts)
+    assert found[0] >= 0.5 and found[1:4] == pytest.approx([found[0]] * 3)
+    assert max(found[4:]) < 0.5
+
+
+def test_labelled_toxic_documents_keep_their_score_after_a_long_clean_text(spark, trained, medium):
+    toxic = {row["doc_id"] for row in stored(medium, "labels") if row["toxic"]}
+    texts = [row["text"] for row in stored(medium, "documents") if row["doc_id"] in toxic]
+    mildest = sorted(pair for pair in zip(scores(spark, trained, texts), texts) if pair[0] >= 0.5)[:5]
+    clean = prose(1, 300_000)
+    buried = scores(spark, trained, [f"{clean}. {text}" for _, text in mildest])
+    assert len(buried) == 5 and buried == pytest.approx([alone for alone, _ in mildest])
+
+
 def test_odd_rows_stay_and_the_end_of_a_long_text_is_read(spark):
     rows = [*odd_rows(), (1, prose(1, 300_000) + ". You idiot")]
     docs = with_clashing_columns(frame(spark, rows), "score", "toxic")
