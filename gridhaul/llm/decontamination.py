@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridhaul.llm.batches import as_lists, digests, owners, text_runs, token_hashes, tokenize, valid_text
 from gridhaul.llm.columns import beside, identified, identity, spare_name, without
 from gridhaul.operators.joins import broadcast_if_few, lookup
-from gridhaul.runtime import as_table, saved_counting
+from gridhaul.runtime import as_table, release, saved_counting
 
 # The filter has at most 2 ** 21 cells of 64 bits. A seed's high half names a cell, and four groups of
 # six low bits name the bits in it.
@@ -27,6 +27,7 @@ _MAX_CELLS = 1 << 21
 _BIT_SHIFTS = (0, 6, 12, 18)
 # A seed's row carries its context, so even a huge text that hits everywhere gives only this many at a time.
 _SEEDS_AT_ONCE = 1 << 16
+_PASSAGE = ("seed", "needed", "passage")
 
 
 def _hashed_offsets(mask: str) -> list[int]:
@@ -69,21 +70,53 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     """One row per document and overlapping item of ``benchmark`` (``item_id``, ``text``).
 
     Words are compared without case and punctuation. Null and empty texts overlap nothing. A passage
-    that several items share is reported under the smallest ``item_id``.
+    that several items share is reported under each ``item_id``.
 
     Returns:
         ``doc_id``, ``text_hash``, ``item_id``, the ``first_word`` and ``last_word`` (from 0) at which
         a confirmed seed starts in the document, and the most ``equal_words`` in one window.
     """
-    items = benchmark.select("item_id", valid_text("text").alias("text"))
-    wanted = (
-        _seeds_of(items, seeds)
+    passages = as_table(_passages(benchmark, seeds).distinct())
+    # A passage is compared once, however many items hold it. Those with the same items get the same ``holders``,
+    # so that a document's hits are merged before they are multiplied by the items.
+    wanted = passages.groupBy(*_PASSAGE).agg(F.bit_xor(F.xxhash64("item_id")).alias("holders"))
+    wanted, count = saved_counting(wanted, save=as_table)
+    members = lookup(passages, wanted, _PASSAGE, "inner").select("holders", "item_id").distinct()
+    members, size = saved_counting(members, save=as_table)
+    release(passages)
+    hits = _merged(_confirmed_seeds(docs, wanted, count, seeds), "holders")
+    return _merged(lookup(hits, broadcast_if_few(members, size), ["holders"], "inner"), "item_id")
+
+
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """Add ``contaminated`` and the number of overlapping items, ``n_items``, to every row."""
+    counts = find_overlaps(docs, benchmark, seeds).groupBy(*identity()).count()
+    # Hashed ahead of the join, the texts stay out of its shuffle unless the caller keeps them.
+    hashed = spare_name(docs)
+    key = identity() | {"text_hash": F.col(hashed)}
+    joined, found = beside(docs.withColumn(hashed, identity()["text_hash"]), counts, key)
+    n_items = F.coalesce(F.col(found)["count"], F.lit(0))
+    return joined.withColumns({"contaminated": n_items > 0, "n_items": n_items}).drop(hashed, found)
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The rows that overlap no benchmark item, unchanged."""
+    wanted, count = saved_counting(_passages(benchmark, seeds).select(*_PASSAGE).distinct(), save=as_table)
+    return without(docs, _confirmed_seeds(docs, wanted, count, seeds).select(*identity()).distinct())
+
+
+def _passages(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each item's seeds, with the ``passage`` around them and the number of equal words ``needed``."""
+    return (
+        _seeds_of(benchmark.select("item_id", valid_text("text").alias("text")), seeds)
         .where(F.col("words") >= seeds.min_words)
         .withColumn("needed", F.least("words", F.lit(seeds.window - seeds.substitutions)))
-        .groupBy("seed", "needed", F.col("context").alias("passage"))
-        .agg(F.min("item_id").alias("item_id"))
+        .selectExpr("item_id", "seed", "needed", "context as passage")
     )
-    wanted, count = saved_counting(wanted, save=as_table)
+
+
+def _confirmed_seeds(docs: DataFrame, wanted: DataFrame, count: int, seeds: SpacedSeeds) -> DataFrame:
+    """A row per seed of a document and agreeing passage among the ``count`` that are ``wanted``."""
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted, count))
     offered = _seeds_of(identified(docs, valid_text("text").alias("text")), seeds, sieve)
 
@@ -96,29 +129,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         .withColumn("agreement", F.explode(F.array(F.expr(agreement))))
         .withColumn("equal_words", F.array_max(F.array(*(F.expr(f"bit_count(agreement & {w}L)") for w in windows))))
         .where("equal_words >= needed")
-        .groupBy(*identity(), "item_id")
-        .agg(
-            F.min("position").alias("first_word"),
-            F.max("position").alias("last_word"),
-            F.max("equal_words").alias("equal_words"),
-        )
+        .withColumns({"first_word": F.col("position"), "last_word": F.col("position")})
     )
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """Add ``contaminated`` and the number of overlapping items, ``n_items``, to every row."""
-    counts = find_overlaps(docs, benchmark, seeds).groupBy(*identity()).count()
-    # Hashed ahead of the join, the texts stay out of its shuffle unless the caller keeps them.
-    hashed = spare_name(docs)
-    key = identity() | {"text_hash": F.col(hashed)}
-    joined, found = beside(docs.withColumn(hashed, identity()["text_hash"]), counts, key)
-    n_items = F.coalesce(F.col(found)["count"], F.lit(0))
-    return joined.withColumns({"contaminated": n_items > 0, "n_items": n_items}).drop(hashed, found)
-
-
-def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows that overlap no benchmark item, unchanged."""
-    return without(docs, find_overlaps(docs, benchmark, seeds))
+def _merged(hits: DataFrame, key: str) -> DataFrame:
+    return hits.groupBy(*identity(), key).agg(
+        F.min("first_word").alias("first_word"),
+        F.max("last_word").alias("last_word"),
+        F.max("equal_words").alias("equal_words"),
+    )
 
 
 def _seeds_of(texts: DataFrame, seeds: SpacedSeeds, sieve: Broadcast | None = None) -> DataFrame:

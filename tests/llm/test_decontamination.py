@@ -74,3 +74,15 @@ def test_a_long_text_that_hits_everywhere_is_followed_to_its_end(spark):
     (found,) = find_overlaps(frame(spark, [(1, f"{passage} " * copies)]), items(spark, [(7, passage)])).collect()
     shortest_mask = min(map(len, SpacedSeeds().masks))
     assert (found.item_id, found.first_word, found.last_word) == (7, 0, 20 * copies - shortest_mask)
+
+
+@pytest.mark.parametrize("task_size", [1, 1_000_000])
+def test_every_item_that_shares_a_passage_is_reported(spark, rows_per_task, task_size):
+    rows_per_task(task_size)
+    twin, shared = prose(1, 20), prose(2, 60)
+    framed = [(n, f"{prose(n, 20)} {shared} {prose(n + 10, 20)}") for n in (3, 4, 5)]
+    benchmark = items(spark, [(1, twin), (2, twin), (2, twin), (None, twin), *framed])
+    docs = frame(spark, [(1, twin), (2, " ".join(shared.split()[20:40])), (3, framed[1][1]), (4, prose(9, 20))])
+    found = find_overlaps(docs, benchmark).where("doc_id < 3").drop("text_hash")
+    assert_rows(found, [(*pair, 0, 13, 13) for pair in [(1, 1), (1, 2), (1, None), (2, 3), (2, 4), (2, 5)]])
+    assert_rows(flag_contaminated(docs, benchmark).select("doc_id", "n_items"), [(1, 3), (2, 3), (3, 3), (4, 0)])
