@@ -4,6 +4,8 @@ Each needs a number of steps that grows with the logarithm of the graph, not wit
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,19 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` that is linked to another, its ``component``, named after one of its nodes.
 
     The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020): each node merges into its neighbour of lowest hash. That is a plain
-    aggregation, so a hub is no burden. The remainder is finished off once it fits a task.
+    component analysis", 2020) until no edge is left. Each task runs a union-find over its own edges, and
+    each node merges into the node of lowest hash that any task links it to. That is a plain aggregation,
+    so a hub is no burden.
     """
     edges, size = saved_counting(_simple(edges))
+    node_type = edges.schema["a"].dataType.simpleString()
+    union_find = partial(_union_find, at_once=rows_per_task(edges.sparkSession))
     merges = []
-    while size > rows_per_task(edges.sparkSession):
-        offers = edges.selectExpr(
-            "explode(array(a, b)) as node",
-            "least({}, {}) as offer".format(
-                *(f"struct(xxhash64({len(merges)}, {end}) as hash, {end} as node)" for end in "ab")
-            ),
-        )
-        leaders = as_table(offers.groupBy("node").agg(F.expr("min(offer).node as leader")))
+    while size:
+        hashed = edges.selectExpr("a", "b", *(f"xxhash64({len(merges)}, {end}) as hash_{end}" for end in "ab"))
+        offers = hashed.mapInPandas(union_find, f"node {node_type}, hash long, leader {node_type}")
+        leaders = as_table(offers.groupBy("node").agg(F.expr("min(struct(hash, leader)).leader as leader")))
         earlier = edges
         for end in "ab":
             edges = lookup(edges, leaders, {"node": end}).drop(end).withColumnRenamed("leader", end)
@@ -40,12 +41,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         release(earlier)
         merges.append(leaders)
 
-    labels = edges.coalesce(1).mapInPandas(_union_find, edges.schema).toDF("node", "component")
+    labels = merges.pop() if merges else edges
     for leaders in reversed(merges):
-        earlier, inherited = labels, lookup(leaders, labels, {"node": "leader"})
+        earlier, inherited = labels, lookup(leaders, labels.toDF("node", "component"), {"node": "leader"})
         labels = as_table(inherited.selectExpr("node", "coalesce(component, leader) as component"))
         release(earlier, leaders)
-    return labels
+    return labels.toDF("node", "component")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -112,8 +113,9 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
 
 
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents = {}
+def _union_find(batches: Iterator[pd.DataFrame], at_once: int) -> Iterator[pd.DataFrame]:
+    """Offer each node the one of lowest hash that it is linked to within a stretch of ``at_once`` edges."""
+    parents, hashes = {}, {}
 
     def find(node):
         while parents.setdefault(node, node) != node:
@@ -121,8 +123,15 @@ def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             node = parents[node]
         return node
 
-    for edges in batches:
-        for a, b in zip(edges["a"], edges["b"]):
-            parents[find(a)] = find(b)
-    if parents:
-        yield pd.DataFrame({"a": list(parents), "b": [find(node) for node in parents]})
+    edges = (edge for batch in batches for edge in batch.itertuples(index=False, name=None))
+    while True:
+        for a, b, hash_a, hash_b in islice(edges, at_once):
+            hashes[a], hashes[b] = hash_a, hash_b
+            lower, higher = sorted((find(a), find(b)), key=hashes.get)
+            parents[higher] = lower
+        if not parents:
+            return
+        leaders = [find(node) for node in parents]
+        yield pd.DataFrame({"node": list(parents), "hash": [hashes[node] for node in leaders], "leader": leaders})
+        parents.clear()
+        hashes.clear()

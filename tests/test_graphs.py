@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from gridhaul.operators import graph
 from gridhaul.operators.graph import connected_components
 from gridhaul.plans import analysis
 from tests.exports import assert_rows
@@ -90,3 +91,25 @@ def test_connected_components(spark, rows_per_task, task_size):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == {frozenset(steps_from(node, neighbours)) for node in neighbours}
     assert all(component in nodes for component, nodes in found.items())
+
+
+def test_no_task_searches_the_whole_of_a_partitioned_graph(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    union_find, links = graph._union_find, 300
+    tasks, whole = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(batches, **options):
+        batches = list(batches)
+        tasks.add(1)
+        whole.add(sum(map(len, batches)) == links)
+        return union_find(iter(batches), **options)
+
+    monkeypatch.setattr(graph, "_union_find", watched)
+    found = connected_components(spark.range(links).selectExpr("string(id) as a", "string(id + 1) as b")).collect()
+    assert len(found) == links + 1 and len({row.component for row in found}) == 1
+    assert tasks.value > 1 and whole.value == 0
+
+
+def test_a_graph_without_links_has_no_components(spark):
+    found = connected_components(spark.range(3).selectExpr("id as a", "id as b"))
+    assert found.columns == ["node", "component"] and not found.collect()
