@@ -1,7 +1,7 @@
 """Requests get their turns for as little as their order allows."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -37,3 +37,8 @@ def test_weeks_are_put_in_order_without_a_shuffle(shuffles_to_order):
 @pytest.mark.parametrize("weeks, seqs", [(WEEKS, [-(2**63), 0, 2**63 - 1]), ([None, *WEEKS], [1, 2])])
 def test_an_order_that_cannot_be_packed_is_sorted(shuffles_to_order, weeks, seqs):
     assert shuffles_to_order("date", [(week, seq) for week in weeks for seq in seqs]) == 1
+
+
+def test_arrivals_are_sorted_and_rid_of_copies_in_one_shuffle(shuffles_to_order):
+    arrivals = [(datetime(2026, 3, 2, hour), seq - 100 * hour) for hour in range(20) for seq in range(9)]
+    assert shuffles_to_order("timestamp_ntz", arrivals) == 1
