@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridhaul.changes import lanes
 from gridhaul.changes.operations import DELIVERY_OPS, named
+from gridhaul.plans import mixed_ops
 from gridhaul.runtime import saved_counting
 from gridhaul.sources.tables import read_network, read_requests
 from tests.exports import log
@@ -43,3 +44,13 @@ def test_each_request_lies_once_in_the_partition_of_its_van(spark, write_export)
     assert rows.select("tag", "task").distinct().count() == 50
     assert rows.select("task").distinct().count() > 1
     assert rows.select("tag", "barcode", "line.*").dropna().distinct().collect() == [(1, "p1", 3, 4)]
+
+
+@pytest.mark.parametrize("job", ["refresh_product_report"])
+def test_delivery_jobs_gather_their_requests_once(spark, write_export, settings, monkeypatch, job):
+    saved = []
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(lanes, "saved_counting", lambda rows: saved.append(rows.select("*")) or saved_counting(rows))
+    getattr(mixed_ops, job)(spark, write_export(requests=log(("refuel_van", "s", 1, 5))).folder)
+    by_van = [[shuffle for shuffle in own if "tag#" in shuffle] for own in shuffles_above(saved[0], "[seq#")]
+    assert [len(own) for own in by_van] == [1, 1, 1]
