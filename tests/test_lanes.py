@@ -46,7 +46,7 @@ def test_each_request_lies_once_in_the_partition_of_its_van(spark, write_export)
     assert rows.select("tag", "barcode", "line.*").dropna().distinct().collect() == [(1, "p1", 3, 4)]
 
 
-@pytest.mark.parametrize("job", ["refresh_product_report", "stock_aging", "payload_merge"])
+@pytest.mark.parametrize("job", ["refresh_product_report", "stock_aging", "payload_merge", "service_reconciliation"])
 def test_delivery_jobs_gather_their_requests_once(spark, write_export, settings, monkeypatch, job):
     saved = []
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
