@@ -46,6 +46,12 @@ def test_each_request_lies_once_in_the_partition_of_its_van(spark, write_export)
     assert rows.select("tag", "barcode", "line.*").dropna().distinct().collect() == [(1, "p1", 3, 4)]
 
 
+def test_the_trips_of_a_large_service_are_not_gathered_in_one_task(request_shuffles):
+    families = request_shuffles(["takeover_van", "refuel_van", "drive_van"])
+    by_service = [shuffle for own in families for shuffle in own if " id#" in shuffle]
+    assert len(families) == 3 and all("tag#" in shuffle or "username#" in shuffle for shuffle in by_service)
+
+
 @pytest.mark.parametrize("job", ["refresh_product_report", "stock_aging", "payload_merge", "service_reconciliation"])
 def test_delivery_jobs_gather_their_requests_once(spark, write_export, settings, monkeypatch, job):
     saved = []
