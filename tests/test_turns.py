@@ -42,3 +42,7 @@ def test_an_order_that_cannot_be_packed_is_sorted(shuffles_to_order, weeks, seqs
 def test_arrivals_are_sorted_and_rid_of_copies_in_one_shuffle(shuffles_to_order):
     arrivals = [(datetime(2026, 3, 2, hour), seq - 100 * hour) for hour in range(20) for seq in range(9)]
     assert shuffles_to_order("timestamp_ntz", arrivals) == 1
+
+
+def test_stages_are_put_in_order_without_a_shuffle(shuffles_to_order):
+    assert shuffles_to_order("int", [(stage, seq) for stage in (1, 2, 4) for seq in (-(2**63), 9 - 2**63)]) == 0
