@@ -52,6 +52,10 @@ def test_the_trips_of_a_large_service_are_not_gathered_in_one_task(request_shuff
     assert len(families) == 3 and all("tag#" in shuffle or "username#" in shuffle for shuffle in by_service)
 
 
+def test_purchases_alone_are_shuffled_by_business_and_by_van(request_shuffles):
+    assert [len(own) for own in request_shuffles(["purchase_product"])] == [2]
+
+
 @pytest.mark.parametrize("job", ["refresh_product_report", "stock_aging", "payload_merge", "service_reconciliation"])
 def test_delivery_jobs_gather_their_requests_once(spark, write_export, settings, monkeypatch, job):
     saved = []
