@@ -3,6 +3,8 @@
 import pytest
 
 from gridhaul.changes.operations import DELIVERY_OPS
+from gridhaul.operators import timeline
+from gridhaul.operators.queues import matched, queue
 from gridhaul.plans.steps import apply_log
 from gridhaul.reports import aftermath, standard
 from gridhaul.runtime import checkpoint, saved_together
@@ -38,3 +40,16 @@ def test_a_refresh_joins_the_payload_once(tour, monkeypatch):
     report = aftermath.refreshed_product_report(stored, tour.reading(saved_together(tour.changed)))
     assert sum(len(shuffles_above(rows, "tag:bigint,barcode:string")) for rows in (*saved, report)) == 1
     assert_rows(report, [("pears", "yard", 4, 5, 5), (None, "pier", 3, 7, 7)])
+
+
+def test_many_short_queues_are_matched_without_counting_each(spark, rows_per_task, monkeypatch):
+    counted, hot_keys = [], timeline.hot_keys
+    monkeypatch.setattr(timeline, "hot_keys", lambda rows, key: counted.append(key) or hot_keys(rows, key))
+    rows_per_task(100)
+    lots, uses = (
+        queue(spark.range(500).selectExpr("id", f"{quantity}L as quantity", "1 as seq"), ["id"], name, "seq")
+        for name, quantity in (("lot", 5), ("use", 2))
+    )
+    pieces = matched(lots, uses, ["id"]).select("id", "use.seq", "quantity")
+    assert_rows(pieces, [piece for n in range(500) for piece in [(n, 1, 2), (n, None, 3)]])
+    assert not counted
