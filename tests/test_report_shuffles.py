@@ -4,12 +4,13 @@ import pytest
 
 from gridhaul.changes.operations import DELIVERY_OPS
 from gridhaul.operators import timeline
+from gridhaul.operators.joins import merge
 from gridhaul.operators.queues import matched, queue
 from gridhaul.plans.steps import apply_log
 from gridhaul.reports import aftermath, standard
 from gridhaul.runtime import checkpoint, saved_together
 from tests.exports import assert_rows, log
-from tests.shuffles import shuffles_above
+from tests.shuffles import plan_of, shuffles_above
 
 
 @pytest.fixture
@@ -53,3 +54,16 @@ def test_many_short_queues_are_matched_without_counting_each(spark, rows_per_tas
     pieces = matched(lots, uses, ["id"]).select("id", "use.seq", "quantity")
     assert_rows(pieces, [piece for n in range(500) for piece in [(n, 1, 2), (n, None, 3)]])
     assert not counted
+
+
+def test_the_payload_is_merged_in_one_shuffle(tour):
+    plan = plan_of(tour.after.contain)
+    assert plan.count("Exchange") == 1 and "Partial" in plan
+    assert_rows(tour.after.contain, [("s", 1, "p2", 3, 7), ("s", 2, "p1", 4, 5)])
+
+
+def test_a_merge_keeps_untouched_copies_and_applies_a_repeated_change_once(spark):
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")] * 2, "id long, value string")
+    feed = [(2, "x", 1, True), (2, "y", 2, False), (3, "z", 3, False), (3, None, 4, True), (4, "w", 5, False)]
+    changes = spark.createDataFrame(feed * 2, "id long, value string, turn long, deleted boolean")
+    assert_rows(merge(table, changes, ["id"]), [(1, "a", None), (None, "d", None)] * 2 + [(2, "y", 2), (4, "w", 5)])
