@@ -64,3 +64,12 @@ def test_delivery_jobs_gather_their_requests_once(spark, write_export, settings,
     getattr(mixed_ops, job)(spark, write_export(requests=log(("refuel_van", "s", 1, 5))).folder)
     by_van = [[shuffle for shuffle in own if "tag#" in shuffle] for own in shuffles_above(saved[0], "[seq#")]
     assert [len(own) for own in by_van] == [1, 1, 1]
+
+
+def test_trips_without_a_tag_are_spread_over_the_tasks(spark, write_export, rows_per_task):
+    export = write_export(requests=log(*[("drive_van", "s", None, "yard")] * 3000, ("drive_van", None, 7, "yard")) * 2)
+    rows_per_task(2000)
+    lane = prepared(spark, export, ["takeover_van", "refuel_van", "drive_van"])
+    assert lane.gathered
+    assert max(size for _, size in lane.requests.groupBy(F.spark_partition_id()).count().collect()) <= 2000
+    assert set(lane.requests.groupBy("id", "tag").count().collect()) == {("s", None, 3000), (None, 7, 1)}
